@@ -1,0 +1,6 @@
+SELECT DISTINCT sheet, received_at, lower(split_part(sheet, '_', 1)) AS client_id,
+    try_cast(split_part(sheet, '_', 2) AS DATE) AS quarter_date
+FROM report_cells
+WHERE contains(lower(sheet), 'client')
+    AND regexp_full_match(split_part(sheet, '_', 2), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+    AND year(try_cast(split_part(sheet, '_', 2) AS DATE)) > 0

@@ -1,0 +1,11 @@
+"""Getting the few Python task functions to the executors."""
+
+import sys
+
+from pyspark import cloudpickle
+
+
+def ship_with_tasks(*module_names: str) -> None:
+    """Send these modules' functions along with the tasks, so executors need no installed copy."""
+    for name in module_names:
+        cloudpickle.register_pickle_by_value(sys.modules[name])

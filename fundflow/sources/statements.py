@@ -1,0 +1,44 @@
+"""Client statements as CSV files that spreadsheets open and that read back unchanged."""
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fundflow.schemas import STATEMENT_SCHEMA
+
+# Quotes are doubled, as spreadsheets expect, and no white space is trimmed.
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+# Stays below the 1,048,576 rows that a spreadsheet can show.
+_ROWS_PER_FILE = 1_000_000
+
+
+def write_statements(statements: DataFrame, path: str) -> None:
+    """Write a folder of files per year, in place of any earlier output.
+
+    Null is written as nothing and empty text as ``""``.
+    """
+    (
+        statements.withColumn("year", F.col("statement_year"))
+        .write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="static")
+        .partitionBy("year")
+        .csv(path, mode="overwrite")
+    )
+
+
+def read_statements(spark: SparkSession, path: str) -> DataFrame:
+    """Read statements back with their declared schema."""
+    # Spark reads "" as null unless null has another spelling; this one occurs in no file.
+    never_written = uuid.uuid4().hex
+    return (
+        spark.read.schema(STATEMENT_SCHEMA)
+        .options(**_DIALECT, multiLine=True, recursiveFileLookup=True, nullValue=never_written)
+        .csv(path, mode="FAILFAST")
+    )

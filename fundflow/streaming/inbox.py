@@ -1,0 +1,92 @@
+"""Loading the workbooks that arrive in a folder, each distinct one exactly once."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fundflow.incremental.tables import AppendTable, MergeTable, Scope
+from fundflow.sources.scratch import materialize
+from fundflow.sources.tables import run_together
+from fundflow.sources.workbook_folder import WorkbookFolder
+from fundflow.sources.workbooks import read_sheets, sheet_cells, unreadable_files
+from fundflow.streaming.runner import StreamJob
+
+_DIGEST = "content_sha256"
+
+
+class WorkbookInbox(StreamJob):
+    """Stores the cells of each new workbook and keeps a ledger of all files by content.
+
+    Reads the stream of ``folder.arrivals``. The ledger is committed last, so a batch that is
+    repeated after a stop finds the same workbooks new as it did the first time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, folder: WorkbookFolder):
+        super().__init__(path)
+        self._spark = spark
+        self._folder = folder
+        self.cells = AppendTable(
+            spark,
+            f"{path}/cells",
+            f"{_DIGEST} string, sheet string, row_idx int, col_idx int, header string, value string",
+            cluster_by=_DIGEST,
+        )
+        self.quarantine = AppendTable(
+            spark,
+            f"{path}/quarantine",
+            f"{_DIGEST} string, path string, reason string, detail string",
+            cluster_by=_DIGEST,
+        )
+        self._ledger = MergeTable(
+            spark,
+            f"{path}/ledger",
+            key=f"{_DIGEST} string",
+            values="""first_file struct<received_at timestamp_ntz, path string>, n_files bigint,
+                is_readable boolean, n_cells bigint""",
+            cluster_by=_DIGEST,
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if self._ledger.has_batch(batch_id):
+            return
+        arrived = materialize(
+            self._folder.identify(batch)
+            .groupBy(F.sha2("content", 256).alias(_DIGEST))
+            .agg(
+                F.expr("min(struct(received_at, path)) AS first_file"),
+                F.expr("count(*) AS n_files"),
+                F.expr("any_value(content) AS content"),
+            ),
+            "arrived_workbooks",
+        )
+        contents = Scope(arrived, _DIGEST)
+        known = self._ledger.read(contents).drop("batch_id")
+        new = arrived.join(known, _DIGEST, "left_anti").select(_DIGEST, "first_file.path", "content")
+        entries = (
+            known.unionByName(arrived.drop("content"), allowMissingColumns=True)
+            .unionByName(self._load(new, batch_id), allowMissingColumns=True)
+            .groupBy(_DIGEST)
+            .agg(
+                F.expr("min(first_file) AS first_file"),
+                F.expr("sum(n_files) AS n_files"),
+                F.expr("bool_and(is_readable) AS is_readable"),
+                F.expr("sum(n_cells) AS n_cells"),
+            )
+        )
+        self._ledger.merge(entries, batch_id, contents)
+
+    def result(self) -> DataFrame:
+        return self._ledger.read().selectExpr(
+            _DIGEST, "first_file.path AS first_path", "n_files", "is_readable", "n_cells"
+        )
+
+    def _load(self, workbooks: DataFrame, batch_id: int) -> DataFrame:
+        """Store cells or quarantine each workbook; return what was read, per sheet chunk."""
+        sheets = materialize(read_sheets(workbooks), "sheets")
+        run_together(
+            self._spark,
+            lambda: self.cells.append(sheet_cells(sheets, _DIGEST), batch_id),
+            lambda: self.quarantine.append(unreadable_files(sheets), batch_id),
+        )
+        return sheets.selectExpr(
+            _DIGEST, "error IS NULL is_readable", "size(array_compact(flatten(rows.cells))) n_cells"
+        )
