@@ -137,14 +137,19 @@ class FundBook:
         """AUM, revenue, net flow and market movement per client, product and month."""
         return self.valued_holdings.select(ANALYTICS_COLUMNS)
 
+    @cached_property
+    def current_units(self) -> DataFrame:
+        """``current_holdings`` as they would be without splits, in the column ``units``."""
+        unsplit = build_holdings(self.report_months, self.products, None, self.zero_is_missing)
+        return versions.current_holdings(unsplit).withColumnRenamed("holdings", "units")
+
     @cached_property
     def flows(self) -> DataFrame:
         """AUM, net flow and market movement in original units, free of split effects."""
-        units = build_holdings(self.report_months, self.products, None, self.zero_is_missing)
         prices = splits.with_adjusted_nav(
             self.on_reported_dates(self.daily_prices), self.raw["share_splits"], "observed_date"
         )
-        return valuation.split_neutral_flows(versions.current_holdings(units), prices)
+        return valuation.split_neutral_flows(self.current_units, prices)
 
     def holdings_from(self, report_months: DataFrame) -> DataFrame:
         """Build holdings from the given reports with this book's products, splits and rules."""

@@ -65,15 +65,11 @@ def split_neutral_flows(current_units: DataFrame, adjusted_nav: DataFrame) -> Da
         "product_id", F.col("market_date").alias("month_date"), F.col("adjusted_nav").alias("price")
     )
     units, price = F.col("units"), F.col("price")
-    return (
-        current_units.withColumnRenamed("holdings", "units")
-        .join(prices, PRODUCT_MONTH, "left")
-        .select(
-            *POSITION_MONTH,
-            units,
-            price,
-            (units * price).alias("aum"),
-            ((units - previous(units)) * price).alias("net_flow"),
-            (previous(units) * (price - previous(price))).alias("market_movement"),
-        )
+    return current_units.join(prices, PRODUCT_MONTH, "left").select(
+        *POSITION_MONTH,
+        units,
+        price,
+        (units * price).alias("aum"),
+        ((units - previous(units)) * price).alias("net_flow"),
+        (previous(units) * (price - previous(price))).alias("market_movement"),
     )
