@@ -43,6 +43,11 @@ def months_outside(mask: Column, report_date: Column) -> Column:
     return F.transform(lacking, lambda age: shift_month_end(latest_month_end(report_date), -age))
 
 
+def expected_months(report_date: Column) -> Column:
+    """The month ends that a report of that date should cover, oldest first."""
+    return months_outside(F.lit(0), report_date)
+
+
 def restatement_cutoff(report_date: Column | str) -> Column:
     """The date from which a report's months are superseded by the client's next report."""
     return F.add_months(report_date, -(MONTHS_COVERED - MONTHS_BETWEEN_REPORTS - 1))

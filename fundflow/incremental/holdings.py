@@ -47,7 +47,8 @@ class HoldingsStore:
             spark,
             f"{path}/holdings",
             key="client_id string, quarter_date date, month_date date, product_id bigint",
-            values="holdings double, start_date date, end_date date, is_holdings_backfilled boolean",
+            values="""holdings double, start_date date, end_date date,
+                is_holdings_backfilled boolean""",
             cluster_by="client_id",
         )
 

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundflow.execution import run_together
 from fundflow.incremental.tables import AppendTable, MergeTable, Scope
 from fundflow.operators import timeseries
 from fundflow.operators.market import NAV, latest_prices
 from fundflow.operators.timeseries import Fill
-from fundflow.sources.tables import run_together
 
 
 class QuoteStore:
@@ -88,7 +88,8 @@ class LatestPriceStore:
             spark,
             f"{path}/latest_prices",
             key="product_id bigint",
-            values="market_date date, net_asset_value double, previous_date date, previous_nav double",
+            values="""market_date date, net_asset_value double,
+                previous_date date, previous_nav double""",
             cluster_by="product_id",
         )
 

@@ -12,13 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.operators.regions import as_matrix, compare_in_blocks
+from fundflow.execution import ship_with_tasks
+from fundflow.learning.picks import best_unknown_products
+from fundflow.operators.regions import as_matrix
 from fundflow.operators.skew import join_lookup
 from fundflow.schemas import POSITION
-from fundflow.shipping import ship_with_tasks
 from fundflow.sources.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -27,8 +28,6 @@ _RANK = 32
 _ITERATIONS = 3
 # Added to every product's holders, so that products with very few do not claim the dimensions.
 _EXTRA_HOLDERS = 5
-_SCORE_DECIMALS = 9
-_LAST_BAND = 80
 _FACTORS = [f"f{index}" for index in range(_RANK)]
 
 
@@ -38,17 +37,18 @@ def _links(holdings: DataFrame, known_until: datetime.date) -> DataFrame:
     known = materialize(
         held.where(F.col("quarter_date") <= known_until).select(POSITION).distinct(), "known_pairs"
     )
-    clients = known.groupBy("client_id").agg(F.expr("sqrt(count(*)) AS breadth"))
-    products = known.groupBy("product_id").agg(F.expr(f"sqrt(count(*) + {_EXTRA_HOLDERS}) AS appeal"))
-    counted = join_lookup(join_lookup(known, clients, "client_id", "left"), products, "product_id", "left")
-    return materialize(counted.selectExpr(*POSITION, "appeal", "1 / (breadth * appeal) weight"), "links")
+    breadth = known.groupBy("client_id").agg(F.sqrt(F.count("*")).alias("breadth"))
+    appeal = known.groupBy("product_id").agg(F.sqrt(F.count("*") + _EXTRA_HOLDERS).alias("appeal"))
+    counted = join_lookup(join_lookup(known, breadth, "client_id"), appeal, "product_id")
+    weighted = counted.selectExpr(*POSITION, "appeal", "1 / (breadth * appeal) AS weight")
+    return materialize(weighted, "links")
 
 
 def _step(links: DataFrame, factors: DataFrame, towards: str) -> DataFrame:
     """Carry factors along the links, from products to clients or back."""
     (origin,) = set(POSITION) - {towards}
     sums = (F.expr(f"sum(weight * {name}) AS {name}") for name in _FACTORS)
-    return join_lookup(links, factors, origin, "left").groupBy(towards).agg(*sums)
+    return join_lookup(links, factors, origin).groupBy(towards).agg(*sums)
 
 
 def _as_points(factors: DataFrame, key: str) -> DataFrame:
@@ -61,8 +61,8 @@ def _gram_matrix(points: DataFrame) -> np.ndarray:
             vectors = as_matrix(batch["vector"])
             yield pa.record_batch({"cell": range(_RANK**2), "value": (vectors.T @ vectors).ravel()})
 
-    cells = points.mapInArrow(partial_sums, "cell bigint, value double").groupBy("cell").sum("value")
-    return np.reshape([value for _, value in sorted(cells.collect())], (_RANK, _RANK))
+    sums = points.mapInArrow(partial_sums, "cell bigint, value double").groupBy("cell").sum("value")
+    return np.reshape([value for _, value in sorted(sums.collect())], (_RANK, _RANK))
 
 
 def taste_vectors(links: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -89,61 +89,6 @@ def taste_vectors(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     return client_points, _as_points(products, "product_id")
 
 
-def _best_in_block(clients: pa.Table, products: pa.Table) -> pa.Table:
-    """Each client's ``n_wanted`` best products in the block; ties go to the smaller id."""
-    if not (clients.num_rows and products.num_rows):
-        return pa.table({"client_id": clients["id"][:0], "product_id": products["id"][:0], "score": np.zeros(0)})
-    products = products.sort_by("id")
-    scores = (as_matrix(clients["vector"]) @ as_matrix(products["vector"]).T).round(_SCORE_DECIMALS)
-    rows, places = np.nonzero(np.arange(products.num_rows) < clients["n_wanted"].to_numpy()[:, None])
-    columns = np.argsort(-scores, axis=1, kind="stable")[rows, places]
-    return pa.table(
-        {
-            "client_id": clients["id"].take(rows),
-            "product_id": products["id"].take(columns),
-            "score": scores[rows, columns],
-        }
-    )
-
-
-def best_unknown_products(
-    clients: DataFrame, products: DataFrame, known: DataFrame, count: int, first_band: int = 256
-) -> DataFrame:
-    """Each client's ``count`` highest-scoring products that it is not known to hold, exactly.
-
-    A product cannot score above the length of its vector. Clients try the ``first_band`` longest
-    ones, and then only those bands of ever shorter vectors that could still beat what they found.
-    """
-    products = materialize(
-        products.selectExpr("*", "aggregate(vector, 0D, (l, x) -> hypot(l, x)) AS length"), "products"
-    )
-    longest = products.orderBy(F.desc("length")).limit(first_band)
-    edge = longest.agg(F.min("length")).first()[0]
-
-    def band(length: str):
-        halvings = F.ceil(2 * F.log2(F.try_divide(F.lit(edge), F.expr(length)))).cast("int")
-        return F.greatest(F.least(halvings, F.lit(_LAST_BAND)), F.lit(0))
-
-    def top(scored: DataFrame) -> DataFrame:
-        best_first = Window.partitionBy("client_id").orderBy(F.desc("score"), "product_id")
-        ranked = scored.withColumn("pick_rank", F.row_number().over(best_first))
-        return ranked.where(F.col("pick_rank") <= count)
-
-    def picks(visitors: DataFrame) -> DataFrame:
-        schema = "client_id string, product_id bigint, score double"
-        members = products.select("id", "vector", band("length").alias("region"))
-        scored = compare_in_blocks(visitors, members, _best_in_block, schema)
-        return top(scored.join(known, POSITION, "left_anti"))
-
-    wanted = known.groupBy(F.col("client_id").alias("id")).agg((F.count("*") + count).alias("n_wanted"))
-    clients = materialize(clients.join(wanted, "id"), "clients")
-    early = materialize(picks(clients.withColumn("visits", F.lit([0]))), "early_picks")
-    to_beat = early.where(F.col("pick_rank") == count).selectExpr("client_id AS id", "score")
-    further = F.array_remove(F.sequence(F.lit(0), band(f"score - 1e-{_SCORE_DECIMALS}")), 0)
-    travelling = clients.join(to_beat, "id", "left").select(*clients.columns, further.alias("visits"))
-    return top(early.unionByName(picks(travelling))).select("client_id", "pick_rank", "product_id")
-
-
 def product_recommendations(
     holdings: DataFrame, known_until: datetime.date, count: int = 5
 ) -> DataFrame:

@@ -50,7 +50,7 @@ def redemption_risk(current_units: DataFrame, test_quarters: int = 2) -> DataFra
     labelled = positions.where("later_units IS NOT NULL").withColumn(
         "is_redeemed", F.col("later_units") < REDEEMED_BELOW * F.col("units")
     )
-    examples = materialize(join_lookup(labelled, clients, CLIENT_MONTH, "left"), "redemptions")
+    examples = materialize(join_lookup(labelled, clients, CLIENT_MONTH), "redemptions")
 
     is_test = F.col("month_date") >= holdout_start(examples, test_quarters)
     risk = fit_probability(examples.where(~is_test), _HABITS + client_habits, "is_redeemed")

@@ -86,7 +86,7 @@ def _with_peer_hint(cases: DataFrame) -> DataFrame:
         F.expr("sum(surprise) AS all_surprises"), F.expr("count(surprise) AS n_surprises")
     )
     others = "(all_surprises - ifnull(surprise, 0)) / (n_surprises + int(surprise IS NULL))"
-    joined = join_lookup(cases, surprises, column, "left")
+    joined = join_lookup(cases, surprises, column)
     return joined.selectExpr("*", f"rint(ifnull({others}, 0) * 1e9) / 1e9 AS peer_hint")
 
 
@@ -105,7 +105,7 @@ def _weights(cases: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("situation").orderBy("quarter_date")
     return (
         cases.groupBy("situation", "quarter_date")
-        .agg(*(F.expr(f"sum(if(move IS NULL, 0, {term})) AS {name}") for name, term in sums.items()))
+        .agg(*(F.expr(f"sum(if(move IS NULL, 0, {sums[name]})) AS {name}") for name in sums))
         .withColumns({name: F.sum(name).over(so_far) for name in sums})
         .withColumns({name: F.col(name) + _RIDGE for name in ("ll", "pp")})
         .selectExpr(

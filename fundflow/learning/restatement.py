@@ -62,7 +62,7 @@ def restatement_risk(holdings: DataFrame, test_from: datetime.date) -> DataFrame
         "log_restated": F.log1p("n_restated"),
         "log_settled": F.ln(F.col("n_settled") + _PRIOR_FIGURES),
     }
-    with_records = join_lookup(figures, _track_records(figures), REPORT, "left")
+    with_records = join_lookup(figures, _track_records(figures), REPORT)
     examples = materialize(with_records.withColumns(features), "restatements")
 
     training = examples.where(F.col("settled_on") <= test_from)

@@ -14,7 +14,7 @@ from fundflow.sources.scratch import materialize
 
 def _with_least_parent(edges: DataFrame, of: str) -> DataFrame:
     least = edges.groupBy(F.col("node").alias(of)).agg(F.min("parent").alias("least"))
-    return join_lookup(edges, least, of, "left")
+    return join_lookup(edges, least, of)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ def position_spells(best: DataFrame) -> DataFrame:
         "runs",
     )
     latest = runs.groupBy("client_id").agg(F.max("last_month").alias("latest_month"))
-    return join_lookup(runs.where("is_held"), latest, "client_id", "left").selectExpr(
+    return join_lookup(runs.where("is_held"), latest, "client_id").selectExpr(
         "client_id",
         "product_id",
         "first_month",

@@ -14,7 +14,7 @@ from fundflow.schemas import POSITION
 
 def match_products(report_months: DataFrame, products: DataFrame) -> DataFrame:
     """Add the ticker's ``product_id``. Rows with an unknown ticker are left out."""
-    return join_lookup(report_months, products.select("ticker", "product_id"), "ticker")
+    return join_lookup(report_months, products.select("ticker", "product_id"), "ticker", "inner")
 
 
 def close_versions(report_months: DataFrame) -> DataFrame:
@@ -38,8 +38,8 @@ def flag_missing(report_months: DataFrame, zero_is_missing: bool = True) -> Data
     """
     holdings = or_zero("units")
     is_missing = holdings == 0 if zero_is_missing else F.col("units").isNull()
-    flagged = report_months.withColumns({"holdings": holdings, "is_holdings_backfilled": is_missing})
-    return flagged.drop("units")
+    flagged = {"holdings": holdings, "is_holdings_backfilled": is_missing}
+    return report_months.withColumns(flagged).drop("units")
 
 
 def repair_holdings(flagged: DataFrame) -> DataFrame:
@@ -95,7 +95,9 @@ def add_skipped_quarters(report_months: DataFrame) -> DataFrame:
         skipped_end = shift_month_end(quarter_end("quarter_date"), 3 * quarters_on)
         return F.when(n_skipped >= quarters_on, skipped_end).otherwise(F.col("next_quarter_date"))
 
-    real = report_months.withColumns({"next_quarter_date": report_date(1), "is_added": F.lit(False)})
+    real = report_months.withColumns(
+        {"next_quarter_date": report_date(1), "is_added": F.lit(False)}
+    )
     added = (
         report_months.where(n_skipped > 0)
         .select(*REPORT, "next_quarter_date", "ticker")
@@ -109,8 +111,6 @@ def add_skipped_quarters(report_months: DataFrame) -> DataFrame:
             F.lit(True).alias("is_padded"),
             F.lit(True).alias("is_added"),
         )
-        .withColumn(
-            "month_date", F.explode(reporting.months_outside(F.lit(0), F.col("quarter_date")))
-        )
+        .withColumn("month_date", F.explode(reporting.expected_months(F.col("quarter_date"))))
     )
     return real.unionByName(added, allowMissingColumns=True)

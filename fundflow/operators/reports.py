@@ -163,12 +163,9 @@ def complete_report_months(cells: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def with_ticker_check(cells: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``is_known_ticker``: whether the upper-cased ticker is in the product lookup."""
-    known = products.select(F.col("ticker").alias("known_ticker"))
-    return (
-        join_lookup(cells, known, F.upper("ticker") == F.col("known_ticker"), "left")
-        .withColumn("is_known_ticker", F.col("known_ticker").isNotNull())
-        .drop("known_ticker")
-    )
+    known = products.selectExpr("ticker AS upper_ticker", "product_id")
+    found = join_lookup(cells.withColumn("upper_ticker", F.upper("ticker")), known, "upper_ticker")
+    return found.selectExpr(*cells.columns, "product_id IS NOT NULL AS is_known_ticker")
 
 
 def _sheet_fault() -> Column:

@@ -52,6 +52,7 @@ def money_weighted_return(bridge: DataFrame, low: float = 0.8, high: float = 1.2
     root = F.aggregate(F.sequence(F.lit(1), F.lit(_HALVINGS)), F.lit(float(low)), halve)
     return (
         histories.withColumn("low_sign", _surplus_sign(F.lit(low)))
-        .select("client_id", "n_months", "final_aum", F.when(has_root, root).alias("monthly_growth"))
+        .withColumn("monthly_growth", F.when(has_root, root))
         .withColumn("annual_growth", F.pow("monthly_growth", 12))
+        .drop("contributions", "low_sign")
     )

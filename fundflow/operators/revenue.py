@@ -40,7 +40,7 @@ def client_accruals(current: DataFrame, prices: DataFrame, expense_ratios: DataF
         .select(*PRODUCT_MONTH, daily_fee(F.col("price_days"), F.col("expense_ratio")).alias("fee"))
     )
     return (
-        join_lookup(current.where("holdings IS NOT NULL"), unit_fees, PRODUCT_MONTH)
+        join_lookup(current.where("holdings IS NOT NULL"), unit_fees, PRODUCT_MONTH, "inner")
         .groupBy("client_id", "month_date")
         .agg(F.expr("sum(holdings * fee) AS revenue"), F.expr("count(*) AS n_products"))
     )

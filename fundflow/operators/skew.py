@@ -10,16 +10,24 @@ from fundflow.sources.scratch import materialize
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "left",
+    condition: str = "true",
 ) -> DataFrame:
     """Join facts with hot keys to a lookup that has few rows per key but grows with the data.
 
     There is no broadcast hint: Spark broadcasts the lookup if it is below the session's threshold,
-    and otherwise splits the hot partitions of the facts over many tasks. It can split them only
-    if the lookup has a shuffle of its own, which one that was just grouped by the same key would
-    skip. Passing the lookup through a generator makes Spark forget that grouping.
+    and otherwise splits the hot partitions of the facts over many tasks. It gives up on splitting
+    if the step before or after the join relies on a partitioning by the same key, and then a hot
+    key stays in one task for both. A null-safe join is partitioned by expressions of its own, so
+    no other step can rely on it.
     """
-    return facts.join(lookup.selectExpr("inline(array(struct(*)))"), on, how)
+    renamed = {key: f"lookup_{key}" for key in ([keys] if isinstance(keys, str) else keys)}
+    matches = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
+    on = F.expr(f"{matches} AND ({condition})")
+    return facts.join(lookup.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
 
 
 def join_period(facts: DataFrame, periods: DataFrame, date: str) -> DataFrame:
@@ -27,14 +35,10 @@ def join_period(facts: DataFrame, periods: DataFrame, date: str) -> DataFrame:
 
     A null bound is open. A product's periods must not overlap.
     """
-    periods = periods.withColumnRenamed("product_id", "period_product_id")
-    holds_date = F.expr(
-        f"""product_id = period_product_id
-        AND (valid_from IS NULL OR {date} >= valid_from)
+    holds_date = f"""(valid_from IS NULL OR {date} >= valid_from)
         AND (valid_until IS NULL OR {date} < valid_until)"""
-    )
-    joined = join_lookup(facts, periods, holds_date, "left")
-    return joined.drop("period_product_id", "valid_from", "valid_until")
+    joined = join_lookup(facts, periods, "product_id", condition=holds_date)
+    return joined.drop("valid_from", "valid_until")
 
 
 def with_monthly_share(rows: DataFrame, amount: str, share: str) -> DataFrame:

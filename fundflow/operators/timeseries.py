@@ -8,7 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
@@ -86,7 +86,7 @@ def rejected_observations(
         .when(_precedence(series) != F.col("best"), "overruled")
     )
     return (
-        join_lookup(observations, contested, key, "left")
+        join_lookup(observations, contested, key)
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
         .select("product_id", "date_text", series.value, "received_at", "reason")

@@ -46,7 +46,7 @@ def monthly_analytics(current: DataFrame, nav: DataFrame, expense_ratios: DataFr
     share_change = F.col("holdings") - previous("holdings")
     net_flow = share_change * price
     return (
-        join_lookup(current, market, PRODUCT_MONTH, "left")
+        join_lookup(current, market, PRODUCT_MONTH)
         .withColumn("assets_under_management", F.col("holdings") * price)
         .withColumns(
             {

@@ -166,11 +166,10 @@ def aum_vintages(holdings: DataFrame, nav: DataFrame) -> DataFrame:
         ),
         "lifetimes",
     )
-    known_from, known_until = F.col("known_from"), F.col("known_until")
-    vintages_alive = F.filter(
-        "vintages", lambda date: (date >= known_from) & (known_until.isNull() | (date < known_until))
+    vintages_alive = F.expr(
+        "filter(vintages, day -> day >= known_from AND (known_until IS NULL OR day < known_until))"
     )
-    restated_now = F.when(F.col("vintage_date") == known_from, F.col("restated_aum"))
+    restated_now = F.expr("if(vintage_date = known_from, restated_aum, NULL)")
     return (
         lifetimes.withColumn("vintages", lifetimes.agg(F.collect_set("known_from")).scalar())
         .withColumn("vintage_date", F.explode(vintages_alive))

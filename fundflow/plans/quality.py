@@ -22,7 +22,8 @@ def report_quality_findings(
 ) -> DataFrame:
     """Write the bad names, labels, tickers, cells and duplicates found in client reports."""
     book = FundBook.read(spark, data_dir)
-    findings = reports.report_quality_findings(book.raw["report_cells"], book.catalog, book.products)
+    cells = book.raw["report_cells"]
+    findings = reports.report_quality_findings(cells, book.catalog, book.products)
     return Outputs(spark, output_dir).write(report_findings=findings)
 
 

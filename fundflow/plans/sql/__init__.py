@@ -28,5 +28,5 @@ def statement(name: str) -> str:
     """One self-contained statement for a query, with those that it builds on as CTEs."""
     gathered: dict[str, str] = {}
     _gather(name, gathered)
-    definitions = ",\n".join(f"{each} AS MATERIALIZED (\n{text})" for each, text in gathered.items())
-    return f"WITH {definitions}\nSELECT * FROM {name}"
+    clauses = ",\n".join(f"{each} AS MATERIALIZED (\n{text})" for each, text in gathered.items())
+    return f"WITH {clauses}\nSELECT * FROM {name}"

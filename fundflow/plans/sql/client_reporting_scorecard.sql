@@ -1,7 +1,7 @@
 WITH arrivals AS (
     SELECT client_id, quarter_date, min(received_at) AS arrival, count(*) AS n_deliveries,
         year(quarter_date) * 4 + quarter(quarter_date) AS quarter_no
-    FROM report_deliveries
+    FROM stamp_report
     GROUP BY client_id, quarter_date
 ), ordered AS (
     SELECT *, EXISTS (

@@ -1,11 +1,5 @@
 SELECT client_id, quarter_date, ticker, month_date, coalesce(units, 0) AS holdings,
     false AS is_padded
-FROM report_scan
-WHERE ticker IS NOT NULL
-QUALIFY row_number() OVER (
-    PARTITION BY client_id, quarter_date, ticker, month_date
-    ORDER BY row_idx DESC, col_idx DESC) = 1
+FROM standing_cell_values
 UNION ALL
-SELECT client_id, quarter_date, ticker, month_date, 0, true
-FROM (SELECT DISTINCT client_id, quarter_date, ticker FROM report_scan WHERE ticker IS NOT NULL)
-JOIN missing_months USING (client_id, quarter_date)
+SELECT *, 0, true FROM missing_month_rows

@@ -1,5 +1,5 @@
 WITH standing AS (
-    SELECT product_id, last_modified_date AS month_date, expense_ratio FROM dated_fee_records
+    SELECT product_id, last_modified_date AS month_date, expense_ratio FROM coerce_iso_dates
     QUALIFY row_number() OVER (
         PARTITION BY product_id, last_modified_date
         ORDER BY received_at DESC, expense_ratio DESC NULLS LAST) = 1

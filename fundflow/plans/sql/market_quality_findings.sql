@@ -5,7 +5,7 @@ WITH observations AS (
     UNION ALL
     SELECT 'expense', product_id, date_text, last_modified_date,
         expense_ratio IS NULL OR expense_ratio NOT BETWEEN 0 AND 0.05
-    FROM dated_fee_records
+    FROM coerce_iso_dates
 ), findings(source, check_name, product_id, detail) AS (
     SELECT source, 'unknown_product', product_id, ''
     FROM observations ANTI JOIN products_table USING (product_id)

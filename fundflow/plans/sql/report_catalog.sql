@@ -1,6 +1,6 @@
 WITH standing AS (
     SELECT client_id, quarter_date, sheet, received_at, count(*) OVER report AS n_deliveries
-    FROM report_deliveries
+    FROM stamp_report
     WINDOW report AS (PARTITION BY client_id, quarter_date)
     QUALIFY row_number() OVER (report ORDER BY received_at DESC, sheet DESC) = 1
 )

@@ -2,7 +2,7 @@ WITH cells AS (
     SELECT DISTINCT * FROM report_scan
 ), findings(check_name, sheet, detail) AS (
     SELECT 'bad_sheet_name', sheet, ''
-    FROM (SELECT DISTINCT * FROM report_cells) ANTI JOIN report_deliveries USING (sheet)
+    FROM (SELECT DISTINCT * FROM report_cells) ANTI JOIN stamp_report USING (sheet)
     WHERE contains(lower(sheet), 'client')
     UNION ALL
     SELECT 'bad_month_label', sheet, month_label FROM cells WHERE month_date IS NULL

@@ -1,9 +1,10 @@
 -- DuckDB counts edits in bytes, so each character outside ASCII is first narrowed to one byte.
 WITH unknown AS (
-    SELECT upper(ticker) AS ticker, count(*) AS n_rows
-    FROM report_cells
-    WHERE ticker IS NOT NULL AND upper(ticker) NOT IN (SELECT ticker FROM products_table)
-    GROUP BY 1
+    SELECT ticker, count(*) AS n_rows
+    FROM (SELECT upper(replace(ticker, 'ß', 'SS')) AS ticker FROM report_cells)
+    ANTI JOIN products_table USING (ticker)
+    WHERE ticker IS NOT NULL
+    GROUP BY ALL
 ), nearest AS (
     SELECT u.ticker, product_id, levenshtein(
         regexp_replace(u.ticker, '[^[:ascii:]]', chr(1), 'g'),

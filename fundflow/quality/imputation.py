@@ -13,6 +13,8 @@ def _series_status(table: DataFrame, value: str, name: str) -> DataFrame:
 
 def remaining_gaps(holdings: DataFrame, nav: DataFrame, expense_ratios: DataFrame) -> DataFrame:
     """Per held product: the holdings still null or 0, and whether it has prices and ratios."""
+    nav_status = _series_status(nav, "net_asset_value", "nav_status")
+    expense_status = _series_status(expense_ratios, "expense_ratio", "expense_status")
     return (
         holdings.groupBy("product_id")
         .agg(
@@ -21,14 +23,14 @@ def remaining_gaps(holdings: DataFrame, nav: DataFrame, expense_ratios: DataFram
             F.expr("count_if(is_holdings_backfilled AND holdings IS NULL) AS n_still_null"),
             F.expr("count_if(is_holdings_backfilled AND holdings = 0) AS n_still_zero"),
         )
-        .join(_series_status(nav, "net_asset_value", "nav_status"), "product_id", "left")
-        .join(_series_status(expense_ratios, "expense_ratio", "expense_status"), "product_id", "left")
+        .join(nav_status, "product_id", "left")
+        .join(expense_status, "product_id", "left")
         .fillna("absent", ["nav_status", "expense_status"])
     )
 
 
 def _source(flag: str) -> Column:
-    return F.expr(f"CASE WHEN {flag} THEN 'filled' WHEN NOT {flag} THEN 'observed' ELSE 'absent' END")
+    return F.when(F.col(flag), "filled").when(~F.col(flag), "observed").otherwise("absent")
 
 
 def imputation_exposure(analytics: DataFrame) -> DataFrame:

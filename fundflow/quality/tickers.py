@@ -35,9 +35,8 @@ def _piece_signatures(text: Column, edits: int, slack: int) -> Column:
     def signatures(length: Column, piece: Column) -> Column:
         start = (length * piece / n_pieces).cast("int")
         size = (length * (piece + 1) / n_pieces).cast("int") - start
-        return F.transform(
-            deviations, lambda shift: F.xxhash64(length, piece, text.substr(start + shift + 1, size))
-        )
+        found = F.transform(deviations, lambda shift: text.substr(start + shift + 1, size))
+        return F.transform(found, lambda part: F.xxhash64(length, piece, part))
 
     def for_length(deviation: Column) -> Column:
         pieces = F.sequence(F.lit(0), F.lit(edits))

@@ -5,8 +5,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundflow.execution import run_together
+from fundflow.sources.csv_files import write_csv
+from fundflow.sources.parquet_files import write_parquet
 from fundflow.sources.scratch import scratch_path
-from fundflow.sources.tables import run_together, write_table
+
+WRITERS = {"parquet": write_parquet, "csv": write_csv}
 
 
 class Outputs:
@@ -16,11 +20,16 @@ class Outputs:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | None, paths: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        folder: str | None,
+        paths: Mapping[str, str | None] | None = None,
+        file_format: str = "parquet",
     ):
         self.spark = spark
         self.folder = folder or scratch_path(spark, "output")
         self._paths = paths or {}
+        self._write = WRITERS[file_format]
 
     def path(self, table: str) -> str:
         """Where a table goes."""
@@ -28,5 +37,5 @@ class Outputs:
 
     def write(self, **tables: DataFrame) -> DataFrame:
         """Write tables side by side, replacing earlier output, and return the first as stored."""
-        writes = (partial(write_table, rows, self.path(name)) for name, rows in tables.items())
+        writes = (partial(self._write, rows, self.path(name)) for name, rows in tables.items())
         return run_together(self.spark, *writes)[0]

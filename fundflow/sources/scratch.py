@@ -2,15 +2,20 @@
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundflow.sources import files
-from fundflow.sources.tables import write_table
+from fundflow.sources.files import TemporaryFolder
+from fundflow.sources.parquet_files import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_lasting_folders: dict[str, TemporaryFolder] = {}
+_passing_folder: ContextVar[TemporaryFolder | None] = ContextVar("passing_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may go without."""
@@ -22,14 +27,31 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-_session_folder = cache(files.make_temporary_folder)
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    if passing := _passing_folder.get():
+        return passing
+    parent = shared_folder(spark)
+    if parent not in _lasting_folders:
+        _lasting_folders[parent] = TemporaryFolder(spark, parent)
+    return _lasting_folders[parent]
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space taken inside the block when it ends, as a long-running job must."""
+    with closing(TemporaryFolder(spark, shared_folder(spark))) as folder:
+        token = _passing_folder.set(folder)
+        try:
+            yield
+        finally:
+            _passing_folder.reset(token)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that lasts until the application ends."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """An unused path that lasts until the application, or the enclosing block, ends."""
+    return f"{_current_folder(spark).path}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into a scratch table, which cuts lineage and tells Spark their size."""
-    return write_table(rows, scratch_path(rows.sparkSession, label))
+    return write_parquet(rows, scratch_path(rows.sparkSession, label))

@@ -1,41 +1,57 @@
-"""Reading raw tables against their declared schemas, and writing result tables."""
+"""Reading the raw tables against their declared schemas."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameReader
+from pyspark.sql.types import DataType, DateType, StructField, StructType
 
 from fundflow.schemas import INPUT_SCHEMAS
-from fundflow.sources import files
-
-Result = TypeVar("Result")
+from fundflow.sources import csv_files, files
 
 
 class SchemaError(ValueError):
     """An input lacks columns that its declared schema requires."""
 
 
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    if path.endswith(".csv"):
+        return spark.read.format("csv").options(**csv_files.DIALECT)
+    return spark.read.format("parquet")
+
+
 @lru_cache(maxsize=256)
-def _stored_columns(spark: SparkSession, path: str, modified_at: int) -> frozenset[str]:
-    return frozenset(name.lower() for name in spark.read.parquet(path).columns)
+def _stored_schema(spark: SparkSession, path: str, modified_at: int) -> StructType:
+    """Looking at a table takes a Spark job, so it is done once for each time it was modified."""
+    return _reader(spark, path).load(path).schema
+
+
+def _as_declared(field: StructField, stored_type: DataType) -> Column:
+    if field.name == "market_date" and stored_type == DateType():
+        return F.date_format(field.name, "MM/dd/yyyy").alias(field.name)
+    return F.col(field.name).cast(field.dataType).alias(field.name)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet with a declared schema, and fail where Spark would fill a column with nulls."""
-    table = spark.read.schema(schema).parquet(path)
-    found = _stored_columns(spark, path, files.modified_at(spark, path))
-    missing = [name for name in schema.names if name.lower() not in found]
+    """Read Parquet, or CSV if the path ends in ``.csv``, with the declared columns and types.
+
+    Raises:
+        SchemaError: If a column is missing, which Spark would silently fill with nulls.
+    """
+    stored = _stored_schema(spark, path, files.modified_at(spark, path))
+    types = {field.name.lower(): field.dataType for field in stored}
+    missing = [name for name in schema.names if name not in types]
     if missing:
         raise SchemaError(f"{path} lacks the required columns: {', '.join(missing)}")
-    return table
+    table = _reader(spark, path).schema(stored).load(path)
+    if stored == schema:
+        return table
+    return table.select(*(_as_declared(field, types[field.name]) for field in schema))
 
 
 class TableFolder(dict):
-    """The raw tables in a folder, by name. Each is opened and checked on first use."""
+    """The raw tables in a folder, as ``<name>.parquet`` or ``<name>.csv``, opened on first use."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__()
@@ -43,21 +59,7 @@ class TableFolder(dict):
         self._folder = folder
 
     def __missing__(self, name: str) -> DataFrame:
-        self[name] = read_table(self._spark, f"{self._folder}/{name}.parquet", INPUT_SCHEMAS[name])
-        return self[name]
-
-
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write Parquet in place of any earlier output and return the table as stored."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Submit independent writes at once, so that small ones use the cores a large one leaves idle.
-
-    Waits for all of them, then returns their results in order or raises the first failure.
-    """
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in running]
+        for path in (f"{self._folder}/{name}.parquet", f"{self._folder}/{name}.csv"):
+            if files.exists(self._spark, path):
+                return self.setdefault(name, read_table(self._spark, path, INPUT_SCHEMAS[name]))
+        raise FileNotFoundError(f"{self._folder} holds neither {name}.parquet nor {name}.csv")

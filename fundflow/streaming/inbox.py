@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundflow.execution import run_together
 from fundflow.incremental.tables import AppendTable, MergeTable, Scope
 from fundflow.sources.scratch import materialize
-from fundflow.sources.tables import run_together
 from fundflow.sources.workbook_folder import WorkbookFolder
 from fundflow.sources.workbooks import read_sheets, sheet_cells, unreadable_files
 from fundflow.streaming.runner import StreamJob
@@ -27,7 +27,8 @@ class WorkbookInbox(StreamJob):
         self.cells = AppendTable(
             spark,
             f"{path}/cells",
-            f"{_DIGEST} string, sheet string, row_idx int, col_idx int, header string, value string",
+            f"""{_DIGEST} string, sheet string, row_idx int, col_idx int,
+                header string, value string""",
             cluster_by=_DIGEST,
         )
         self.quarantine = AppendTable(
@@ -60,7 +61,7 @@ class WorkbookInbox(StreamJob):
         )
         contents = Scope(arrived, _DIGEST)
         known = self._ledger.read(contents).drop("batch_id")
-        new = arrived.join(known, _DIGEST, "left_anti").select(_DIGEST, "first_file.path", "content")
+        new = arrived.join(known, _DIGEST, "left_anti")
         entries = (
             known.unionByName(arrived.drop("content"), allowMissingColumns=True)
             .unionByName(self._load(new, batch_id), allowMissingColumns=True)
@@ -81,7 +82,8 @@ class WorkbookInbox(StreamJob):
 
     def _load(self, workbooks: DataFrame, batch_id: int) -> DataFrame:
         """Store cells or quarantine each workbook; return what was read, per sheet chunk."""
-        sheets = materialize(read_sheets(workbooks), "sheets")
+        files = workbooks.select(_DIGEST, "first_file.path", "content")
+        sheets = materialize(read_sheets(files), "sheets")
         run_together(
             self._spark,
             lambda: self.cells.append(sheet_cells(sheets, _DIGEST), batch_id),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.book import FundBook
+from fundflow.execution import run_together
 from fundflow.incremental.holdings import CellStore
 from fundflow.incremental.prices import LatestPriceStore
 from fundflow.incremental.tables import MergeTable, Scope
@@ -11,7 +12,6 @@ from fundflow.operators.holdings import match_products
 from fundflow.operators.reports import REPORT, complete_report_months
 from fundflow.operators.skew import join_lookup
 from fundflow.operators.splits import with_adjusted_nav
-from fundflow.sources.tables import run_together
 from fundflow.streaming.runner import StreamJob
 
 
@@ -31,7 +31,7 @@ def value_positions(positions: DataFrame, latest_prices: DataFrame, splits: Data
     """Sum ``latest_positions`` per client, at the latest price of one original unit."""
     prices = with_adjusted_nav(latest_prices, splits, "market_date")
     return (
-        join_lookup(positions, prices.select("product_id", "adjusted_nav"), "product_id", "left")
+        join_lookup(positions, prices.select("product_id", "adjusted_nav"), "product_id")
         .groupBy(REPORT)
         .agg(
             F.expr("count(product_id) AS n_products"),
@@ -83,9 +83,8 @@ class LiveAum(StreamJob):
             lambda: self._market.load_quotes(batch.where("is_quote"), batch_id),
         )
         clients = None if self._values.is_new() else self._affected_clients(batch_id)
-        values = value_positions(
-            self._positions.read(clients), self._market.prices.read(), self._book.raw["share_splits"]
-        )
+        positions, prices = self._positions.read(clients), self._market.prices.read()
+        values = value_positions(positions, prices, self._book.raw["share_splits"])
         self._values.merge(values, batch_id, clients)
 
     def result(self) -> DataFrame:
@@ -99,7 +98,6 @@ class LiveAum(StreamJob):
         self._positions.merge(positions, batch_id, clients)
 
     def _affected_clients(self, batch_id: int) -> Scope:
-        repriced = self._market.prices.changes(batch_id).select("product_id")
-        holders = join_lookup(self._positions.read(), repriced, "product_id", "left_semi")
+        holders = self._positions.read(Scope(self._market.prices.changes(batch_id), "product_id"))
         reporting = self._positions.changes(batch_id)
         return Scope(holders.select("client_id").union(reporting.select("client_id")), "client_id")

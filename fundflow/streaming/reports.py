@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.book import FundBook
+from fundflow.execution import run_together
 from fundflow.functions.parsing import parse_month_label
 from fundflow.functions.reporting import ALL_MONTHS_MASK
 from fundflow.incremental.holdings import HoldingsStore
@@ -12,7 +13,6 @@ from fundflow.operators import reports
 from fundflow.operators.reports import REPORT
 from fundflow.operators.skew import join_lookup
 from fundflow.schemas import ddl
-from fundflow.sources.tables import run_together
 from fundflow.streaming.runner import StreamJob
 
 
@@ -43,7 +43,7 @@ def delivery_warnings(delivered: DataFrame) -> DataFrame:
     reports_now = delivered.groupBy(REPORT).agg(
         F.expr(f"max_by(month_mask, (received_at, sheet)) = {ALL_MONTHS_MASK} AS is_resolved")
     )
-    return join_lookup(reports.with_missing_months(delivered), reports_now, REPORT, "left")
+    return join_lookup(reports.with_missing_months(delivered), reports_now, REPORT)
 
 
 class MissingMonthAlerts(StreamJob):

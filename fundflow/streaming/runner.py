@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fundflow.sources import files
+from fundflow.sources.scratch import passing_scratch
 
 
 class StreamJob(ABC):
@@ -45,7 +46,7 @@ class StreamJob(ABC):
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply)
+            .foreachBatch(self._process)
             .option("checkpointLocation", self._checkpoint)
             .trigger(**trigger)
             .start()
@@ -56,6 +57,10 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        with passing_scratch(batch.sparkSession):
+            self.apply(batch, batch_id)
+
 
 def watch_folder(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int

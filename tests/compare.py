@@ -27,16 +27,15 @@ def expected(folder: Path | str, name: str, **filters: str) -> pa.Table:
     return run_sql(folder, sql.statement(name), **filters)
 
 
-def _sorted(table: pa.Table) -> pa.Table:
+def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ by the order of summing."""
-    actual, wanted = (
-        _sorted(rows.toArrow() if isinstance(rows, DataFrame) else rows) for rows in (actual, wanted)
-    )
+    actual, wanted = _sorted(actual), _sorted(wanted)
     assert actual.schema.names == wanted.schema.names
     assert actual.schema.types == wanted.schema.types
     assert actual.num_rows == wanted.num_rows
