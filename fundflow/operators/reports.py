@@ -105,28 +105,27 @@ def missing_month_warnings(catalog: DataFrame) -> DataFrame:
     return with_missing_months(catalog).select(*REPORT, "n_missing", "missing_months")
 
 
-def _stamp_cells(cells: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add ``month_date`` and, where the delivery stands, its report."""
-    key = delivery_key(cells)
-    standing = catalog.select(
-        *key, *REPORT, "next_quarter_date", missing_months().alias("missing_months")
-    )
-    return _with_month_date(cells.join(standing, key, "left"), cells)
+def _read_cells(cells: DataFrame) -> DataFrame:
+    """Upper-case the ticker, and add ``month_date`` and ``units``, null where unreadable."""
+    read = {"ticker": F.upper("ticker"), "units": parsing.parse_number(F.col("holdings"))}
+    return _with_month_date(cells, cells).withColumns(read)
 
 
-def standing_cells(cells: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The cells of standing deliveries, stamped with their report.
+def _with_report(rows: DataFrame, catalog: DataFrame, *details: Column | str) -> DataFrame:
+    """Add the report, and details from the catalog, to the rows whose delivery stands.
 
-    The ticker is upper-cased. ``month_date`` and ``units`` are null where they cannot be read.
-    The filter is kept from turning the outer join into an inner one: cells compress so well that
-    Spark could then take them for the smaller side and broadcast them.
+    An outer join can only broadcast the catalog. Cells compress so well that Spark might take them
+    for the smaller side of an inner one.
     """
-    read = {
-        "ticker": F.upper("ticker"),
-        "units": parsing.parse_number(F.col("holdings")),
-        "quarter_date": parsing.in_place(F.col("quarter_date")),
-    }
-    return _stamp_cells(cells, catalog).withColumns(read).where("quarter_date IS NOT NULL")
+    key = delivery_key(catalog)
+    return rows.join(catalog.select(*key, *REPORT, *details), key, "left")
+
+
+def standing_cells(cells: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The cells of standing deliveries, read and stamped with their report."""
+    stamped = _with_report(_read_cells(cells), catalog)
+    stands = parsing.in_place(F.col("quarter_date").isNotNull())
+    return stamped.withColumn("stands", stands).where("stands").drop("stands")
 
 
 def cell_place() -> Column:
@@ -137,28 +136,31 @@ def cell_place() -> Column:
 def complete_report_months(cells: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per report, ticker and month, padded with the months that the report lacks.
 
-    Of cells that say the same thing twice, the last in reading order stands. ``units`` is null
-    where there is no number. Every cell proposes its report's padding and the aggregation folds
-    the proposals before the shuffle, which saves a second pass over the cells.
+    Of several cells for one ticker and month, the last in reading order stands. ``units`` is null
+    where there is no number. Cells are reduced before they meet the catalog, so copies are never
+    shuffled, and the same pass leaves one extra row per ticker from which the padding is made.
     """
-    months = F.concat(F.array("month_date"), "missing_months")
-    return (
-        standing_cells(cells, catalog)
-        .where("ticker IS NOT NULL")
-        .select(
-            *REPORT,
-            "next_quarter_date",
-            "ticker",
-            "units",
-            cell_place().alias("place"),
-            F.posexplode(months).alias("slot", "month_date"),
-        )
-        .groupBy(*REPORT_MONTH, "next_quarter_date")
+    line = [*delivery_key(cells), "ticker"]
+    reduced = (
+        _read_cells(cells)
+        .groupingSets([[*line, "month_date"], line], *line, "month_date")
         .agg(
-            F.expr("max_by(if(slot = 0, units, NULL), place) AS units"),
-            F.expr("max(slot > 0) AS is_padded"),
+            F.max_by("units", cell_place()).alias("units"),
+            F.expr("grouping(month_date) = 1 AS is_padded"),
         )
     )
+    months = """CASE
+        WHEN is_padded THEN missing_months
+        WHEN quarter_date IS NOT NULL THEN array(month_date) END"""
+    missing = missing_months().alias("missing_months")
+    return _with_report(reduced, catalog, "next_quarter_date", missing).selectExpr(
+        *REPORT,
+        "ticker",
+        f"explode({months}) AS month_date",
+        "next_quarter_date",
+        "if(is_padded, NULL, units) AS units",
+        "is_padded",
+    )
 
 
 def with_ticker_check(cells: DataFrame, products: DataFrame) -> DataFrame:
@@ -192,23 +194,22 @@ def unusable_cells(cells: DataFrame, products: DataFrame) -> DataFrame:
 
 def rejected_cells(cells: DataFrame, catalog: DataFrame, products: DataFrame) -> DataFrame:
     """Every cell that does not reach the holdings table, as written, with the first reason why."""
+    subject = [*delivery_key(cells), "line_ticker", "month_date"]
+    dated = _with_month_date(cells, cells).where("col_idx IS NOT NULL")
+    placed = dated.withColumn("line_ticker", F.upper("ticker"))
     contested = (
-        standing_cells(cells, catalog)
-        .groupBy(REPORT_MONTH)
+        placed.groupBy(subject)
         .agg(F.min(cell_place()).alias("first_place"), F.max(cell_place()).alias("last_place"))
         .where("first_place < last_place")
-        .select(F.struct(*REPORT_MONTH).alias("report_month"), "last_place")
-    )
-    checked = with_ticker_check(_stamp_cells(cells, catalog), products).withColumn(
-        "report_month", F.struct(*REPORT, F.upper("ticker").alias("ticker"), "month_date")
     )
     reason = F.coalesce(
         F.when(F.col("client_id").isNull(), _sheet_fault().otherwise("replaced_delivery")),
         _ticker_fault(),
         F.when(cell_place() < F.col("last_place"), "overruled_cell"),
     )
+    checked = with_ticker_check(_with_report(placed, catalog), products)
     return (
-        checked.join(materialize(contested, "contested_cells"), "report_month", "left")
+        join_lookup(checked, materialize(contested, "contested_cells"), subject)
         .select(*cells.columns, parsing.in_place(reason).alias("reason"))
-        .where("reason IS NOT NULL AND col_idx IS NOT NULL")
+        .where("reason IS NOT NULL")
     )

@@ -11,7 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Report cells compress to a few bytes each, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
-    # Jobs share most of their generated code; the default cache is too small to keep it.
+    # Jobs share most of their generated code. These two let Spark compile it only once.
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,7 +1,7 @@
 """The few file-system calls that PySpark lacks, made through the session's Hadoop settings."""
 
-import time
 import uuid
+from collections.abc import Hashable
 
 from pyspark.sql import SparkSession
 
@@ -29,10 +29,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When a file or folder last changed, in milliseconds; now, if the store keeps no such time."""
+def version(spark: SparkSession, path: str) -> Hashable:
+    """A value that differs once the file or folder is replaced.
+
+    Object stores keep no time for folders, so there it differs on every call.
+    """
     file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getModificationTime() or time.time_ns() // 10**6
+    status = file_system.getFileStatus(location)
+    if status.isDirectory():
+        return status.getModificationTime() or uuid.uuid4()
+    return status.getModificationTime(), status.getLen()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -1,5 +1,6 @@
 """Reading the raw tables against their declared schemas."""
 
+from collections.abc import Hashable
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +23,8 @@ def _reader(spark: SparkSession, path: str) -> DataFrameReader:
 
 
 @lru_cache(maxsize=256)
-def _stored_schema(spark: SparkSession, path: str, modified_at: int) -> StructType:
-    """Looking at a table takes a Spark job, so it is done once for each time it was modified."""
+def _stored_schema(spark: SparkSession, path: str, version: Hashable) -> StructType:
+    """Looking at a table takes a Spark job, so it is done once for each version."""
     return _reader(spark, path).load(path).schema
 
 
@@ -39,7 +40,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     Raises:
         SchemaError: If a column is missing, which Spark would silently fill with nulls.
     """
-    stored = _stored_schema(spark, path, files.modified_at(spark, path))
+    stored = _stored_schema(spark, path, files.version(spark, path))
     types = {field.name.lower(): field.dataType for field in stored}
     missing = [name for name in schema.names if name not in types]
     if missing:
