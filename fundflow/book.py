@@ -14,6 +14,7 @@ from fundflow.operators import market, reports, splits, timeseries, valuation, v
 from fundflow.operators.holdings import build_holdings
 from fundflow.operators.market import EXPENSE, NAV
 from fundflow.operators.products import product_lookup
+from fundflow.operators.strips import report_strips, unpack_strips
 from fundflow.operators.timeseries import Fill
 from fundflow.schemas import ANALYTICS_COLUMNS, HOLDINGS_COLUMNS, NAV_COLUMNS
 from fundflow.sources.tables import TableFolder
@@ -88,7 +89,7 @@ class FundBook:
 
     @cached_property
     def adjusted_nav(self) -> DataFrame:
-        """``daily_prices`` with split factors and the price per original unit."""
+        """Every day's split factor and price per original unit."""
         return splits.split_adjust_nav(self.daily_prices, self.raw["share_splits"])
 
     @cached_property
@@ -101,20 +102,30 @@ class FundBook:
         """A ratio for every product and month end."""
         return market.expense_ratios(self.fee_records, self.calendar_bounds, self.fill)
 
+    @cached_property
+    def cells(self) -> DataFrame:
+        """Every report cell, with its ticker, month and number read."""
+        return reports.read_cells(self.raw["report_cells"])
+
     @cached_property
     def catalog(self) -> DataFrame:
         """Each client's reports and their standing deliveries."""
-        return reports.report_catalog(reports.deliveries(self.raw["report_cells"]))
+        return reports.report_catalog(self.cells)
+
+    @cached_property
+    def strips(self) -> DataFrame:
+        """The standing reports in packed form."""
+        return report_strips(self.cells, self.catalog)
 
     @cached_property
     def report_months(self) -> DataFrame:
         """The cleaned and padded reports, before any lookup or repair."""
-        return reports.complete_report_months(self.raw["report_cells"], self.catalog)
+        return unpack_strips(self.strips)
 
     @cached_property
     def holdings(self) -> DataFrame:
         """Every version of every reported holding, split-adjusted and repaired."""
-        return self.holdings_from(self.report_months).select(HOLDINGS_COLUMNS)
+        return self.holdings_from(self.strips).select(HOLDINGS_COLUMNS)
 
     @cached_property
     def current_holdings(self) -> DataFrame:
@@ -140,7 +151,7 @@ class FundBook:
     @cached_property
     def current_units(self) -> DataFrame:
         """``current_holdings`` as they would be without splits, in the column ``units``."""
-        unsplit = build_holdings(self.report_months, self.products, None, self.zero_is_missing)
+        unsplit = build_holdings(self.strips, self.products, None, self.zero_is_missing)
         return versions.current_holdings(unsplit).withColumnRenamed("holdings", "units")
 
     @cached_property
@@ -151,11 +162,9 @@ class FundBook:
         )
         return valuation.split_neutral_flows(self.current_units, prices)
 
-    def holdings_from(self, report_months: DataFrame) -> DataFrame:
+    def holdings_from(self, strips: DataFrame) -> DataFrame:
         """Build holdings from the given reports with this book's products, splits and rules."""
-        return build_holdings(
-            report_months, self.products, self.raw["share_splits"], self.zero_is_missing
-        )
+        return build_holdings(strips, self.products, self.raw["share_splits"], self.zero_is_missing)
 
     def on_reported_dates(self, daily: DataFrame) -> DataFrame:
         """Keep only the days that some report names, about one in thirty, ahead of a join."""

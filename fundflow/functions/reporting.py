@@ -1,7 +1,10 @@
-"""The window of months that a rolling report covers.
+"""The window of months that a rolling report covers, and two compact ways to name months.
 
-The months that a delivery names are kept as a bit mask. Masks combine with ``bit_or``, so a
-delivery of any size is reduced to one integer before it is shuffled.
+A date is the same as its *january*, the matching day in January of its year, and its *slot*, the
+number of months since then. All month ends of a year share 31 January.
+
+A *month mask* has a bit for each month that a report should cover, the oldest lowest. Masks combine
+with ``bit_or``, so a delivery of any size is reduced to an integer before it is shuffled.
 """
 
 from pyspark.sql import Column
@@ -18,32 +21,42 @@ from fundflow.functions.calendars import (
 MONTHS_COVERED = 12
 MONTHS_BETWEEN_REPORTS = 3
 ALL_MONTHS_MASK = (1 << MONTHS_COVERED) - 1
+SLOTS = 12
+
+
+def january_and_slot(date: str) -> dict[str, Column]:
+    """The columns ``january`` and ``slot``, from which ``add_months`` gives the date back."""
+    day = f"if({date} = last_day({date}), 31, day({date}))"
+    return {"january": F.expr(f"make_date(year({date}), 1, {day})"), "slot": F.month(date) - 1}
 
 
-def month_age(month: Column, report_date: Column) -> Column:
+def month_age(month: Column | str, report_date: Column | str) -> Column:
     """How many months a month lies before the last month end that the report covers."""
     return month_number(F.date_add(report_date, 1)) - 1 - month_number(month)
 
 
-def is_expected_month(month: Column, report_date: Column) -> Column:
+def is_expected_month(month: Column | str, report_date: Column | str) -> Column:
     """Whether the date is one of the month ends that a report of that date should cover."""
     return is_month_end(month) & month_age(month, report_date).between(0, MONTHS_COVERED - 1)
 
 
-def month_bit(month: Column, report_date: Column) -> Column:
-    """The mask of one expected month; 0 for any other date."""
-    bit = F.call_function("shiftleft", F.lit(1), month_age(month, report_date))
-    return F.when(is_expected_month(month, report_date), bit).otherwise(0)
+def month_mask(january: str, filled_slots: str, report_date: str) -> Column:
+    """The mask of the expected months among a year's slots, which are given as bits."""
+    place = MONTHS_COVERED - 1 - month_age(january, report_date)
+    raised = F.call_function("shiftleft", F.expr(f"bigint({filled_slots})"), place + SLOTS)
+    mask = F.shiftright(raised, SLOTS).bitwiseAND(ALL_MONTHS_MASK).cast("int")
+    return F.when(is_month_end(january) & place.between(-SLOTS, MONTHS_COVERED), mask).otherwise(0)
 
 
-def months_outside(mask: Column, report_date: Column) -> Column:
+def months_outside(mask: Column | str, report_date: Column | str) -> Column:
     """The expected month ends that the mask lacks, oldest first."""
-    ages = F.sequence(F.lit(MONTHS_COVERED - 1), F.lit(0))
-    lacking = F.filter(ages, lambda age: F.getbit(mask, age) == 0)
-    return F.transform(lacking, lambda age: shift_month_end(latest_month_end(report_date), -age))
+    oldest = F.add_months(latest_month_end(report_date), 1 - MONTHS_COVERED)
+    places = F.sequence(F.lit(0), F.lit(MONTHS_COVERED - 1))
+    lacking = F.filter(places, lambda place: F.getbit(mask, place) == 0)
+    return F.transform(lacking, lambda place: shift_month_end(oldest, place))
 
 
-def expected_months(report_date: Column) -> Column:
+def expected_months(report_date: Column | str) -> Column:
     """The month ends that a report of that date should cover, oldest first."""
     return months_outside(F.lit(0), report_date)
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from fundflow.book import FundBook
 from fundflow.functions.parsing import sheet_client
 from fundflow.incremental.tables import AppendTable, MergeTable, Scope
-from fundflow.operators.reports import complete_report_months, with_ticker_check
+from fundflow.operators.skew import join_lookup
+from fundflow.operators.strips import report_strips
 from fundflow.schemas import INPUT_SCHEMAS, ddl
 
 
@@ -67,9 +68,9 @@ class HoldingsStore:
         self._late_splits.append(splits, load_id)
         products = Scope(self._late_splits.batch(load_id), "product_id")
         book = self._book_of(clients=None)
-        cells = with_ticker_check(book.raw["report_cells"], products.restrict(book.products))
-        report_months = complete_report_months(cells.where("is_known_ticker"), book.catalog)
-        self.holdings.merge(book.holdings_from(report_months), load_id, products)
+        cells = join_lookup(book.cells, products.restrict(book.products), "ticker", "left_semi")
+        restated = book.holdings_from(report_strips(cells, book.catalog))
+        self.holdings.merge(restated, load_id, products)
 
     def _book_of(self, clients: Scope | None) -> FundBook:
         splits = self._book.raw["share_splits"]

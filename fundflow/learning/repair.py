@@ -18,7 +18,7 @@ from fundflow.functions.parsing import is_finite
 from fundflow.learning.linear import clip
 from fundflow.operators.reports import REPORT
 from fundflow.operators.skew import join_lookup
-from fundflow.operators.splits import with_split_factor
+from fundflow.operators.splits import split_factor, with_split_history
 from fundflow.operators.versions import dated
 from fundflow.schemas import POSITION
 from fundflow.sources.scratch import materialize
@@ -40,7 +40,8 @@ def _evidence(holdings: DataFrame, splits: DataFrame) -> DataFrame:
     reported = "if(is_holdings_backfilled, NULL, holdings)"
     reported_on = "if(units IS NULL, NULL, month_date)"
     return (
-        with_split_factor(dated(holdings), splits, "month_date")
+        with_split_history(dated(holdings), splits)
+        .withColumn("split_factor", split_factor("month_date"))
         .selectExpr("*", f"if(holdings > 0, {reported} / split_factor, NULL) AS units")
         .selectExpr(
             "*",

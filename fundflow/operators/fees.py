@@ -45,6 +45,21 @@ def effective_dated_fees(valued_holdings: DataFrame, fee_changes: DataFrame) ->
     )
 
 
+def fee_register_mismatches(expense_ratios: DataFrame, fee_changes: DataFrame) -> DataFrame:
+    """Recorded ratios that are half a basis point or more off the registered fee of their date."""
+    recorded = expense_ratios.where("NOT is_expense_ratios_backfilled")
+    return (
+        join_period(recorded, fee_periods(fee_changes), "last_modified_date")
+        .selectExpr(
+            "product_id",
+            "last_modified_date",
+            f"expense_ratio * {BASIS_POINTS} AS recorded_bps",
+            "fee_bps AS registered_bps",
+        )
+        .where("abs(recorded_bps - registered_bps) >= 0.5")
+    )
+
+
 def fee_change_impact(
     fee_changes: DataFrame, product_months: DataFrame, months: int = 3
 ) -> DataFrame:

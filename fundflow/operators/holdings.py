@@ -1,22 +1,16 @@
 """Building the versioned holdings history from cleaned reports."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.functions import reporting
-from fundflow.functions.calendars import quarter_end, quarter_number, shift_month_end
 from fundflow.functions.money import or_zero
-from fundflow.operators.reports import REPORT
-from fundflow.operators.skew import join_lookup
-from fundflow.operators.splits import split_adjust_holdings
+from fundflow.operators.products import match_products
+from fundflow.operators.splits import split_adjust_holdings, with_split_history
+from fundflow.operators.strips import unpack_strips
 from fundflow.schemas import POSITION
 
 
-def match_products(report_months: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the ticker's ``product_id``. Rows with an unknown ticker are left out."""
-    return join_lookup(report_months, products.select("ticker", "product_id"), "ticker", "inner")
-
-
 def close_versions(report_months: DataFrame) -> DataFrame:
     """Add the period ``[start_date, end_date)`` in which a row is the client's latest word.
 
@@ -70,47 +64,16 @@ def repair_holdings(flagged: DataFrame) -> DataFrame:
 
 
 def build_holdings(
-    report_months: DataFrame,
-    products: DataFrame,
-    splits: DataFrame | None,
-    zero_is_missing: bool = True,
+    strips: DataFrame, products: DataFrame, splits: DataFrame | None, zero_is_missing: bool = True
 ) -> DataFrame:
-    """Match, split-adjust, repair and version the reports. No ``splits`` keeps original units."""
-    holdings = flag_missing(match_products(report_months, products), zero_is_missing)
-    if splits is not None:
-        holdings = split_adjust_holdings(holdings, splits)
-    return close_versions(repair_holdings(holdings))
-
-
-def add_skipped_quarters(report_months: DataFrame) -> DataFrame:
-    """Add a blank report, marked ``is_added``, for each calendar quarter that a client skipped.
+    """Match, split-adjust, repair and version the reports. No ``splits`` keeps original units.
 
-    It lists the tickers of the report before the gap, and takes its place in the client's chain
-    of next report dates.
+    All joins, and the one shuffle by position, happen while the reports are still packed.
     """
-    n_skipped = quarter_number("next_quarter_date") - quarter_number("quarter_date") - 1
-    step = F.col("step")
-
-    def report_date(quarters_on: Column | int) -> Column:
-        skipped_end = shift_month_end(quarter_end("quarter_date"), 3 * quarters_on)
-        return F.when(n_skipped >= quarters_on, skipped_end).otherwise(F.col("next_quarter_date"))
-
-    real = report_months.withColumns(
-        {"next_quarter_date": report_date(1), "is_added": F.lit(False)}
-    )
-    added = (
-        report_months.where(n_skipped > 0)
-        .select(*REPORT, "next_quarter_date", "ticker")
-        .distinct()
-        .withColumn("step", F.explode(F.sequence(F.lit(1), n_skipped)))
-        .select(
-            "client_id",
-            "ticker",
-            report_date(step).alias("quarter_date"),
-            report_date(step + 1).alias("next_quarter_date"),
-            F.lit(True).alias("is_padded"),
-            F.lit(True).alias("is_added"),
-        )
-        .withColumn("month_date", F.explode(reporting.expected_months(F.col("quarter_date"))))
-    )
-    return real.unionByName(added, allowMissingColumns=True)
+    lookup = products if splits is None else with_split_history(products, splits)
+    by_position = match_products(strips, lookup).repartition(*POSITION)
+    report_months = unpack_strips(by_position, line=[*POSITION, "quarter_date"])
+    holdings = flag_missing(report_months, zero_is_missing)
+    if splits is not None:
+        holdings = split_adjust_holdings(holdings)
+    return close_versions(repair_holdings(holdings))

@@ -1,4 +1,4 @@
-"""The two market series, daily prices and month-end expense ratios, and their quarantine."""
+"""The two market series: daily prices and month-end expense ratios."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,17 +44,6 @@ def expense_ratios(records: DataFrame, bounds: DataFrame, fill: Fill = Fill.NEXT
     return timeseries.densify(linked, EXPENSE, fill).select(EXPENSE_COLUMNS)
 
 
-def rejected_quotes(quotes: DataFrame) -> DataFrame:
-    """Quotes with an unreadable date or overruled by a correction, with the reason."""
-    return timeseries.rejected_observations(quotes, NAV, is_off_calendar=F.lit(False))
-
-
-def rejected_fee_records(records: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Fee records that are unreadable, off the calendar or overruled, with the reason."""
-    bounded = timeseries.with_calendar(records, bounds)
-    return timeseries.rejected_observations(bounded, EXPENSE, is_off_fee_calendar())
-
-
 def quoted_days(standing_quotes: DataFrame) -> DataFrame:
     """The days on which a product has a price of its own."""
     return standing_quotes.select("product_id", NAV.date, NAV.value).dropna()

@@ -28,8 +28,13 @@ def product_lookup(listed: DataFrame) -> DataFrame:
     )
 
 
-def rejected_products(listed: DataFrame, products: DataFrame) -> DataFrame:
-    """The listed rows that did not make it into the lookup, with the reason."""
-    reason = F.when(F.col("ticker").isNull(), "null_ticker").otherwise("ambiguous_ticker")
-    rejected = join_lookup(listed, products, ["product_id", "ticker"], "left_anti")
-    return rejected.withColumn("reason", reason)
+def with_ticker_check(cells: DataFrame, products: DataFrame) -> DataFrame:
+    """Add ``is_known_ticker``: whether the upper-cased ticker is in the product lookup."""
+    known = products.selectExpr("ticker AS upper_ticker", "product_id")
+    found = join_lookup(cells.withColumn("upper_ticker", F.upper("ticker")), known, "upper_ticker")
+    return found.selectExpr(*cells.columns, "product_id IS NOT NULL AS is_known_ticker")
+
+
+def match_products(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Add what the lookup knows of each row's ticker. Rows with an unknown one are left out."""
+    return join_lookup(rows, products.drop("product_name"), "ticker", "inner")

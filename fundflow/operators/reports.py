@@ -1,4 +1,4 @@
-"""From raw report cells to one clean value per report, ticker and month.
+"""Which reports each client sent, which of their deliveries count, and which months they lack.
 
 A *delivery* is one sheet received at one time. A *report* is a client and a report date; of its
 deliveries the latest *stands* and replaces the others whole.
@@ -8,9 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.functions import parsing, reporting
-from fundflow.operators.skew import join_lookup
 from fundflow.operators.spellings import readable_spellings
-from fundflow.sources.scratch import materialize
 
 REPORT = ["client_id", "quarter_date"]
 REPORT_MONTH = [*REPORT, "ticker", "month_date"]
@@ -24,6 +22,11 @@ def delivery_key(rows: DataFrame) -> list[str]:
     return [name for name in ("received_at", "sheet", "path") if name in rows.columns]
 
 
+def cell_place() -> Column:
+    """A cell's row and column as one number that grows in reading order."""
+    return F.expr("shiftleft(bigint(row_idx), 32) + col_idx")
+
+
 def stamp_reports(rows: DataFrame) -> DataFrame:
     """Keep the rows of report sheets, with the ``client_id`` and ``quarter_date`` in the name."""
     sheet = F.col("sheet")
@@ -39,36 +42,40 @@ def month_labels(cells: DataFrame) -> DataFrame:
     return readable_spellings(cells, "month_label", parsing.parse_month_label, "month_date")
 
 
-def _with_month_date(rows: DataFrame, cells: DataFrame) -> DataFrame:
-    return rows.join(F.broadcast(month_labels(cells)), "month_label", "left")
+def with_month(cells: DataFrame) -> DataFrame:
+    """Add the label's ``month_date``, also as ``january`` and ``slot``; null if unreadable."""
+    labels = month_labels(cells).withColumns(reporting.january_and_slot("month_date"))
+    return cells.join(F.broadcast(labels), "month_label", "left")
 
 
-def fold_deliveries(dated_cells: DataFrame) -> DataFrame:
-    """``deliveries`` of cells that have a ``month_date``; a stream can keep this as its state."""
-    bit = reporting.month_bit(F.col("month_date"), F.col("quarter_date"))
-    return (
-        stamp_reports(dated_cells)
-        .groupBy(*delivery_key(dated_cells), *REPORT)
-        .agg(F.bit_or(bit).alias("month_mask"))
-    )
+def read_cells(cells: DataFrame) -> DataFrame:
+    """Upper-case the ticker, and add the month and the ``units``, null if there is no number."""
+    read = {"ticker": F.upper("ticker"), "units": parsing.parse_number(F.col("holdings"))}
+    return with_month(cells).withColumns(read)
 
 
-def deliveries(cells: DataFrame) -> DataFrame:
-    """One row per delivery of a report, with the ``month_mask`` of the expected months it names.
+def named_slots(cells: DataFrame) -> DataFrame:
+    """From read cells: per delivery and ``january``, the ``filled_slots`` as bits."""
+    return cells.groupBy(*delivery_key(cells), "january").agg(
+        F.expr("bit_or(shiftleft(1, slot)) AS filled_slots")
+    )
 
-    Sheet names are parsed once per sheet column, not once per cell.
-    """
-    sheet_columns = cells.select(*delivery_key(cells), "month_label").distinct()
-    return fold_deliveries(_with_month_date(sheet_columns, cells))
+
+def deliveries(slots: DataFrame) -> DataFrame:
+    """From ``named_slots``: each delivery of a report, with the ``month_mask`` of its months."""
+    mask = reporting.month_mask("january", "filled_slots", "quarter_date")
+    by_delivery = stamp_reports(slots).groupBy(*delivery_key(slots), *REPORT)
+    return by_delivery.agg(F.bit_or(mask).alias("month_mask"))
 
 
-def report_catalog(delivered: DataFrame) -> DataFrame:
-    """One row per report, with its standing delivery and its place among the client's reports."""
+def report_catalog(cells: DataFrame) -> DataFrame:
+    """From read cells: each report, its standing delivery and its place among the client's."""
     by_date = "OVER (PARTITION BY client_id ORDER BY quarter_date)"
     return (
-        delivered.groupBy(REPORT)
+        deliveries(named_slots(cells))
+        .groupBy(REPORT)
         .agg(
-            F.max(F.struct(*delivery_key(delivered), "month_mask")).alias("standing"),
+            F.max(F.struct(*delivery_key(cells), "month_mask")).alias("standing"),
             F.expr("count(*) AS n_deliveries"),
             F.expr("min(received_at) AS first_received_at"),
         )
@@ -85,8 +92,8 @@ def report_catalog(delivered: DataFrame) -> DataFrame:
 
 
 def missing_months() -> Column:
-    """For a delivery or catalog row: the array of expected month ends that it lacks."""
-    return reporting.months_outside(F.col("month_mask"), F.col("quarter_date"))
+    """For rows with a report's ``month_mask``: the array of expected month ends that it lacks."""
+    return reporting.months_outside("month_mask", "quarter_date")
 
 
 def with_missing_months(delivered: DataFrame) -> DataFrame:
@@ -105,111 +112,17 @@ def missing_month_warnings(catalog: DataFrame) -> DataFrame:
     return with_missing_months(catalog).select(*REPORT, "n_missing", "missing_months")
 
 
-def _read_cells(cells: DataFrame) -> DataFrame:
-    """Upper-case the ticker, and add ``month_date`` and ``units``, null where unreadable."""
-    read = {"ticker": F.upper("ticker"), "units": parsing.parse_number(F.col("holdings"))}
-    return _with_month_date(cells, cells).withColumns(read)
-
-
-def _with_report(rows: DataFrame, catalog: DataFrame, *details: Column | str) -> DataFrame:
-    """Add the report, and details from the catalog, to the rows whose delivery stands.
-
-    An outer join can only broadcast the catalog. Cells compress so well that Spark might take them
-    for the smaller side of an inner one.
-    """
+def with_report(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add the report, its month mask and the next report's date where the delivery stands."""
     key = delivery_key(catalog)
-    return rows.join(catalog.select(*key, *REPORT, *details), key, "left")
-
-
-def standing_cells(cells: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The cells of standing deliveries, read and stamped with their report."""
-    stamped = _with_report(_read_cells(cells), catalog)
-    stands = parsing.in_place(F.col("quarter_date").isNotNull())
-    return stamped.withColumn("stands", stands).where("stands").drop("stands")
+    return rows.join(catalog.select(*key, *REPORT, "next_quarter_date", "month_mask"), key, "left")
 
 
-def cell_place() -> Column:
-    """Row and column as one number that grows in reading order."""
-    return F.expr("shiftleft(CAST(row_idx AS BIGINT), 32) + col_idx")
-
-
-def complete_report_months(cells: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per report, ticker and month, padded with the months that the report lacks.
+def keep_standing(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rows of standing deliveries, with their report.
 
-    Of several cells for one ticker and month, the last in reading order stands. ``units`` is null
-    where there is no number. Cells are reduced before they meet the catalog, so copies are never
-    shuffled, and the same pass leaves one extra row per ticker from which the padding is made.
+    The join is kept an outer one, which can only broadcast the catalog. Cells compress so well
+    that Spark might take them for the smaller side of an inner one.
     """
-    line = [*delivery_key(cells), "ticker"]
-    reduced = (
-        _read_cells(cells)
-        .groupingSets([[*line, "month_date"], line], *line, "month_date")
-        .agg(
-            F.max_by("units", cell_place()).alias("units"),
-            F.expr("grouping(month_date) = 1 AS is_padded"),
-        )
-    )
-    months = """CASE
-        WHEN is_padded THEN missing_months
-        WHEN quarter_date IS NOT NULL THEN array(month_date) END"""
-    missing = missing_months().alias("missing_months")
-    return _with_report(reduced, catalog, "next_quarter_date", missing).selectExpr(
-        *REPORT,
-        "ticker",
-        f"explode({months}) AS month_date",
-        "next_quarter_date",
-        "if(is_padded, NULL, units) AS units",
-        "is_padded",
-    )
-
-
-def with_ticker_check(cells: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``is_known_ticker``: whether the upper-cased ticker is in the product lookup."""
-    known = products.selectExpr("ticker AS upper_ticker", "product_id")
-    found = join_lookup(cells.withColumn("upper_ticker", F.upper("ticker")), known, "upper_ticker")
-    return found.selectExpr(*cells.columns, "product_id IS NOT NULL AS is_known_ticker")
-
-
-def _sheet_fault() -> Column:
-    sheet = F.col("sheet")
-    return F.when(~parsing.mentions_client(sheet), "not_a_report").when(
-        parsing.sheet_report_date(sheet).isNull(), "bad_sheet_name"
-    )
-
-
-def _ticker_fault() -> Column:
-    return F.when(F.col("ticker").isNull(), "null_ticker").when(
-        ~F.col("is_known_ticker"), "unknown_ticker"
-    )
-
-
-def unusable_cells(cells: DataFrame, products: DataFrame) -> DataFrame:
-    """Cells that are rejected whatever else arrives: bad sheet names and bad tickers."""
-    return (
-        with_ticker_check(cells, products)
-        .select(*cells.columns, F.coalesce(_sheet_fault(), _ticker_fault()).alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
-
-
-def rejected_cells(cells: DataFrame, catalog: DataFrame, products: DataFrame) -> DataFrame:
-    """Every cell that does not reach the holdings table, as written, with the first reason why."""
-    subject = [*delivery_key(cells), "line_ticker", "month_date"]
-    dated = _with_month_date(cells, cells).where("col_idx IS NOT NULL")
-    placed = dated.withColumn("line_ticker", F.upper("ticker"))
-    contested = (
-        placed.groupBy(subject)
-        .agg(F.min(cell_place()).alias("first_place"), F.max(cell_place()).alias("last_place"))
-        .where("first_place < last_place")
-    )
-    reason = F.coalesce(
-        F.when(F.col("client_id").isNull(), _sheet_fault().otherwise("replaced_delivery")),
-        _ticker_fault(),
-        F.when(cell_place() < F.col("last_place"), "overruled_cell"),
-    )
-    checked = with_ticker_check(_with_report(placed, catalog), products)
-    return (
-        join_lookup(checked, materialize(contested, "contested_cells"), subject)
-        .select(*cells.columns, parsing.in_place(reason).alias("reason"))
-        .where("reason IS NOT NULL")
-    )
+    stands = parsing.in_place(F.expr("quarter_date IS NOT NULL"))
+    return with_report(rows, catalog).withColumn("stands", stands).where("stands").drop("stands")

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundflow.functions.calendars import is_weekday
+from fundflow.functions.calendars import is_weekday, month_number
 from fundflow.functions.money import BASIS_POINTS, TRADING_DAYS_PER_YEAR, daily_fee
 from fundflow.operators.skew import join_lookup, with_monthly_share, with_running_totals
-from fundflow.operators.splits import with_adjusted_nav, with_split_factor
+from fundflow.operators.splits import split_factor, with_adjusted_nav
 from fundflow.operators.valuation import PRODUCT_MONTH, ratios_by_month
 
 
@@ -17,9 +17,10 @@ def accrual_prices(daily_prices: DataFrame, splits: DataFrame) -> DataFrame:
     """
     weekdays = daily_prices.where(is_weekday("market_date") & F.col("net_asset_value").isNotNull())
     adjusted = with_adjusted_nav(weekdays, splits, "observed_date")
-    in_month = adjusted.withColumn("month_date", F.last_day("market_date"))
-    return with_split_factor(in_month, splits, "month_date").selectExpr(
-        *PRODUCT_MONTH, "market_date AS accrual_date", "adjusted_nav / split_factor AS price"
+    return adjusted.withColumn("month_date", F.last_day("market_date")).select(
+        *PRODUCT_MONTH,
+        F.col("market_date").alias("accrual_date"),
+        (F.col("adjusted_nav") / split_factor("month_date")).alias("price"),
     )
 
 
@@ -116,3 +117,32 @@ def revenue_rollup(ledger: DataFrame) -> DataFrame:
             f"try_divide({BASIS_POINTS * TRADING_DAYS_PER_YEAR} * revenue, assets) average_fee_bps",
         )
     )
+
+
+def revenue_bridge(product_months: DataFrame, expense_ratios: DataFrame) -> DataFrame:
+    """Why a product's daily revenue changed from one month end to the next.
+
+    Flows, market movement and positions entering or leaving the reports (``coverage_effect``) count
+    at the old fee; the change of fee counts on the new assets. The four add up to the change.
+    """
+    by_month = Window.partitionBy("product_id").orderBy(month_number("month_date"))
+    month_before = by_month.rangeBetween(-1, -1)
+    old_ratio, ratio = F.col("old_ratio"), F.col("expense_ratio")
+    parts = {
+        "opening_revenue": ("old_aum", old_ratio),
+        "flow_effect": ("net_flow", old_ratio),
+        "market_effect": ("market_movement", old_ratio),
+        "coverage_effect": ("aum - old_aum - net_flow - market_movement", old_ratio),
+        "fee_effect": ("aum", ratio - old_ratio),
+        "closing_revenue": ("aum", ratio),
+    }
+    return (
+        product_months.join(_known_ratios(expense_ratios), PRODUCT_MONTH)
+        .withColumn("old_aum", F.max("aum").over(month_before))
+        .withColumn("old_ratio", F.max(ratio).over(month_before))
+        .where("old_ratio IS NOT NULL")
+        .select(
+            *PRODUCT_MONTH,
+            *(daily_fee(F.expr(assets), fee).alias(name) for name, (assets, fee) in parts.items()),
+        )
+    )

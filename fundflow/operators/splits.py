@@ -1,56 +1,50 @@
 """Share splits: converting between a product's original units and the units of a given day."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.operators.skew import join_period
+from fundflow.operators.skew import join_lookup
 
 
-def split_periods(splits: DataFrame, name: str = "split_factor") -> DataFrame:
-    """The periods from one split to the next, each with the combined factor of the splits so far.
+def with_split_history(rows: DataFrame, splits: DataFrame) -> DataFrame:
+    """Add the product's splits in order, for ``split_factor`` to read.
 
-    A split that is registered twice counts once.
+    A split that is registered twice counts once, so a product has at most one per day.
     """
-    by_date = Window.partitionBy("product_id").orderBy("effective_date")
-    return splits.dropDuplicates(["product_id", "effective_date", "factor"]).select(
-        "product_id",
-        F.col("effective_date").alias("valid_from"),
-        F.lead("effective_date").over(by_date).alias("valid_until"),
-        F.product("factor").over(by_date).alias(name),
+    histories = splits.groupBy("product_id").agg(
+        F.expr("sort_array(collect_set(struct(effective_date, factor))) AS split_history")
     )
+    return join_lookup(rows, histories, "product_id")
 
 
-def with_split_factor(
-    rows: DataFrame, splits: DataFrame, date: str, name: str = "split_factor"
-) -> DataFrame:
-    """Add the combined factor of the product's splits up to the date; 1 for none or no date."""
-    factors = join_period(rows, split_periods(splits, name), date)
-    return factors.withColumn(name, F.coalesce(name, F.lit(1.0)))
+def split_factor(date: str) -> Column:
+    """The combined factor of the splits up to the date; 1 for none or for no date."""
+    multiply = f"(so_far, split) -> if(split.effective_date <= {date}, split.factor, 1) * so_far"
+    return F.expr(f"ifnull(aggregate(split_history, 1D, {multiply}), 1D)")
 
 
-def split_adjust_holdings(holdings: DataFrame, splits: DataFrame) -> DataFrame:
-    """Turn holdings reported in original units into the units traded in their month."""
-    return (
-        with_split_factor(holdings, splits, "month_date")
-        .withColumn("holdings", F.col("holdings") * F.col("split_factor"))
-        .drop("split_factor")
-    )
+def split_adjust_holdings(holdings: DataFrame) -> DataFrame:
+    """For rows with a split history: turn original units into those traded in their month."""
+    traded = F.col("holdings") * split_factor("month_date")
+    return holdings.withColumn("holdings", traded).drop("split_history")
 
 
 def with_adjusted_nav(prices: DataFrame, splits: DataFrame, quote_date: str) -> DataFrame:
-    """Add ``adjusted_nav``, the price of one original unit, given the day it was quoted."""
-    return (
-        with_split_factor(prices, splits, quote_date, "quote_factor")
-        .withColumn("adjusted_nav", F.col("net_asset_value") * F.col("quote_factor"))
-        .drop("quote_factor")
-    )
+    """Add the split history and ``adjusted_nav``: the price per original unit, as of the quote."""
+    adjusted = F.col("net_asset_value") * split_factor(quote_date)
+    return with_split_history(prices, splits).withColumn("adjusted_nav", adjusted)
 
 
 def split_adjust_nav(daily_prices: DataFrame, splits: DataFrame) -> DataFrame:
-    """Add each day's ``split_factor``, ``quote_date`` and ``adjusted_nav`` to filled prices.
+    """Each day's ``split_factor``, and its ``adjusted_nav`` with the ``quote_date`` behind it.
 
     A filled day is scaled by the factor of the day that its price came from. Its own factor
     would put a jump into any gap that spans a split.
     """
-    quoted = daily_prices.withColumnRenamed("observed_date", "quote_date")
-    return with_split_factor(with_adjusted_nav(quoted, splits, "quote_date"), splits, "market_date")
+    return with_adjusted_nav(daily_prices, splits, "observed_date").select(
+        "product_id",
+        "market_date",
+        split_factor("market_date").alias("split_factor"),
+        F.col("observed_date").alias("quote_date"),
+        "adjusted_nav",
+    )

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from fundflow.operators.skew import join_lookup
 from fundflow.operators.spellings import Parser, with_parsed_date
 
 
@@ -33,6 +32,10 @@ class Series:
     parse_date: Parser
     dates_between: Callable[[Column, Column], Column]
 
+    def precedence(self) -> Column:
+        """Of several observations for one date, the one in which this is greatest stands."""
+        return F.struct("received_at", self.value)
+
 
 def read_observations(raw: DataFrame, series: Series, by_spelling: bool = False) -> DataFrame:
     """Parse dates, keeping what was written in ``date_text``, and turn NaN into null.
@@ -53,10 +56,6 @@ def read_observations(raw: DataFrame, series: Series, by_spelling: bool = False)
     return rows.withColumn(series.date, series.parse_date(F.col("date_text")))
 
 
-def _precedence(series: Series) -> Column:
-    return F.struct("received_at", series.value)
-
-
 def standing_observations(observations: DataFrame, series: Series) -> DataFrame:
     """One row per product and date: the latest received, then the greatest value, null lowest.
 
@@ -65,34 +64,11 @@ def standing_observations(observations: DataFrame, series: Series) -> DataFrame:
     """
     return (
         observations.groupBy("product_id", series.date)
-        .agg(F.max(_precedence(series)).alias("standing"))
+        .agg(F.max(series.precedence()).alias("standing"))
         .select("product_id", series.date, f"standing.{series.value}", "standing.received_at")
     )
 
 
-def rejected_observations(
-    observations: DataFrame, series: Series, is_off_calendar: Column
-) -> DataFrame:
-    """The rows that fill nothing, as written, each with its ``reason``."""
-    key = ["product_id", series.date]
-    contested = (
-        observations.groupBy(key)
-        .agg(F.max(_precedence(series)).alias("best"), F.min(_precedence(series)).alias("worst"))
-        .where(F.col("best") != F.col("worst"))
-    )
-    reason = (
-        F.when(F.col(series.date).isNull(), "unreadable_date")
-        .when(is_off_calendar, "off_calendar")
-        .when(_precedence(series) != F.col("best"), "overruled")
-    )
-    return (
-        join_lookup(observations, contested, key)
-        .withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select("product_id", "date_text", series.value, "received_at", "reason")
-    )
-
-
 def year_bounds(rows: DataFrame, date: str) -> DataFrame:
     """One row: ``first_day`` and ``last_day`` of the whole years that the dates touch."""
     return rows.selectExpr(

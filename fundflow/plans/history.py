@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundflow.book import FundBook
 from fundflow.operators import versions
-from fundflow.operators.holdings import add_skipped_quarters
+from fundflow.operators.strips import add_skipped_quarters
 from fundflow.schemas import HOLDINGS_COLUMNS
 from fundflow.sources.outputs import Outputs
 
@@ -31,7 +31,7 @@ def holdings_as_of(
 def complete_missing_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdings rebuilt with a blank report in each skipped quarter, so that the gap is repaired."""
     book = FundBook.read(spark, data_dir)
-    holdings = book.holdings_from(add_skipped_quarters(book.report_months))
+    holdings = book.holdings_from(add_skipped_quarters(book.strips))
     return holdings.select(*HOLDINGS_COLUMNS, "is_added")
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundflow.book import FundBook
 from fundflow.operators import holders, prices, product_flows
-from fundflow.schemas import NAV_KEY
 
 
 def _price_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,8 +13,7 @@ def _price_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_adjusted_nav(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily prices per original unit, so that splits leave no jump."""
-    adjusted = FundBook.read(spark, data_dir).adjusted_nav
-    return adjusted.select(*NAV_KEY, "split_factor", "quote_date", "adjusted_nav")
+    return FundBook.read(spark, data_dir).adjusted_nav
 
 
 def nav_gap_runs(spark: SparkSession, data_dir: str, min_days: int = 5) -> DataFrame:

@@ -1,9 +1,12 @@
 """Jobs that list data quality problems."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundflow.book import FundBook
-from fundflow.quality import imputation, market, reports, tickers
+from fundflow.operators import clients, fees
+from fundflow.quality import imputation, market, quarantine, reports, tickers
 from fundflow.sources.outputs import Outputs
 
 
@@ -70,3 +73,35 @@ def remaining_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def imputation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each month's AUM and revenue rests on filled holdings, prices or ratios."""
     return imputation.imputation_exposure(FundBook.read(spark, data_dir).monthly_analytics)
+
+
+def input_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every input row: accepted, or quarantined for which reason."""
+    book = FundBook.read(spark, data_dir)
+    rejected = {
+        "fund_products": quarantine.rejected_products(book.raw["fund_products"], book.products),
+        "nav_quotes": quarantine.rejected_quotes(book.quotes),
+        "expense_records": quarantine.rejected_fee_records(book.fee_records, book.calendar_bounds),
+        "report_cells": quarantine.rejected_cells(
+            book.raw["report_cells"], book.catalog, book.products
+        ),
+    }
+    counts = (quarantine.reconcile(name, book.raw[name], rows) for name, rows in rejected.items())
+    return reduce(DataFrame.union, counts)
+
+
+def resubmission_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each re-sent report changed. Replaced deliveries leave no trace in the holdings."""
+    return reports.resubmission_changes(FundBook.read(spark, data_dir).cells)
+
+
+def overdue_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clients to chase for a report, and how much AUM rests on their last one."""
+    book = FundBook.read(spark, data_dir)
+    return reports.overdue_reports(book.catalog, clients.client_monthly_aum(book.monthly_analytics))
+
+
+def fee_register_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fee records that disagree with the register of fee changes."""
+    book = FundBook.read(spark, data_dir)
+    return fees.fee_register_mismatches(book.expense_ratios, book.raw["fee_changes"])

@@ -53,3 +53,9 @@ def fee_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fee change's effect on yearly revenue, and the net flows before and after it."""
     book = FundBook.read(spark, data_dir)
     return fees.fee_change_impact(book.raw["fee_changes"], product_months(book.flows))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's monthly change in daily revenue, split into flows, market and fee."""
+    book = FundBook.read(spark, data_dir)
+    return revenue.revenue_bridge(product_months(book.flows), book.expense_ratios)

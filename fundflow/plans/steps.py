@@ -7,6 +7,7 @@ from fundflow.book import FundBook
 from fundflow.functions.calendars import days_between, month_ends_between
 from fundflow.functions.reporting import expected_months
 from fundflow.operators import holdings, reports, splits, valuation
+from fundflow.operators.products import match_products
 from fundflow.operators.reports import REPORT, REPORT_MONTH
 from fundflow.operators.timeseries import Fill
 from fundflow.schemas import HOLDINGS_KEY, NAV_KEY, POSITION_MONTH
@@ -64,7 +65,7 @@ def report_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_month_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve month ends that each report should cover."""
-    months = F.explode(expected_months(F.col("quarter_date"))).alias("month_date")
+    months = F.explode(expected_months("quarter_date")).alias("month_date")
     return FundBook.read(spark, data_dir).catalog.select(*REPORT, months)
 
 
@@ -82,7 +83,7 @@ def missing_month_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned reports with the product of each ticker; unknown tickers drop out here."""
     book = FundBook.read(spark, data_dir)
-    matched = holdings.match_products(book.report_months, book.products)
+    matched = match_products(book.report_months, book.products)
     return matched.select(*HOLDINGS_KEY, "ticker", "units")
 
 
@@ -94,7 +95,8 @@ def flag_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_adjust_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagged holdings in the units traded in their month, before any repair."""
     register = FundBook.read(spark, data_dir).raw["share_splits"]
-    return splits.split_adjust_holdings(flag_imputed(spark, data_dir), register)
+    flagged = splits.with_split_history(flag_imputed(spark, data_dir), register)
+    return splits.split_adjust_holdings(flagged)
 
 
 def repair_holdings(spark: SparkSession, data_dir: str) -> DataFrame:

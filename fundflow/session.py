@@ -9,7 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Report cells compress to a few bytes each, so even a small file is worth splitting.
+    # Report cells compress to a few bytes each, so even a small file or shuffle is worth splitting.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
     "spark.sql.files.openCostInBytes": "512k",
     # Jobs share most of their generated code. These two let Spark compile it only once.
     "spark.sql.codegen.useIdInClassName": "false",

@@ -8,10 +8,11 @@ from fundflow.execution import run_together
 from fundflow.incremental.holdings import CellStore
 from fundflow.incremental.prices import LatestPriceStore
 from fundflow.incremental.tables import MergeTable, Scope
-from fundflow.operators.holdings import match_products
-from fundflow.operators.reports import REPORT, complete_report_months
+from fundflow.operators.products import match_products
+from fundflow.operators.reports import REPORT
 from fundflow.operators.skew import join_lookup
 from fundflow.operators.splits import with_adjusted_nav
+from fundflow.operators.strips import report_strips, unpack_strips
 from fundflow.streaming.runner import StreamJob
 
 
@@ -21,8 +22,12 @@ def latest_positions(cells: DataFrame, catalog: DataFrame, products: DataFrame)
     Every client also has a row without a product, so that one with no position stays visible.
     """
     latest = catalog.where("next_quarter_date IS NULL")
-    reported = complete_report_months(cells, latest).where("month_date IS NOT NULL AND units != 0")
-    positions = reported.groupBy(*REPORT, "ticker").agg(F.expr("max_by(units, month_date) units"))
+    positions = (
+        unpack_strips(report_strips(cells, latest))
+        .where("month_date IS NOT NULL AND units != 0")
+        .groupBy(*REPORT, "ticker")
+        .agg(F.expr("max_by(units, month_date) AS units"))
+    )
     matched = match_products(positions, products).drop("ticker")
     return matched.unionByName(latest.select(REPORT), allowMissingColumns=True)
 
@@ -94,7 +99,7 @@ class LiveAum(StreamJob):
         touched = self._cells.add(cells, batch_id)
         clients = None if self._positions.is_new() else touched
         book = self._book.with_inputs(report_cells=self._cells.read(clients))
-        positions = latest_positions(book.raw["report_cells"], book.catalog, self._book.products)
+        positions = latest_positions(book.cells, book.catalog, self._book.products)
         self._positions.merge(positions, batch_id, clients)
 
     def _affected_clients(self, batch_id: int) -> Scope:

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from fundflow.book import FundBook
 from fundflow.execution import run_together
 from fundflow.functions.parsing import parse_month_label
-from fundflow.functions.reporting import ALL_MONTHS_MASK
+from fundflow.functions.reporting import ALL_MONTHS_MASK, january_and_slot
 from fundflow.incremental.holdings import HoldingsStore
 from fundflow.incremental.tables import AppendTable, MergeTable, Scope
 from fundflow.operators import reports
 from fundflow.operators.reports import REPORT
 from fundflow.operators.skew import join_lookup
+from fundflow.quality.quarantine import unusable_cells
 from fundflow.schemas import ddl
 from fundflow.streaming.runner import StreamJob
 
@@ -31,7 +32,7 @@ class HoldingsUpsert(StreamJob):
         run_together(
             batch.sparkSession,
             lambda: self._store.load_reports(batch, batch_id),
-            lambda: self.quarantine.append(reports.unusable_cells(batch, self._products), batch_id),
+            lambda: self.quarantine.append(unusable_cells(batch, self._products), batch_id),
         )
 
     def result(self) -> DataFrame:
@@ -49,7 +50,7 @@ def delivery_warnings(delivered: DataFrame) -> DataFrame:
 class MissingMonthAlerts(StreamJob):
     """Raises, updates and withdraws warnings about deliveries that lack months.
 
-    Spark's state store holds one month mask per delivery, and passes on the masks that changed.
+    Spark's state store holds the months that each delivery has named, as a few integers.
     """
 
     output_mode = "update"
@@ -73,13 +74,13 @@ class MissingMonthAlerts(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = stream.withColumn("month_date", parse_month_label(F.col("month_label")))
-        return reports.fold_deliveries(dated)
+        return reports.named_slots(dated.withColumns(january_and_slot("month_date")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._masks.has_batch(batch_id):
             # Spark commits a batch's state only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
-        self._masks.append(batch, batch_id)
+        self._masks.append(reports.deliveries(batch), batch_id)
         touched = Scope(self._masks.batch(batch_id), "client_id")
         clients = None if self._warnings.is_new() else touched
         delivered = (

@@ -9,8 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fundflow import FundBook
-from fundflow.operators.reports import unusable_cells
 from fundflow.plans import intake, streams
+from fundflow.quality.quarantine import unusable_cells
 from fundflow.schemas import INPUT_SCHEMAS
 from fundflow.sources import files
 from fundflow.sources.workbook_folder import WorkbookFolder, unpack_workbooks
