@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from fundflow.operators import market, reports, splits, timeseries, valuation, v
 from fundflow.operators.holdings import build_holdings
 from fundflow.operators.market import EXPENSE, NAV
 from fundflow.operators.products import product_lookup
-from fundflow.operators.strips import report_strips, unpack_strips
+from fundflow.operators.strips import pack_cells, standing_strips, unpack_strips
 from fundflow.operators.timeseries import Fill
 from fundflow.schemas import ANALYTICS_COLUMNS, HOLDINGS_COLUMNS, NAV_COLUMNS
 from fundflow.sources.tables import TableFolder
@@ -28,11 +28,19 @@ class FundBook:
         raw: The raw tables by name, as declared in ``schemas.INPUT_SCHEMAS``.
         fill: Whether a gap in prices or ratios takes the next or the previous observation.
         zero_is_missing: Whether a reported 0 means "no figure" and is repaired.
+        stored: Tables of the book that are taken as given instead of being built.
     """
 
     raw: Mapping[str, DataFrame]
     fill: Fill = Fill.NEXT
     zero_is_missing: bool = True
+    stored: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        for name in self.stored:
+            if not isinstance(getattr(FundBook, name, None), cached_property):
+                raise ValueError(f"A fund book has no table named {name}")
+        vars(self).update(self.stored)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> FundBook:
@@ -45,12 +53,7 @@ class FundBook:
 
     def with_stored(self, **tables: DataFrame) -> FundBook:
         """The same book, building on stored copies of some of its tables, such as ``holdings``."""
-        book = replace(self)
-        for name, table in tables.items():
-            if not isinstance(getattr(FundBook, name, None), cached_property):
-                raise ValueError(f"A fund book has no table named {name}")
-            vars(book)[name] = table
-        return book
+        return replace(self, stored={**self.stored, **tables})
 
     @cached_property
     def products(self) -> DataFrame:
@@ -110,12 +113,17 @@ class FundBook:
     @cached_property
     def catalog(self) -> DataFrame:
         """Each client's reports and their standing deliveries."""
-        return reports.report_catalog(self.cells)
+        return reports.report_catalog(reports.named_slots(self.cells))
+
+    @cached_property
+    def packed_cells(self) -> DataFrame:
+        """All deliveries in packed form."""
+        return pack_cells(self.cells)
 
     @cached_property
     def strips(self) -> DataFrame:
         """The standing reports in packed form."""
-        return report_strips(self.cells, self.catalog)
+        return standing_strips(self.packed_cells, self.catalog)
 
     @cached_property
     def report_months(self) -> DataFrame:

@@ -63,6 +63,13 @@ def _add_publishing_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--keep-zeros", action="store_true", help="take a reported 0 as an exit, not as missing"
     )
+    parser.add_argument(
+        "--fail-on",
+        action="append",
+        default=[],
+        metavar="REASON",
+        help="end with a failure if any row is quarantined for this reason, such as unknown_ticker",
+    )
 
 
 def _alias(text: str) -> tuple[str, str]:
@@ -110,7 +117,15 @@ def _published_outputs(spark: SparkSession, options: argparse.Namespace) -> Outp
 def _publish_from(raw: dict[str, DataFrame], outputs: Outputs, options: argparse.Namespace) -> None:
     book = FundBook(raw, Fill(options.fill), zero_is_missing=not options.keep_zeros)
     published = publishing.publish_book(book, outputs)
-    outputs.write(control_totals=publishing.control_totals(published)).show(truncate=False)
+    outputs.write("control_totals", publishing.control_totals(published)).show(truncate=False)
+
+    if n_incomplete := outputs.written["missing_months"].count():
+        log.warning("%d reports lack months; see %s", n_incomplete, outputs.path("missing_months"))
+    quarantined = publishing.quarantine_counts(outputs)
+    for reason, n_rows in sorted(quarantined.items()):
+        log.warning("%d rows are quarantined as %s", n_rows, reason)
+    if forbidden := sorted(quarantined.keys() & options.fail_on):
+        raise ValueError(f"The tables are written, but rows were quarantined as {forbidden}")
 
 
 def _rebuild(options: argparse.Namespace) -> None:
@@ -136,7 +151,7 @@ def _run(options: argparse.Namespace) -> None:
     outputs = Outputs(spark, f"{options.output_dir}/{options.job}", file_format=options.format)
     writes_tables = "output_dir" in inspect.signature(job).parameters
     result = job(spark, options.input, **({"output_dir": outputs.folder} if writes_tables else {}))
-    outputs.write(result=result).show()
+    outputs.write("result", result).show()
     log.info("The result is in %s", outputs.path("result"))
 
 
@@ -153,6 +168,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         options.command(options)
     except Exception:
-        log.exception("The run failed, and its output is incomplete until it is run again")
+        log.exception("The run failed; do not rely on its output until it has been run again")
         return 1
     return 0

@@ -6,26 +6,28 @@ from pyspark.sql import functions as F
 from fundflow.book import FundBook
 from fundflow.functions.parsing import sheet_client
 from fundflow.incremental.tables import AppendTable, MergeTable, Scope
-from fundflow.operators.skew import join_lookup
-from fundflow.operators.strips import report_strips
-from fundflow.schemas import INPUT_SCHEMAS, ddl
+from fundflow.operators.reports import read_cells, report_catalog
+from fundflow.operators.strips import combine_strips, pack_cells
+from fundflow.schemas import ddl
 
 
-class CellStore:
-    """All report cells received so far. A late cell can change any row of its client."""
+class CellLog(AppendTable):
+    """All report cells received so far, read and packed. A late one can change a client's past."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{ddl('report_cells')}, client_id string"
-        self._table = AppendTable(spark, path, schema, cluster_by="client_id")
+        schema = """client_id string, sheet string, received_at timestamp_ntz, ticker string,
+            january date, filled_slots int, slot_units array<double>, slot_places array<bigint>"""
+        super().__init__(spark, path, schema, cluster_by="client_id")
 
-    def add(self, cells: DataFrame, batch_id: int) -> Scope:
-        """Store a batch of cells and return the clients that it touches."""
-        self._table.append(cells.withColumn("client_id", sheet_client(F.col("sheet"))), batch_id)
-        return Scope(self._table.batch(batch_id), "client_id")
+    def add(self, cells: DataFrame, batch_id: int) -> None:
+        """Store a batch of raw cells."""
+        packed = pack_cells(read_cells(cells))
+        self.append(packed.withColumn("client_id", sheet_client(F.col("sheet"))), batch_id)
 
-    def read(self, clients: Scope | None = None) -> DataFrame:
-        """The cells of some clients, or of all."""
-        return self._table.read(clients).select(INPUT_SCHEMAS["report_cells"].names)
+    def feed(self, book: FundBook, clients: Scope | None) -> FundBook:
+        """The book with the stored reports of some clients, or of all, in place of its own."""
+        packed = self.read(clients).drop("client_id")
+        return book.with_stored(packed_cells=combine_strips(packed), catalog=report_catalog(packed))
 
 
 class HoldingsStore:
@@ -40,7 +42,7 @@ class HoldingsStore:
 
     def __init__(self, spark: SparkSession, path: str, book: FundBook):
         self._book = book
-        self._cells = CellStore(spark, f"{path}/report_cells")
+        self._cells = CellLog(spark, f"{path}/report_cells")
         self._late_splits = AppendTable(
             spark, f"{path}/late_splits", ddl("share_splits"), cluster_by="product_id"
         )
@@ -57,8 +59,8 @@ class HoldingsStore:
         """Merge new, late or replacing deliveries, or parts of them."""
         if self.holdings.has_batch(load_id):
             return
-        touched = self._cells.add(cells, load_id)
-        clients = None if self.holdings.is_new() else touched
+        self._cells.add(cells, load_id)
+        clients = self._cells.touched_after(self.holdings.last_batch())
         self.holdings.merge(self._book_of(clients).holdings, load_id, clients)
 
     def register_splits(self, splits: DataFrame, load_id: int) -> None:
@@ -68,12 +70,11 @@ class HoldingsStore:
         self._late_splits.append(splits, load_id)
         products = Scope(self._late_splits.batch(load_id), "product_id")
         book = self._book_of(clients=None)
-        cells = join_lookup(book.cells, products.restrict(book.products), "ticker", "left_semi")
-        restated = book.holdings_from(report_strips(cells, book.catalog))
+        restated = book.with_stored(products=products.restrict(book.products)).holdings
         self.holdings.merge(restated, load_id, products)
 
     def _book_of(self, clients: Scope | None) -> FundBook:
         splits = self._book.raw["share_splits"]
-        if not self._late_splits.is_new():
+        if self._late_splits.last_batch() is not None:
             splits = splits.unionByName(self._late_splits.read(), allowMissingColumns=True)
-        return self._book.with_inputs(report_cells=self._cells.read(clients), share_splits=splits)
+        return self._cells.feed(self._book.with_inputs(share_splits=splits), clients)

@@ -1,6 +1,7 @@
 """Stored price tables that take new, late and corrected quotes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundflow.execution import run_together
 from fundflow.incremental.tables import AppendTable, MergeTable, Scope
@@ -9,23 +10,22 @@ from fundflow.operators.market import NAV, latest_prices
 from fundflow.operators.timeseries import Fill
 
 
-class QuoteStore:
-    """Each batch's standing quotes. Any of them may come to count again after a correction."""
+class QuoteLog(AppendTable):
+    """Each batch's standing quotes. A late or corrected quote can change any day of its product."""
 
     def __init__(self, spark: SparkSession, path: str):
         schema = (
             "product_id bigint, market_date date, net_asset_value double, received_at timestamp_ntz"
         )
-        self._table = AppendTable(spark, path, schema, cluster_by="product_id")
+        super().__init__(spark, path, schema, cluster_by="product_id")
 
-    def add(self, quotes: DataFrame, batch_id: int) -> Scope:
-        """Store a batch of parsed quotes and return the products that it touches."""
-        self._table.append(timeseries.standing_observations(quotes, NAV), batch_id)
-        return Scope(self._table.batch(batch_id), "product_id")
+    def add(self, quotes: DataFrame, batch_id: int) -> None:
+        """Store a batch of parsed quotes."""
+        self.append(timeseries.standing_observations(quotes, NAV), batch_id)
 
-    def standing(self, products: Scope | None = None) -> DataFrame:
+    def standing(self, products: Scope | None) -> DataFrame:
         """The quote that counts for each day, of some products or of all."""
-        return timeseries.standing_observations(self._table.read(products), NAV)
+        return timeseries.standing_observations(self.read(products), NAV)
 
 
 class NavStore:
@@ -37,7 +37,7 @@ class NavStore:
 
     def __init__(self, spark: SparkSession, path: str, fill: Fill = Fill.NEXT):
         self._fill = fill
-        self._quotes = QuoteStore(spark, f"{path}/quotes")
+        self._quotes = QuoteLog(spark, f"{path}/quotes")
         self._years = AppendTable(
             spark, f"{path}/years", "first_day date, last_day date", cluster_by="first_day"
         )
@@ -62,20 +62,20 @@ class NavStore:
             return
         quotes = timeseries.read_observations(raw_quotes, NAV, by_spelling=True)
         undated = quotes.where("market_date IS NULL").selectExpr("*", "'unreadable_date' AS reason")
-        touched, _, _ = run_together(
+        run_together(
             quotes.sparkSession,
             lambda: self._quotes.add(quotes, load_id),
             lambda: self._years.append(timeseries.year_bounds(quotes, NAV.date), load_id),
             lambda: self.quarantine.append(undated, load_id),
         )
-        bounds = self._bounds_after(load_id)
-        has_same_calendar = bounds.first() == self._bounds_after(load_id - 1).first()
-        products = touched if has_same_calendar else None
+        bounds, last_load = self._bounds_after(load_id), self.nav.last_batch()
+        has_same_calendar = bounds.first() == self._bounds_after(last_load).first()
+        products = self._quotes.touched_after(last_load) if has_same_calendar else None
         linked = timeseries.link_observations(self._quotes.standing(products), NAV, bounds)
         self.nav.merge(timeseries.densify(linked, NAV, self._fill), load_id, products)
 
-    def _bounds_after(self, load_id: int) -> DataFrame:
-        loads = self._years.read().where(f"batch_id <= {load_id}")
+    def _bounds_after(self, load_id: int | None) -> DataFrame:
+        loads = self._years.read().where(F.col("batch_id") <= F.lit(load_id))
         return loads.selectExpr("min(first_day) AS first_day", "max(last_day) AS last_day")
 
 
@@ -83,7 +83,7 @@ class LatestPriceStore:
     """Each product's latest quoted price and the one before it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._quotes = QuoteStore(spark, f"{path}/quotes")
+        self._quotes = QuoteLog(spark, f"{path}/quotes")
         self.prices = MergeTable(
             spark,
             f"{path}/latest_prices",
@@ -97,6 +97,6 @@ class LatestPriceStore:
         """Merge a load of raw quotes. A correction to null withdraws its day."""
         if self.prices.has_batch(load_id):
             return
-        touched = self._quotes.add(timeseries.read_observations(raw_quotes, NAV), load_id)
-        products = None if self.prices.is_new() else touched
+        self._quotes.add(timeseries.read_observations(raw_quotes, NAV), load_id)
+        products = self._quotes.touched_after(self.prices.last_batch())
         self.prices.merge(latest_prices(self._quotes.standing(products)), load_id, products)

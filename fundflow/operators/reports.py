@@ -68,14 +68,14 @@ def deliveries(slots: DataFrame) -> DataFrame:
     return by_delivery.agg(F.bit_or(mask).alias("month_mask"))
 
 
-def report_catalog(cells: DataFrame) -> DataFrame:
-    """From read cells: each report, its standing delivery and its place among the client's."""
+def report_catalog(slots: DataFrame) -> DataFrame:
+    """From ``named_slots``: each report, its standing delivery and its place among the client's."""
     by_date = "OVER (PARTITION BY client_id ORDER BY quarter_date)"
     return (
-        deliveries(named_slots(cells))
+        deliveries(slots)
         .groupBy(REPORT)
         .agg(
-            F.max(F.struct(*delivery_key(cells), "month_mask")).alias("standing"),
+            F.max(F.struct(*delivery_key(slots), "month_mask")).alias("standing"),
             F.expr("count(*) AS n_deliveries"),
             F.expr("min(received_at) AS first_received_at"),
         )

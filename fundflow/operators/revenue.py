@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundflow.functions.calendars import is_weekday, month_number
+from fundflow.functions.calendars import is_weekday
 from fundflow.functions.money import BASIS_POINTS, TRADING_DAYS_PER_YEAR, daily_fee
 from fundflow.operators.skew import join_lookup, with_monthly_share, with_running_totals
 from fundflow.operators.splits import split_factor, with_adjusted_nav
@@ -119,27 +119,25 @@ def revenue_rollup(ledger: DataFrame) -> DataFrame:
     )
 
 
-def revenue_bridge(product_months: DataFrame, expense_ratios: DataFrame) -> DataFrame:
+def revenue_bridge(product_bridge: DataFrame, expense_ratios: DataFrame) -> DataFrame:
     """Why a product's daily revenue changed from one month end to the next.
 
     Flows, market movement and positions entering or leaving the reports (``coverage_effect``) count
     at the old fee; the change of fee counts on the new assets. The four add up to the change.
     """
-    by_month = Window.partitionBy("product_id").orderBy(month_number("month_date"))
-    month_before = by_month.rangeBetween(-1, -1)
+    by_month = Window.partitionBy("product_id").orderBy("month_date")
     old_ratio, ratio = F.col("old_ratio"), F.col("expense_ratio")
     parts = {
-        "opening_revenue": ("old_aum", old_ratio),
+        "opening_revenue": ("opening_aum", old_ratio),
         "flow_effect": ("net_flow", old_ratio),
         "market_effect": ("market_movement", old_ratio),
-        "coverage_effect": ("aum - old_aum - net_flow - market_movement", old_ratio),
-        "fee_effect": ("aum", ratio - old_ratio),
-        "closing_revenue": ("aum", ratio),
+        "coverage_effect": ("entered_aum - left_aum", old_ratio),
+        "fee_effect": ("closing_aum", ratio - old_ratio),
+        "closing_revenue": ("closing_aum", ratio),
     }
     return (
-        product_months.join(_known_ratios(expense_ratios), PRODUCT_MONTH)
-        .withColumn("old_aum", F.max("aum").over(month_before))
-        .withColumn("old_ratio", F.max(ratio).over(month_before))
+        product_bridge.join(_known_ratios(expense_ratios), PRODUCT_MONTH)
+        .withColumn("old_ratio", F.lag(ratio).over(by_month))
         .where("old_ratio IS NOT NULL")
         .select(
             *PRODUCT_MONTH,

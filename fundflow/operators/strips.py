@@ -17,23 +17,41 @@ from fundflow.operators import reports
 from fundflow.operators.reports import REPORT
 
 
-def report_strips(cells: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Pack the read cells of standing deliveries.
+def _for_each_slot(aggregate: str) -> Column:
+    return F.expr(f"array({', '.join(aggregate.format(slot) for slot in range(SLOTS))})")
 
-    Of several cells for one ticker and month, the last in reading order stands. Cells without a
-    readable month share the first slot of a strip without a ``january``.
+
+def pack_cells(cells: DataFrame) -> DataFrame:
+    """The strips of every delivery, from read cells.
+
+    Of several cells for one ticker and month, the last in reading order stands, and its place is
+    kept. Cells without a readable month share the first slot of a strip without a ``january``.
     """
-    in_slots = (f"max_by(units, place) FILTER (WHERE slot = {slot})" for slot in range(SLOTS))
-    packed = (
-        cells.where("ticker IS NOT NULL")
-        .withColumns({"place": reports.cell_place(), "slot": F.expr("ifnull(slot, 0)")})
+    return (
+        cells.withColumns({"place": reports.cell_place(), "slot": F.expr("ifnull(slot, 0)")})
         .groupBy(*reports.delivery_key(cells), "ticker", "january")
         .agg(
+            F.expr("count(*) AS n_cells"),
             F.expr("bit_or(shiftleft(1, slot)) AS filled_slots"),
-            F.expr(f"array({', '.join(in_slots)}) AS slot_units"),
+            _for_each_slot("max_by(units, place) FILTER (WHERE slot = {0})").alias("slot_units"),
+            _for_each_slot("max(place) FILTER (WHERE slot = {0})").alias("slot_places"),
         )
     )
-    return reports.keep_standing(packed, catalog).drop(*reports.delivery_key(cells))
+
+
+def combine_strips(packed: DataFrame) -> DataFrame:
+    """Merge the strips of deliveries whose cells were packed in several batches."""
+    return packed.groupBy(*reports.delivery_key(packed), "ticker", "january").agg(
+        F.expr("bit_or(filled_slots) AS filled_slots"),
+        _for_each_slot("max_by(slot_units[{0}], slot_places[{0}])").alias("slot_units"),
+    )
+
+
+def standing_strips(packed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The strips that have a ticker and whose delivery stands, stamped with their report."""
+    key = reports.delivery_key(catalog)
+    figures = packed.select(*key, "ticker", "january", "filled_slots", "slot_units")
+    return reports.keep_standing(figures.where("ticker IS NOT NULL"), catalog).drop(*key)
 
 
 def unpack_strips(strips: DataFrame, line: Sequence[str] = (*REPORT, "ticker")) -> DataFrame:

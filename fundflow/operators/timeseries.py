@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from fundflow.functions.calendars import month_ends_between
 from fundflow.operators.spellings import Parser, with_parsed_date
 
 
@@ -119,3 +120,23 @@ def densify(linked: DataFrame, series: Series, fill: Fill = Fill.NEXT) -> DataFr
     return linked.withColumn(series.date, F.explode(dates)).withColumn(
         series.flag, F.expr(f"{series.date} IS DISTINCT FROM observed_date")
     )
+
+
+def with_every_month(monthly: DataFrame, key: str, bounds: DataFrame | None = None) -> DataFrame:
+    """For one row per key and ``month_date``: add null rows for the month ends that are absent.
+
+    The months are those within the bounds, or else from each key's first month to its last.
+    """
+    values = F.struct(*(name for name in monthly.columns if name not in (key, "month_date")))
+    histories = monthly.groupBy(key).agg(
+        F.map_from_entries(F.collect_list(F.struct("month_date", values))).alias("by_month"),
+        F.expr("struct(min(month_date) AS first_day, max(month_date) AS last_day) AS calendar"),
+    )
+    if bounds is not None:
+        histories = with_calendar(histories, bounds)
+    months = month_ends_between(F.col("calendar.first_day"), F.col("calendar.last_day"))
+    return (
+        histories.select(key, "by_month", F.explode(months).alias("month_date"))
+        .selectExpr(key, "month_date", "try_element_at(by_month, month_date) AS month")
+        .select(key, "month_date", "month.*")
+    )

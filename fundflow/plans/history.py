@@ -40,7 +40,7 @@ def compact_holdings_history(
 ) -> DataFrame:
     """Write the history with consecutive equal versions of a month merged into one."""
     compacted = versions.compact_history(FundBook.read(spark, data_dir).holdings)
-    return Outputs(spark, output_dir).write(compact_holdings=compacted)
+    return Outputs(spark, output_dir).write("compact_holdings", compacted)
 
 
 def version_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

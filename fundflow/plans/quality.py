@@ -27,7 +27,7 @@ def report_quality_findings(
     book = FundBook.read(spark, data_dir)
     cells = book.raw["report_cells"]
     findings = reports.report_quality_findings(cells, book.catalog, book.products)
-    return Outputs(spark, output_dir).write(report_findings=findings)
+    return Outputs(spark, output_dir).write("report_findings", findings)
 
 
 def market_quality_findings(
@@ -38,7 +38,7 @@ def market_quality_findings(
     findings = market.market_quality_findings(
         book.quotes, book.fee_records, book.products, book.calendar_bounds
     )
-    return Outputs(spark, output_dir).write(market_findings=findings)
+    return Outputs(spark, output_dir).write("market_findings", findings)
 
 
 def nav_swapped_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def input_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         "nav_quotes": quarantine.rejected_quotes(book.quotes),
         "expense_records": quarantine.rejected_fee_records(book.fee_records, book.calendar_bounds),
         "report_cells": quarantine.rejected_cells(
-            book.raw["report_cells"], book.catalog, book.products
+            book.raw["report_cells"], book.packed_cells, book.catalog, book.products
         ),
     }
     counts = (quarantine.reconcile(name, book.raw[name], rows) for name, rows in rejected.items())

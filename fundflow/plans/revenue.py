@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundflow.book import FundBook
 from fundflow.operators import fees, revenue
+from fundflow.operators.bridge import aum_bridge
 from fundflow.operators.product_flows import product_months
 from fundflow.sources.outputs import Outputs
 
@@ -21,7 +22,7 @@ def client_monthly_revenue(
     monthly = revenue.client_monthly_revenue(
         revenue.client_accruals(*_accrual_inputs(spark, data_dir))
     )
-    return Outputs(spark, output_dir).write(client_monthly_revenue=monthly)
+    return Outputs(spark, output_dir).write("client_monthly_revenue", monthly)
 
 
 def client_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def product_daily_revenue(
 ) -> DataFrame:
     """Write each product's daily fee accruals, with a year-to-date total."""
     ledger = revenue.product_daily_revenue(*_accrual_inputs(spark, data_dir))
-    return Outputs(spark, output_dir).write(product_daily_revenue=ledger)
+    return Outputs(spark, output_dir).write("product_daily_revenue", ledger)
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,4 +59,4 @@ def fee_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's monthly change in daily revenue, split into flows, market and fee."""
     book = FundBook.read(spark, data_dir)
-    return revenue.revenue_bridge(product_months(book.flows), book.expense_ratios)
+    return revenue.revenue_bridge(aum_bridge(book.flows, by="product_id"), book.expense_ratios)

@@ -1,18 +1,9 @@
-WITH valued AS (
-    SELECT client_id, product_id, month_date, units, price, aum
-    FROM month_end_flows
-    WHERE aum IS NOT NULL
-), earlier AS (
-    SELECT client_id, product_id, last_day(month_date + 1) AS month_date, units AS old_units,
-        price AS old_price, aum AS old_aum
-    FROM valued
-), months AS (
+WITH months AS (
     SELECT client_id, last_day(unnest(generate_series(
         date_trunc('month', min(month_date)), max(month_date), INTERVAL 1 MONTH))) AS month_date
-    FROM valued
+    FROM position_steps
+    WHERE aum IS NOT NULL
     GROUP BY client_id
-), compared AS (
-    SELECT * FROM valued FULL JOIN earlier USING (client_id, product_id, month_date)
 )
 SELECT client_id, month_date,
     coalesce(sum(old_aum), 0) AS opening_aum,
@@ -22,5 +13,5 @@ SELECT client_id, month_date,
     coalesce(sum((units - old_units) * price), 0) AS net_flow,
     coalesce(sum(old_units * (price - old_price)), 0) AS market_movement,
     coalesce(sum(aum), 0) AS closing_aum
-FROM months LEFT JOIN compared USING (client_id, month_date)
+FROM months LEFT JOIN position_steps USING (client_id, month_date)
 GROUP BY ALL

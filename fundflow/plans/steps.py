@@ -58,7 +58,7 @@ def stamp_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of all standing deliveries, with label and value as written and as read."""
     book = FundBook.read(spark, data_dir)
-    cells = reports.standing_cells(book.raw["report_cells"], book.catalog)
+    cells = reports.keep_standing(book.cells, book.catalog)
     place = ["sheet", "row_idx", "col_idx"]
     return cells.select(*REPORT, *place, "ticker", "month_label", "month_date", "holdings", "units")
 

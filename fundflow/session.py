@@ -6,9 +6,12 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Applies to sizes measured at run time, not to estimates.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     # Report cells compress to a few bytes each, so even a small file or shuffle is worth splitting.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
     "spark.sql.files.openCostInBytes": "512k",

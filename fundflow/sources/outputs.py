@@ -1,17 +1,20 @@
 """Where a job's tables go."""
 
+import re
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundflow.execution import run_together
+from fundflow.sources import files
 from fundflow.sources.csv_files import write_csv
 from fundflow.sources.parquet_files import write_parquet
 from fundflow.sources.scratch import scratch_path
 
 WRITERS = {"parquet": write_parquet, "csv": write_csv}
 
+# What Spark leaves in a table's folder: data files, checksums, markers and partition folders.
+_TABLE_ENTRY = re.compile(r"\.?part-.*|\.?_SUCCESS.*|_temporary|\.spark-staging-.*|\w+=.*")
+
 
 class Outputs:
     """Each table goes to a folder of its name below ``folder``, unless ``paths`` names another.
@@ -30,12 +33,25 @@ class Outputs:
         self.folder = folder or scratch_path(spark, "output")
         self._paths = paths or {}
         self._write = WRITERS[file_format]
+        self.written: dict[str, DataFrame] = {}
 
     def path(self, table: str) -> str:
         """Where a table goes."""
-        return self._paths.get(table) or f"{self.folder}/{table}"
-
-    def write(self, **tables: DataFrame) -> DataFrame:
-        """Write tables side by side, replacing earlier output, and return the first as stored."""
-        writes = (partial(self._write, rows, self.path(name)) for name, rows in tables.items())
-        return run_together(self.spark, *writes)[0]
+        return self._paths.get(table) or f"{self.folder.rstrip('/')}/{table}"
+
+    def replaceable_path(self, table: str) -> str:
+        """``path``, once it is clear that nothing but an earlier table lies there.
+
+        Raises:
+            FileExistsError: If writing there would destroy anything else.
+        """
+        path = self.path(table)
+        for name in files.list_names(self.spark, path):
+            if not _TABLE_ENTRY.fullmatch(name):
+                raise FileExistsError(f"{path} is not replaced, because it holds {name}")
+        return path
+
+    def write(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write a table in place of its earlier output, and return it as stored."""
+        self.written[table] = self._write(rows, self.replaceable_path(table))
+        return self.written[table]

@@ -5,9 +5,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundflow.execution import run_together
 from fundflow.sources.files import TemporaryFolder
 from fundflow.sources.parquet_files import write_parquet
 
@@ -55,3 +57,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into a scratch table, which cuts lineage and tells Spark their size."""
     return write_parquet(rows, scratch_path(rows.sparkSession, label))
+
+
+def materialize_together(spark: SparkSession, **tables: DataFrame) -> dict[str, DataFrame]:
+    """``materialize`` several independent tables side by side."""
+    writes = (partial(materialize, rows, name) for name, rows in tables.items())
+    return dict(zip(tables, run_together(spark, *writes)))

@@ -5,25 +5,25 @@ from pyspark.sql import functions as F
 
 from fundflow.book import FundBook
 from fundflow.execution import run_together
-from fundflow.incremental.holdings import CellStore
+from fundflow.incremental.holdings import CellLog
 from fundflow.incremental.prices import LatestPriceStore
 from fundflow.incremental.tables import MergeTable, Scope
 from fundflow.operators.products import match_products
 from fundflow.operators.reports import REPORT
 from fundflow.operators.skew import join_lookup
 from fundflow.operators.splits import with_adjusted_nav
-from fundflow.operators.strips import report_strips, unpack_strips
+from fundflow.operators.strips import standing_strips, unpack_strips
 from fundflow.streaming.runner import StreamJob
 
 
-def latest_positions(cells: DataFrame, catalog: DataFrame, products: DataFrame) -> DataFrame:
+def latest_positions(packed: DataFrame, catalog: DataFrame, products: DataFrame) -> DataFrame:
     """The last non-zero units of each product in each client's latest report.
 
     Every client also has a row without a product, so that one with no position stays visible.
     """
     latest = catalog.where("next_quarter_date IS NULL")
     positions = (
-        unpack_strips(report_strips(cells, latest))
+        unpack_strips(standing_strips(packed, latest))
         .where("month_date IS NOT NULL AND units != 0")
         .groupBy(*REPORT, "ticker")
         .agg(F.expr("max_by(units, month_date) AS units"))
@@ -62,7 +62,7 @@ class LiveAum(StreamJob):
     def __init__(self, spark: SparkSession, path: str, book: FundBook):
         super().__init__(path)
         self._book = book
-        self._cells = CellStore(spark, f"{path}/report_cells")
+        self._cells = CellLog(spark, f"{path}/report_cells")
         self._market = LatestPriceStore(spark, path)
         self._positions = MergeTable(
             spark,
@@ -87,7 +87,7 @@ class LiveAum(StreamJob):
             lambda: self._load_reports(batch.where("NOT is_quote"), batch_id),
             lambda: self._market.load_quotes(batch.where("is_quote"), batch_id),
         )
-        clients = None if self._values.is_new() else self._affected_clients(batch_id)
+        clients = None if self._values.last_batch() is None else self._affected_clients(batch_id)
         positions, prices = self._positions.read(clients), self._market.prices.read()
         values = value_positions(positions, prices, self._book.raw["share_splits"])
         self._values.merge(values, batch_id, clients)
@@ -96,10 +96,10 @@ class LiveAum(StreamJob):
         return self._values.read().drop("batch_id")
 
     def _load_reports(self, cells: DataFrame, batch_id: int) -> None:
-        touched = self._cells.add(cells, batch_id)
-        clients = None if self._positions.is_new() else touched
-        book = self._book.with_inputs(report_cells=self._cells.read(clients))
-        positions = latest_positions(book.cells, book.catalog, self._book.products)
+        self._cells.add(cells, batch_id)
+        clients = self._cells.touched_after(self._positions.last_batch())
+        book = self._cells.feed(self._book, clients)
+        positions = latest_positions(book.packed_cells, book.catalog, self._book.products)
         self._positions.merge(positions, batch_id, clients)
 
     def _affected_clients(self, batch_id: int) -> Scope:

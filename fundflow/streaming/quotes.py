@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.incremental.prices import LatestPriceStore
-from fundflow.incremental.tables import AppendTable, MergeTable, Scope
+from fundflow.incremental.tables import AppendTable, MergeTable
 from fundflow.quality.market import feed_health
 from fundflow.schemas import ddl
 from fundflow.streaming.runner import StreamJob
@@ -49,7 +49,7 @@ class NavFeedHealth(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._quotes.append(batch.withColumn("received_date", F.to_date("received_at")), batch_id)
-        days = None if self._days.is_new() else Scope(self._quotes.batch(batch_id), "received_date")
+        days = self._quotes.touched_after(self._days.last_batch())
         self._days.merge(feed_health(self._quotes.read(days)), batch_id, days)
 
     def result(self) -> DataFrame:

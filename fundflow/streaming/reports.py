@@ -8,7 +8,7 @@ from fundflow.execution import run_together
 from fundflow.functions.parsing import parse_month_label
 from fundflow.functions.reporting import ALL_MONTHS_MASK, january_and_slot
 from fundflow.incremental.holdings import HoldingsStore
-from fundflow.incremental.tables import AppendTable, MergeTable, Scope
+from fundflow.incremental.tables import AppendTable, MergeTable
 from fundflow.operators import reports
 from fundflow.operators.reports import REPORT
 from fundflow.operators.skew import join_lookup
@@ -81,8 +81,7 @@ class MissingMonthAlerts(StreamJob):
             # Spark commits a batch's state only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
         self._masks.append(reports.deliveries(batch), batch_id)
-        touched = Scope(self._masks.batch(batch_id), "client_id")
-        clients = None if self._warnings.is_new() else touched
+        clients = self._masks.touched_after(self._warnings.last_batch())
         delivered = (
             self._masks.read(clients)
             .groupBy("sheet", "received_at", *REPORT)

@@ -8,7 +8,7 @@ import pytest
 from fundflow import FundBook
 from fundflow.incremental.analytics import AnalyticsStore
 from fundflow.incremental.holdings import HoldingsStore
-from fundflow.incremental.prices import NavStore
+from fundflow.incremental.prices import LatestPriceStore, NavStore
 from fundflow.incremental.tables import AppendTable, MergeTable, Scope
 from fundflow.plans import loads
 from tests import worked_example
@@ -112,6 +112,20 @@ def test_a_load_writes_only_its_clients_and_remembers_late_splits(spark, tmp_pat
     assert rows_of(changes) == [("client3", "insert", 14, 12)]
 
 
+def test_the_next_load_picks_up_one_that_stopped_half_way(spark, tmp_path):
+    store = LatestPriceStore(spark, str(tmp_path))
+
+    def load(product):
+        quotes = frame(spark, [(product, "1/2/2024", 1.0, datetime(2024, 1, 2))], "nav_quotes")
+        store.load_quotes(quotes, load_id=product)
+
+    load(0)
+    with patch.object(store.prices, "merge", side_effect=OSError), pytest.raises(OSError):
+        load(1)
+    load(2)
+    assert rows_of(store.prices.read(), "product_id", "batch_id") == [(0, 0), (1, 2), (2, 2)]
+
+
 class TestTables:
     @pytest.fixture
     def rows(self, spark):

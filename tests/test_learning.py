@@ -13,7 +13,7 @@ from fundflow.learning.redemption import redemption_risk
 from fundflow.learning.repair import learned_holdings_repair
 from fundflow.learning.restatement import restatement_risk
 from fundflow.learning.segments import client_segments
-from fundflow.operators.clients import aum_bridge
+from fundflow.operators.bridge import aum_bridge
 from fundflow.operators.similarity import trading_vectors
 from fundflow.schemas import POSITION_MONTH
 from fundflow.sources.scratch import materialize

@@ -8,6 +8,7 @@ from fundflow import cli
 from fundflow.plans import core
 from fundflow.publishing import PUBLISHED_TABLES
 from fundflow.sources.csv_files import read_csv
+from fundflow.sources.outputs import Outputs
 from fundflow.sources.tables import SchemaError
 from tests import worked_example
 from tests.compare import assert_same_rows
@@ -115,3 +116,19 @@ def test_any_job_can_be_listed_and_run(spark, tmp_path, capsys):
     folder = write_tables(tmp_path, **worked_example.raw_tables())
     assert cli.main(["run", "missing_month_report", "--input", folder, "--output-dir", folder]) == 0
     assert spark.read.parquet(f"{folder}/missing_month_report/result").count() == 1
+
+
+def test_a_reason_for_quarantine_can_be_made_a_failure(spark, tmp_path, caplog):
+    folder = write_tables(tmp_path, **worked_example.raw_tables())
+    command = ["publish", "--input", folder, "--output-dir", f"{folder}/out"]
+    assert cli.main([*command, "--fail-on", "unknown_ticker", "--fail-on", "off_calendar"]) == 1
+    assert "1 reports lack months" in caplog.text
+    assert "quarantined as ['off_calendar']" in caplog.text
+
+
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            Outputs(spark, None, {"nav": str(target)}).write("nav", spark.range(1))
+    assert (tmp_path / "notes.txt").read_text() == "keep"

@@ -16,6 +16,7 @@ from tests.compare import assert_same_rows, expected
 # Make small tables behave like large ones: nothing is small enough to broadcast or to merge.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
@@ -35,11 +36,11 @@ def test_core_plans_use_neither_python_nor_cross_joins(spark, small_dir, table):
     assert not re.search("Python|InArrow|CartesianProduct|NestedLoop", plan)
 
 
-def test_repairs_and_version_choice_share_one_shuffle(spark, small_dir, settings):
+def test_padding_repairs_and_version_choice_share_one_shuffle(spark, small_dir, settings):
     settings(AS_IF_LARGE)
     plan = plan_of(FundBook.read(spark, small_dir).best_reported_holdings)
     assert len(re.findall(r"Exchange hashpartitioning\(product_id#\w+, client_id", plan)) == 1
-    assert plan.split("Exchange")[0].count("Window") == 2
+    assert plan.split("Exchange")[0].count("Window") == 3
 
 
 def test_the_catalog_reads_neither_tickers_nor_values(spark, small_dir):
