@@ -175,6 +175,15 @@ class FundBook:
         return build_holdings(strips, self.products, self.raw["share_splits"], self.zero_is_missing)
 
     def on_reported_dates(self, daily: DataFrame) -> DataFrame:
-        """Keep only the days that some report names, about one in thirty, ahead of a join."""
-        labels = F.broadcast(reports.month_labels(self.raw["report_cells"]))
-        return daily.join(labels, F.expr("market_date = month_date"), "left_semi")
+        """Thin out daily rows ahead of a join, to the month ends and the days that a report names.
+
+        Stored tables may stem from other cells than this book's, so with those nothing is dropped.
+        """
+        if self.stored:
+            return daily
+        named = reports.month_labels(self.raw["report_cells"]).select("month_date").distinct()
+        return (
+            daily.join(F.broadcast(named), F.expr("market_date = month_date"), "left")
+            .where("month_date IS NOT NULL OR market_date = last_day(market_date)")
+            .drop("month_date")
+        )

@@ -1,6 +1,7 @@
 """The command line. Every path can also be given by an environment variable."""
 
 import argparse
+import datetime
 import importlib
 import inspect
 import logging
@@ -19,9 +20,16 @@ from fundflow.sources.outputs import WRITERS, Outputs
 from fundflow.sources.tables import TableFolder, read_table
 from fundflow.sources.workbook_folder import WorkbookFolder
 from fundflow.sources.workbooks import Layout
+from fundflow.streaming.feeds import WATCHED_TABLES, Inbox
 
 log = logging.getLogger("fundflow")
 
+# How the text of a job's option is read, by the option's type, where calling the type won't do.
+_OPTION_READERS = {
+    datetime.date: datetime.date.fromisoformat,
+    Sequence[datetime.date]: lambda text: list(map(datetime.date.fromisoformat, text.split(","))),
+}
+
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of ``fundflow.plans`` by name."""
@@ -72,9 +80,13 @@ def _add_publishing_options(parser: argparse.ArgumentParser) -> None:
     )
 
 
-def _alias(text: str) -> tuple[str, str]:
-    usual, actual = text.split("=", 1)
-    return usual, actual
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _add_pairs(parser: argparse.ArgumentParser, flag: str, shape: str, what: str) -> None:
+    parser.add_argument(flag, type=_pair, action="append", default=[], metavar=shape, help=what)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -85,14 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_common_options(rebuild, "workbooks", "an .xlsx file or a folder of them")
     _add_path(rebuild, "splits", None, "the register of share splits, as Parquet or CSV")
     _add_publishing_options(rebuild)
-    rebuild.add_argument(
-        "--alias",
-        type=_alias,
-        action="append",
-        default=[],
-        metavar="USUAL=ACTUAL",
-        help='another name for a sheet or header, such as "Product ID=Fund ID"',
-    )
+    _add_pairs(rebuild, "--alias", "USUAL=ACTUAL", "another name for a sheet or a header")
     rebuild.set_defaults(command=_rebuild)
 
     publish = commands.add_parser("publish", help="build the four core tables from raw tables")
@@ -103,8 +108,18 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job and write its result")
     run.add_argument("job", choices=find_jobs(), metavar="job", help="a name from `fundflow jobs`")
     _add_common_options(run, "tables", "the folder of raw tables")
+    _add_pairs(run, "--set", "OPTION=VALUE", "an option of the job, such as as_of=2025-03-31")
     run.set_defaults(command=_run)
 
+    watch = commands.add_parser("watch", help="keep a table current from files that arrive")
+    watch.add_argument("table", choices=WATCHED_TABLES)
+    _add_path(watch, "inbox", "inbox", "the folder with report_cells/, nav_quotes/ and workbooks/")
+    _add_path(watch, "input", "tables", "the folder with the products and splits")
+    _add_path(watch, "state_dir", "state", "folder for the stored tables and checkpoints")
+    watch.add_argument("--files-per-batch", type=int, default=1000, metavar="N")
+    watch.add_argument("--every", metavar="INTERVAL", help='keep running, as in "5 minutes"')
+    watch.set_defaults(command=_watch)
+
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     return parser
 
@@ -146,15 +161,34 @@ def _publish(options: argparse.Namespace) -> None:
     _publish_from(TableFolder(spark, options.input), _published_outputs(spark, options), options)
 
 
+def _job_arguments(job: Callable, texts: dict[str, str], output_dir: str) -> dict[str, object]:
+    _, _, *parameters = inspect.signature(job).parameters.values()
+    types = {parameter.name: parameter.annotation for parameter in parameters}
+    arguments = {"output_dir": output_dir} if types.pop("output_dir", None) else {}
+    for name, text in texts.items():
+        if name not in types:
+            raise ValueError(f"{job.__name__} has no option {name}; it has {sorted(types)}")
+        arguments[name] = _OPTION_READERS.get(types[name], types[name])(text)
+    return arguments
+
+
 def _run(options: argparse.Namespace) -> None:
     spark, job = build_session(), find_jobs()[options.job]
     outputs = Outputs(spark, f"{options.output_dir}/{options.job}", file_format=options.format)
-    writes_tables = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, options.input, **({"output_dir": outputs.folder} if writes_tables else {}))
+    result = job(spark, options.input, **_job_arguments(job, dict(options.set), outputs.folder))
     outputs.write("result", result).show()
     log.info("The result is in %s", outputs.path("result"))
 
 
+def _watch(options: argparse.Namespace) -> None:
+    spark = build_session()
+    inbox = Inbox(spark, options.inbox, options.files_per_batch)
+    book = FundBook.read(spark, options.input)
+    job, stream = inbox.connect(options.table, f"{options.state_dir}/{options.table}", book)
+    job.start(stream, options.every).awaitTermination()
+    job.result().show()
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in sorted(find_jobs().items()):
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")

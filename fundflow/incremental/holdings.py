@@ -57,22 +57,28 @@ class HoldingsStore:
 
     def load_reports(self, cells: DataFrame, load_id: int) -> None:
         """Merge new, late or replacing deliveries, or parts of them."""
-        if self.holdings.has_batch(load_id):
-            return
-        self._cells.add(cells, load_id)
-        clients = self._cells.touched_after(self.holdings.last_batch())
-        self.holdings.merge(self._book_of(clients).holdings, load_id, clients)
+        if not self.holdings.has_batch(load_id):
+            self._cells.add(cells, load_id)
+            self._merge_stored_reports()
 
     def register_splits(self, splits: DataFrame, load_id: int) -> None:
         """Restate the split products from the reported units, so nothing is ever scaled twice."""
         if self.holdings.has_batch(load_id):
             return
+        self._merge_stored_reports()
         self._late_splits.append(splits, load_id)
         products = Scope(self._late_splits.batch(load_id), "product_id")
         book = self._book_of(clients=None)
         restated = book.with_stored(products=products.restrict(book.products)).holdings
         self.holdings.merge(restated, load_id, products)
 
+    def _merge_stored_reports(self) -> None:
+        """Catch up with the stored cells, including those of a load that stopped half way."""
+        load_id = self._cells.last_batch()
+        if load_id is not None and not self.holdings.has_batch(load_id):
+            clients = self._cells.touched_after(self.holdings.last_batch())
+            self.holdings.merge(self._book_of(clients).holdings, load_id, clients)
+
     def _book_of(self, clients: Scope | None) -> FundBook:
         splits = self._book.raw["share_splits"]
         if self._late_splits.last_batch() is not None:

@@ -1,4 +1,4 @@
-"""The products that each client is most likely to add, judged by what similar clients hold.
+"""The products that each client is most likely to add, going by what similar clients hold.
 
 A product scores by the chance that a random walk reaches it: from the client to one of its
 products, on to another holder, and on to one of that holder's products. Counting those paths would

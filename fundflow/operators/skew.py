@@ -60,14 +60,17 @@ def with_running_totals(
     """Add running sums within groups of any size, without sorting a group in one task.
 
     Each keyword adds a column of that name, summed up to the current row, and ``<name>_total``
-    for the whole group. Summing 1 gives a rank. ``order`` must be unique within a group.
+    for the whole group. Summing 1 gives a rank. ``order`` must be unique within a group, and no
+    ``group`` columns make all rows one group.
 
     Rows are cut into ranges of the order, which spreads a hot group over many slices. Each slice
     is summed on its own and offset by the subtotals of the slices before it. Range bounds are
     sampled, so the slices are stored before they are read twice.
     """
     ranges = rows.repartitionByRange(*group, *order)
-    sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()), "slices")
+    numbered = ranges.withColumns({"everything": F.lit(0), "slice": F.spark_partition_id()})
+    sliced = materialize(numbered, "slices")
+    group = group or ["everything"]
     group_slice = [*group, "slice"]
 
     slices = Window.partitionBy(*group).orderBy("slice")
@@ -85,4 +88,5 @@ def with_running_totals(
     in_slice = Window.partitionBy(group_slice).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {name: F.col(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    return sliced.join(offsets, group_slice, "left").withColumns(running).drop("slice")
+    placed = sliced.join(offsets, group_slice, "left")
+    return placed.withColumns(running).drop("everything", "slice")

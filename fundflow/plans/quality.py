@@ -42,7 +42,7 @@ def market_quality_findings(
 
 
 def nav_swapped_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quotes whose ambiguous date was probably written day first, judged by their arrival."""
+    """Quotes whose ambiguous date was probably written day first, going by their arrival."""
     book = FundBook.read(spark, data_dir)
     return market.nav_swapped_dates(book.quotes, book.standing_quotes)
 

@@ -11,11 +11,11 @@ from fundflow.book import FundBook
 from fundflow.sources.scratch import scratch_path
 from fundflow.sources.tables import TableFolder
 from fundflow.sources.workbook_folder import WorkbookFolder, unpack_workbooks
-from fundflow.streaming.inbox import WorkbookInbox
 from fundflow.streaming.live_aum import LiveAum, interleave
 from fundflow.streaming.quotes import LatestNav, NavFeedHealth
 from fundflow.streaming.reports import HoldingsUpsert, MissingMonthAlerts
 from fundflow.streaming.runner import replay
+from fundflow.streaming.workbooks import WorkbookInbox
 
 
 def _stream_of(spark: SparkSession, data_dir: str, table: str, batches: int) -> DataFrame:

@@ -71,6 +71,10 @@ def _report_cells(dice: random.Random) -> list[tuple]:
         cells += report(name, {"AAA": [1] * 12}, month_ends("2024-06-30"))
     cells += report("Client13_2024-6-30", {None: [1] * 12}, month_ends("2024-06-30"))
     cells += report("Client14_2024-06-30", {"AAA": [5] * 12})
+    cells += report("_2024-06-30_client", {"AAA": range(1, 13)})
+    cells += report("İclient😀_2024-06-30", {"AAA": range(12, 0, -1)})
+    cells += report("Client15_2204-06-30", {"AAA": [1, 2]}, ["2261-12-31", "1678-01-31"])
+    cells += report("Client16_2024-02-28", {"AAA": [1, 2]}, ["2024-02-28", "2023-02-28"])
     return cells + dice.sample(cells, 200)
 
 

@@ -142,6 +142,18 @@ def test_equal_vectors_share_a_segment_even_if_segments_stay_empty(spark):
     assert rows_of(found.groupBy("segment", "distance").count()) == [(0, 0, 10), (1, 0, 10)]
 
 
+def test_fewer_clients_than_segments(spark):
+    rows = [("a", [0.0, 0.0, 1.0]), ("b", [-0.6, 0.8, 0.0])]
+    found = client_segments(frame(spark, rows, "id string, vector array<double>"))
+    assert rows_of(found, "segment", "distance") == [(0, 0), (1, 0)]
+
+
+def test_all_segments_are_used_next_to_crowds_of_equal_vectors(spark):
+    angles = spark.range(30_100).selectExpr("string(id)", "if(id < 100, id / 20, id % 3) AS angle")
+    vectors = angles.selectExpr("id", "array(cos(angle), sin(angle)) AS vector")
+    assert client_segments(vectors).select("segment").distinct().count() == 8
+
+
 def test_recommendations_follow_tastes_rather_than_popularity(spark):
     # Made-up clients that each pick five of one theme's ten products, the last one later on.
     dice, rows, added = np.random.default_rng(6), [], set()

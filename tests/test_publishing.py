@@ -132,3 +132,12 @@ def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
         with pytest.raises(FileExistsError, match="notes.txt"):
             Outputs(spark, None, {"nav": str(target)}).write("nav", spark.range(1))
     assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+def test_a_job_takes_options_from_the_command_line(spark, tmp_path, caplog):
+    folder = write_tables(tmp_path, **worked_example.raw_tables())
+    command = ["run", "holdings_as_of", "--input", folder, "--output-dir", folder, "--set"]
+    assert cli.main([*command, "as_of=2024-01-15"]) == 0
+    assert spark.read.parquet(f"{folder}/holdings_as_of/result").count() == 12
+    assert cli.main([*command, "date=2024-01-15"]) == 1
+    assert "has no option date" in caplog.text

@@ -8,17 +8,18 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fundflow import FundBook
+from fundflow import FundBook, cli
 from fundflow.plans import intake, streams
 from fundflow.quality.quarantine import unusable_cells
 from fundflow.schemas import INPUT_SCHEMAS
 from fundflow.sources import files
 from fundflow.sources.workbook_folder import WorkbookFolder, unpack_workbooks
-from fundflow.streaming.inbox import WorkbookInbox
+from fundflow.streaming.feeds import WATCHED_TABLES, Inbox
 from fundflow.streaming.live_aum import LiveAum, interleave
 from fundflow.streaming.quotes import LatestNav, NavFeedHealth
 from fundflow.streaming.reports import HoldingsUpsert, MissingMonthAlerts
 from fundflow.streaming.runner import watch_folder
+from fundflow.streaming.workbooks import WorkbookInbox
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, expected
 from tests.spreadsheets import workbook
@@ -147,3 +148,22 @@ def test_the_ledger_counts_the_cells_that_a_scan_finds(spark, medium_dir):
     ledger = rows_of(streams.stream_workbook_inbox(spark, medium_dir), "first_path", "n_cells")
     scanned = dict(rows_of(intake.workbook_scan(spark, medium_dir).groupBy("path").count()))
     assert ledger == [(path, scanned.get(path, 0)) for path, _ in ledger] != []
+
+
+def test_watching_a_plain_folder_takes_in_only_what_is_new(spark, tmp_path):
+    (tmp_path / "workbooks").mkdir()
+    for name in ("a.xlsx", "copy of a.xlsx"):
+        (tmp_path / "workbooks" / name).write_bytes(workbook({"S": [["h"], [1]]}))
+        command = ["watch", "ledger", "--inbox", str(tmp_path), "--state-dir", str(tmp_path)]
+        assert cli.main(command) == 0
+    job, _ = Inbox(spark, str(tmp_path), 1).connect("ledger", f"{tmp_path}/ledger", FundBook({}))
+    assert rows_of(job.result().drop("content_sha256")) == [("a.xlsx", 2, True, 1)]
+    assert job.cells.read().count() == 1
+
+
+@pytest.mark.parametrize("table", WATCHED_TABLES)
+def test_every_table_can_be_watched_before_any_file_arrives(spark, tmp_path, tables_dir, table):
+    for feed in ("report_cells", "nav_quotes", "workbooks"):
+        (tmp_path / feed).mkdir()
+    folders = ["--inbox", str(tmp_path), "--input", tables_dir, "--state-dir", str(tmp_path)]
+    assert cli.main(["watch", table, *folders]) == 0
