@@ -10,21 +10,27 @@ from fundflow.sources.scratch import materialize
 SPACE_CLASS = r"\x20\x09-\x0D"
 WORD = rf"[^{SPACE_CLASS}]+"
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared folder and free the shuffle files that it took to compute them.
 
-    A lost executor can no longer cost that work, and local disks hold one step at a time.
+    A lost executor can no longer cost that work, and local disks hold one step at a time. Rows
+    of text are large, so Python workers get them in small batches.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
+    before = {name: settings.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            settings.set(name, value)
         return materialize(rows, label)
     finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def texts_of(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from fundflow.llm.corpus import lower_ascii, one_row_per_id, texts_of, word_count
 from fundflow.llm.exact_dedup import find_exact_duplicates
+from fundflow.llm.jaccard_join import jaccard_components
 from fundflow.llm.license_templates import LICENSE_TEMPLATES, Template
 from fundflow.llm.licenses import scan_licenses
 from fundflow.llm.mixing import Mix, mix_sources
 from fundflow.llm.packing import cut_pieces, pack_pieces
 from fundflow.llm.quality_rules import measure_texts, score_quality
+from fundflow.llm.substring_dedup import remove_repeated_strings
 from fundflow.llm.token_files import read_token_files, write_token_files
 from fundflow.sources.scratch import scratch_path
 
@@ -93,6 +95,22 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_duplicates(texts).join(digests, "doc_id")
 
 
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when 50-byte strings of earlier documents are cut out."""
+    return remove_repeated_strings(read_documents(spark, data_dir), min_length=50).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: chains of 90% similarity in three-word shingles."""
+    return jaccard_components(read_documents(spark, data_dir), shingle_words=3, threshold=0.9)
+
+
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licences, the places of the base phrases, and the score of its best match."""
 
