@@ -138,10 +138,10 @@ def convert_archives(
     included, one stays a response and the others revisit it. That is the one with the least whole
     number in the HTTP header ``rank_header``, if given; then the earliest; then the first by place.
 
-    Returns the manifest, which is also written, last, as the Parquet table ``manifest``: each file's
-    ``path``, ``source``, counts of records and ``problem``. A damaged or empty archive yields the
-    records that can be read and a problem. Null paths are left out, and a repeated path is
-    converted once. No archives give an empty manifest.
+    Returns the manifest, which is also written, last, as the Parquet table ``manifest``: each
+    file's ``path``, ``source``, counts of records and ``problem``. A damaged or empty archive
+    yields the records that can be read and a problem. Null paths are left out, and a repeated path
+    is converted once. No archives give an empty manifest.
     """
     spark = archives.sparkSession
     root = new_folder(spark, folder)

@@ -14,7 +14,7 @@ _SLICE_BYTES = 1 << 20
 
 
 def small_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into about a megabyte of ``column`` each, to bound working memory."""
+    """Cut batches between rows into about a megabyte of ``column`` each, to bound memory."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, end in pairwise(run_bounds(np.cumsum(sizes) // _SLICE_BYTES)):

@@ -42,7 +42,7 @@ def texts_of(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Make ``doc_id`` a key: rows without one go, and of those that share one the greatest text stays.
+    """Make ``doc_id`` a key. Rows without one go; of those that share one, the greatest text stays.
 
     The ids are looked at first, so that texts are not shuffled where it is a key already.
     """

@@ -1,4 +1,4 @@
-"""Web pages as trees of block elements, with their text blocks as leaves. Any markup is accepted."""
+"""Web pages as trees of block elements, with their text blocks as leaves. Any markup will do."""
 
 import re
 from collections import Counter

@@ -41,7 +41,8 @@ def node_features(forest: Forest) -> np.ndarray:
     says_furniture = forest.is_kind("furniture", "control") | (forest.naming == NAMED_FURNITURE)
     says_furniture |= forest.is_kind("header") & ~in_content
     # A form around the whole page, or a wrapper named after its sidebar, is no furniture itself.
-    wraps_page = holds(forest.is_kind("headline", "main")) & holds(says_content) & (page_share > 0.5)
+    holds_article = holds(forest.is_kind("headline", "main")) & holds(says_content)
+    wraps_page = holds_article & (page_share > 0.5)
     is_free = is_text & ~forest.within(says_furniture & ~wraps_page)
     has_article, has_content = (of_page(holds(is_free & area)) for area in (in_article, in_content))
     is_central = is_free & np.where(has_article, in_article, in_content)

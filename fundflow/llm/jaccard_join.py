@@ -116,8 +116,8 @@ def _group_pairs(groups: DataFrame, threshold: Fraction) -> DataFrame:
     pairs = met.selectExpr("a.group_id", "b.group_id AS other_id").distinct()
     pairs = join_lookup(pairs, groups.select("group_id", "content"), "group_id")
     others = groups.selectExpr("group_id AS other_id", "content AS other")
-    alone = groups.select("content")
-    return join_lookup(pairs, others, "other_id").select("content", "other").unionByName(alone, True)
+    pairs = join_lookup(pairs, others, "other_id").select("content", "other")
+    return pairs.unionByName(groups.select("content"), allowMissingColumns=True)
 
 
 def _links(groups: DataFrame, threshold: Fraction) -> DataFrame:

@@ -6,7 +6,7 @@ pattern, so fresh text is used before any is repeated and repeats are spread eve
 then drawn in a seeded order until each pattern supplies its flow.
 
 Only the patterns, whose number is checked, reach the Spark driver. A pattern is drawn from in small
-random buckets that each supply their share, so one with most of the corpus needs no sort of its own.
+random buckets that each supply their share, so even the largest needs no sort of its own.
 """
 
 import json
@@ -168,10 +168,10 @@ def mix_sources(
     of the corpus's size. No target is above ``max_passes`` times its source's size, and no document
     is taken more often. The same ``seed`` gives the same mix however the input is partitioned.
 
-    A null name is a source like any other, and a null or empty array stands for it. A source without
-    a weight gets nothing. A null or negative size is 0. A document too long for what is left of its
-    bucket's share is passed over. Every row is a document, also with a null or repeated id. No
-    documents give no rows.
+    A null name is a source like any other, and a null or empty array stands for it. A source
+    without a weight gets nothing. A null or negative size is 0. A document too long for what is
+    left of its bucket's share is passed over. Every row is a document, also with a null or repeated
+    id. No documents give no rows.
 
     Raises:
         ValueError: If there are more than ``max_patterns`` different sets of sources.

@@ -107,10 +107,10 @@ def pack_pieces(
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``doc_id``, ``piece`` and ``length``.
 
-    With ``fit="norm"`` a piece goes where it leaves the least weighted squared room; with ``"dot"``,
-    where the weighted dot product of its demand and the room left is least. Both count in shares of
-    the capacity. The default ``weights``, for tokens, documents and attention, favour few
-    sequences. A task packs about ``group_sequences`` sequences at a time.
+    With ``fit="norm"`` a piece goes where it leaves the least weighted squared room; with
+    ``"dot"``, where the weighted dot product of its demand and the room left is least. Both count
+    in shares of the capacity. The default ``weights``, for tokens, documents and attention, favour
+    few sequences. A task packs about ``group_sequences`` sequences at a time.
 
     Ties go to the smaller id and the earlier sequence, so the result does not depend on the input's
     order or partitioning. A piece that alone exceeds a capacity gets a sequence to itself, and a
@@ -139,7 +139,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``: its pieces' ``doc_ids`` and ``lengths``, and their ``ids`` end to end."""
+    """Per ``sequence_id``: its pieces' ``doc_ids``, ``lengths``, and ``ids`` end to end."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         packed.groupBy("sequence_id")

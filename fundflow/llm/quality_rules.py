@@ -75,10 +75,11 @@ def measure_texts(
 ) -> DataFrame:
     """Per row: ``doc_id`` and the counts that rules vote on. Words are split at ASCII white space.
 
-    ``word_chars`` are the code points in words, and ``n_symbols`` those of ``#*$%&|<>``. ``n_lines``
-    are the lines with a word, and ``n_dup_lines`` those equal to an earlier one. ``n_repeat_words``
-    lie in a three-word window that occurs more than once. ``n_stop_words`` counts different ones,
-    and ``n_marks`` punctuation and symbols of any kind. All are 0 for a null or empty text.
+    ``word_chars`` are the code points in words, and ``n_symbols`` those of ``#*$%&|<>``.
+    ``n_lines`` are the lines with a word, and ``n_dup_lines`` those equal to an earlier one.
+    ``n_repeat_words`` lie in a three-word window that occurs more than once. ``n_stop_words``
+    counts different ones, and ``n_marks`` punctuation and symbols of any kind. Texts of any length
+    are measured whole, and all counts are 0 for a null or empty one.
     """
 
     def count_of(characters: str) -> Column:
@@ -116,7 +117,7 @@ def measure_texts(
 
 
 class LabelModel(NamedTuple):
-    """The share of good documents, and each rule's accuracy when it votes on a good or a bad one."""
+    """The share of good documents, and how often each rule is right on good and on bad ones."""
 
     good_share: float
     on_good: Sequence[float]

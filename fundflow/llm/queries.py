@@ -89,7 +89,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of equal texts, ignoring the case of A-Z, with a digest to cite it by."""
+    """Each document's group of equal texts, ignoring the case of A-Z, and their digest."""
     texts = one_row_per_id(texts_of(read_documents(spark, data_dir), "doc_id", "text"))
     digests = texts.select("doc_id", F.sha2(lower_ascii(F.col("text")), 256).alias("text_sha256"))
     return find_exact_duplicates(texts).join(digests, "doc_id")

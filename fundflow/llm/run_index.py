@@ -87,7 +87,8 @@ class RunIndex:
             return np.stack((run, self._run_bounds[run + is_bottom] - is_bottom, shared))
 
         place = np.searchsorted(self._symbol_keys, symbols.astype(np.int64) * self.n_runs + runs)
-        above, below = option(place - 1, self._bottom_samples, 1), option(place, self._top_samples, 0)
+        above = option(place - 1, self._bottom_samples, is_bottom=1)
+        below = option(place, self._top_samples, is_bottom=0)
         return np.where(above[2] >= below[2], above, below)
 
     def matching_statistics(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -73,7 +73,8 @@ class _Passages:
     def cut(self, first: np.ndarray, stop: np.ndarray) -> pa.Table:
         """The passages made of the windows that start in ``[first, stop)``."""
         row = np.searchsorted(self.bounds, first, "right") - 1
-        start, lengths = self._starts[row] + first - self.bounds[row], stop - first + self._window - 1
+        start = self._starts[row] + first - self.bounds[row]
+        lengths = stop - first + self._window - 1
         parts = [self.data[at : at + size] for at, size in zip(first.tolist(), lengths.tolist())]
         content = binary_column(np.concatenate([self.data[:0], *parts]), bounds_of(lengths))
         return pa.table(
@@ -120,7 +121,8 @@ class _AnchoredBlock:
         first, stop, keys = self._first[shared], self._stop[shared], key_of[shared]
 
         routes = np.where(replies[keys] == _ONLY_HERE, 2 * self._number + 1, replies[keys])
-        shard, is_source = routes // 2, (routes % 2 == 1) & (self._docs[shared] == first_holder[keys])
+        shard = routes // 2
+        is_source = (routes % 2 == 1) & (self._docs[shared] == first_holder[keys])
         runs = run_bounds(shard, is_source, np.cumsum(first != np.roll(stop, 1)))
         heads, tails = runs[:-1], runs[1:] - 1
         passages = self._text.cut(first[heads], stop[tails]).append_column("shard", [shard[heads]])

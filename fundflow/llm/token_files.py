@@ -90,9 +90,9 @@ def write_token_files(
 ) -> DataFrame:
     """Write each whole text's ids and ``end_id`` to a new or empty folder; return the manifest.
 
-    There is a file for each shuffle partition. A block holds at most ``block_ids`` ids, and a longer
-    document spans several. A null or empty text is the end id alone. Rows without an id have no
-    place in the order and are left out. Rows that share an id are all written, in the order of
+    There is a file for each shuffle partition. A block holds at most ``block_ids`` ids, and a
+    longer document spans several. A null or empty text is the end id alone. Rows without an id have
+    no place in the order and are left out. Rows that share an id are all written, in the order of
     their texts. No documents give an empty manifest.
     """
     spark = docs.sparkSession
@@ -130,8 +130,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             start = entry["start"]
             for table, ids in _read_file(f"{root}/{entry['file']}"):
-                bounds = bounds_of(table[:, 1])
-                columns = [table[:, 0], start + bounds[:-1], table[:, 1], binary_column(ids, bounds)]
+                doc_ids, lengths = table.T
+                bounds = bounds_of(lengths)
+                columns = [doc_ids, start + bounds[:-1], lengths, binary_column(ids, bounds)]
                 yield pa.record_batch(columns, names=["doc_id", "start", "n_tokens", "ids"])
                 start += len(ids)
             if start != entry["start"] + entry["n_tokens"]:

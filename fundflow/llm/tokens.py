@@ -43,7 +43,7 @@ def _piece_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 class TextEncoder:
-    """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does, never truncated."""
+    """Encodes whole texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -84,8 +84,8 @@ class TextEncoder:
         data, bounds = flatten(texts)
         cuts = _piece_bounds(data, bounds) if self._by_word else np.unique(bounds)
         pieces = binary_column(data, cuts).dictionary_encode()
-        known = self._known.get
-        distinct = [known(piece) or self._encode_new(piece) for piece in as_bytes(pieces.dictionary)]
+        known, encode_new = self._known.get, self._encode_new
+        distinct = [known(piece) or encode_new(piece) for piece in as_bytes(pieces.dictionary)]
         ids, piece_bounds = flatten(pa.array(distinct, pa.binary()).take(pieces.indices), ID_TYPE)
         bounds = piece_bounds[np.searchsorted(cuts, bounds)]
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))

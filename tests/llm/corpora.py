@@ -16,8 +16,8 @@ from tests.tables import frame
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
-    "block bucket bytes component_id copies group id ids keep_id kept length n_bytes n_words offset "
-    "pattern piece quality row size start words"
+    "block bucket bytes component_id copies group id ids keep_id kept length n_bytes n_words "
+    "offset pattern piece quality row size start words"
 ).split()
 
 

@@ -21,10 +21,11 @@ def arc(version, *captures, pack=bytes):
     """A file of captures given as URL, date and block."""
     extra = " 200 - - 0 test.arc" if version == 2 else ""
     about = ("filedesc://test.arc", "20000101000000", b"%d 0 Tests\nURL IP-address\n" % version)
-    return b"".join(
-        pack(f"{url} 192.0.2.1 {date} text/html; q=1{extra} {len(block)}\n".encode() + block + b"\n")
+    records = (
+        f"{url} 192.0.2.1 {date} text/html; q=1{extra} {len(block)}\n".encode() + block + b"\n"
         for url, date, block in (about, *captures)
     )
+    return b"".join(map(pack, records))
 
 
 def listed(spark, tmp_path, *contents):
@@ -80,8 +81,8 @@ def test_both_versions_are_converted_and_equal_payloads_stored_once(spark, tmp_p
 def test_a_header_can_rank_captures_and_small_payloads_can_stay(spark, tmp_path):
     blocks = [http(b"large", rank) for rank in (None, 10, 9)] + [http(b"s", 1), http(b"s", 2)]
     captures = [(f"http://a.example/{n}", "20010101", block) for n, block in enumerate(blocks)]
-    archives = listed(spark, tmp_path, arc(1, *captures))
-    manifest = convert_archives(archives, f"{tmp_path}/out", rank_header="X-Rank", min_revisit_bytes=2)
+    archives, out = listed(spark, tmp_path, arc(1, *captures)), f"{tmp_path}/out"
+    manifest = convert_archives(archives, out, rank_header="X-Rank", min_revisit_bytes=2)
     types = [kind for _, kind in rows_of(read_warc(manifest), "url", "record_type")]
     assert types == ["warcinfo", "revisit", "revisit", "response", "response", "response"]
 

@@ -51,8 +51,8 @@ def test_crowds_chains_exact_thresholds_and_odd_rows(spark):
 
 
 def test_small_sets_of_common_words(spark):
-    dice = random.Random(4)
-    texts = [" ".join(dice.choices("abcdefghijklmnopqrstuvw", k=dice.randrange(12))) for _ in range(150)]
+    dice, words = random.Random(4), "abcdefghijklmnopqrstuvw"
+    texts = [" ".join(dice.choices(words, k=dice.randrange(12))) for _ in range(150)]
     found = jaccard_components(documents(spark, texts), shingle_words=1, threshold=0.6)
     assert rows_of(found) == by_brute_force(texts, 1, Fraction(3, 5))
 

@@ -31,7 +31,8 @@ def test_base_phrases_are_found_at_every_place(spark, tmp_path):
     texts += [*ODD_TEXTS, f"{ODD_TEXTS[-1]} CC BY-NC", "under the", "mit license", "cc by nc " * 50]
     rows = [(None, "cc by nc"), (0, texts[0]), *enumerate(texts)]
     found = queries.license_findings(spark, as_folder(documents(spark, rows), tmp_path))
-    assert rows_of(found.drop("labels", "score")) == [(n, *by_brute_force(text)) for n, text in rows]
+    wanted = [(doc_id, *by_brute_force(text)) for doc_id, text in rows]
+    assert rows_of(found.drop("labels", "score")) == wanted
     for base, labels, score in rows_of(found, "base_labels", "labels", "score"):
         assert set(base.split(",")) - {""} <= set(labels.split(","))
         assert 0.7 <= score <= 1 if labels else score == 0

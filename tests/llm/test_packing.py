@@ -19,7 +19,7 @@ def by_brute_force(lengths, capacity, weights, fit):
     for length in lengths:
         demand = np.array([length, 1, length**2]) / full
         left = {n: room - demand for n, room in enumerate(rooms) if (room >= demand).all()}
-        score = {n: sum(weights * rest * (rest if fit == "norm" else demand)) for n, rest in left.items()}
+        score = {n: sum(weights * left[n] * (left[n] if fit == "norm" else demand)) for n in left}
         chosen.append(min(score, key=score.get, default=len(rooms)))
         rooms[chosen[-1] : chosen[-1] + 1] = [left.get(chosen[-1], 1 - demand)]
     return chosen

@@ -54,7 +54,8 @@ def by_brute_force(texts, window):
             removed[at : at + window] = b"\x01" * window
         seen.update(windows)
         kept = bytes(byte for byte, is_removed in zip(data, removed) if not is_removed)
-        rows.append((doc_id, len(data), [run.span() for run in re.finditer(b"\x01+", removed)], kept))
+        spans = [run.span() for run in re.finditer(b"\x01+", removed)]
+        rows.append((doc_id, len(data), spans, kept))
     return rows
 
 
