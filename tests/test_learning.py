@@ -1,5 +1,7 @@
 """Models beat their baselines on held-out data, do not look ahead, and repeat exactly."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from fundflow import FundBook
 from fundflow.cli import find_jobs
 from fundflow.learning.anomalies import flow_anomaly_scores
 from fundflow.learning.forecast import net_flow_forecast
+from fundflow.learning.linear import fit_amount, fit_probability
 from fundflow.learning.recommendations import product_recommendations
 from fundflow.learning.redemption import redemption_risk
 from fundflow.learning.repair import learned_holdings_repair
@@ -42,6 +45,15 @@ def with_other_future(rows, column, is_future):
     return rows.withColumn(column, F.col(column) * factor.otherwise(1)).repartition(5)
 
 
+@pytest.mark.parametrize("n_examples", [5, 19])
+def test_few_examples_are_fitted_like_many(spark, n_examples):
+    examples = spark.range(n_examples).selectExpr("double(id) x", "2D * id y", "id > 2 high")
+    amount, chance = fit_amount(examples, ["x"], "y"), fit_probability(examples, ["x"], "high")
+    for y, is_high, fitted, risk in examples.select("y", "high", amount, chance).collect():
+        assert fitted == pytest.approx(y, rel=0.01)
+        assert (risk > 0.5) == is_high
+
+
 def test_forecast(book):
     bridge = materialize(aum_bridge(book.flows), "bridge")
     forecast = net_flow_forecast(bridge)
@@ -177,6 +189,23 @@ def test_recommendations_follow_tastes_rather_than_popularity(spark):
     assert rows_of(product_recommendations(past, END_2024)) == picks
 
 
+def test_recommendations_beat_popularity_on_the_sample_tables(spark, large_dir):
+    holdings = materialize(FundBook.read(spark, large_dir).holdings, "holdings")
+    held = holdings.where("NOT is_holdings_backfilled AND holdings > 0")
+    since = held.groupBy("client_id", "product_id").agg(F.min("quarter_date")).collect()
+    known = {(client, product) for client, product, date in since if date <= END_2024}
+    new = {row[:2] for row in since} - known
+    holders = Counter(product for _, product in known)
+    popular = sorted(holders, key=lambda product: (-holders[product], product))
+    by_popularity = {
+        (client, product)
+        for client in {client for client, _ in known}
+        for product in [each for each in popular if (client, each) not in known][:5]
+    }
+    picks = set(rows_of(product_recommendations(holdings, END_2024), "client_id", "product_id"))
+    assert len(picks & new) > len(by_popularity & new)
+
+
 def test_a_lone_move_ranks_above_larger_moves_that_have_an_explanation(spark):
     # Made-up flows: one client is restless, one moves all products at once, and one figure jumps.
     dice, rows = np.random.default_rng(8), []
