@@ -1,14 +1,16 @@
 """Searches that avoid comparing all pairs find what comparing all pairs finds."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from fundflow.learning.picks import best_unknown_products
-from fundflow.operators import neighbours
+from fundflow.operators import descent, neighbours
 from fundflow.operators.components import connected_components
 from fundflow.quality.tickers import unknown_ticker_suggestions
+from fundflow.sources.scratch import materialize
 from tests.tables import frame, rows_of
 
 
@@ -28,7 +30,7 @@ def vectors():
 
 
 def points(spark, vectors):
-    rows = [(f"{number:04}", list(vector)) for number, vector in enumerate(vectors)]
+    rows = [(f"{number:05}", list(vector)) for number, vector in enumerate(vectors)]
     return frame(spark, rows, "id string, vector array<double>")
 
 
@@ -51,7 +53,7 @@ def test_nearest_neighbours(spark, vectors, n_points, count):
 
 
 def test_approximate_neighbours_are_mostly_the_nearest(spark, vectors):
-    found = neighbours.approximate_neighbours(points(spark, vectors), 5, block_size=32)
+    found = descent.approximate_neighbours(points(spark, vectors), 5)
     peers, cosines = (as_matrix(found, name, len(vectors)) for name in ("peer_id", "cosine"))
     true_cosines = vectors @ vectors.T
     assert np.allclose(cosines, np.take_along_axis(true_cosines, peers.astype(int), axis=1))
@@ -60,18 +62,34 @@ def test_approximate_neighbours_are_mostly_the_nearest(spark, vectors):
     assert (cosines >= fifth - 1e-6).mean() >= 0.9
 
 
-def test_approximate_search_fills_every_place_even_if_regions_are_too_small(spark, vectors):
-    found = neighbours.approximate_neighbours(points(spark, vectors[:70]), 25, recall=0.1)
+def test_approximate_search_fills_every_place_even_if_leaves_are_too_small(spark, vectors):
+    found = descent.approximate_neighbours(points(spark, vectors[:70]), 25, 1, 4, refinements=0)
     assert as_matrix(found, "peer_id", 70).shape == (70, 25)
 
 
+def test_approximate_search_does_the_same_work_per_point_at_ten_times_the_size(spark):
+    pairs_per_point = []
+    for n_points in (2_000, 20_000):
+        # Made-up clients without any common pattern, each with a few large flows in 36 months.
+        vectors = unit(np.random.default_rng(3).standard_t(2, (n_points, 36)))
+        stored = materialize(points(spark, vectors), "points")
+        with patch.object(descent, "_best_in_groups", wraps=descent._best_in_groups) as compare:
+            cosines = as_matrix(descent.approximate_neighbours(stored, 5), "cosine", n_points)
+        groups = (call.args[0].groupBy("group").count() for call in compare.call_args_list)
+        n_pairs = sum(each.selectExpr("sum(count * (count - 1) / 2)").first()[0] for each in groups)
+        pairs_per_point.append(n_pairs / n_points)
+        fifth = np.sort(vectors[:500] @ vectors.T, axis=1)[:, -6:-5]
+        assert (cosines[:500] >= fifth - 1e-6).mean() >= 0.85
+    assert pairs_per_point[1] < 1.1 * pairs_per_point[0] < 600
+
+
 @pytest.mark.parametrize("threshold", [0.95, 0.99])
 def test_linked_groups(spark, vectors, threshold):
     is_linked = (vectors @ vectors.T).round(9) >= threshold
     group = np.arange(len(vectors))
     for _ in vectors:
         group = np.where(is_linked, group, len(vectors)).min(axis=1)
-    wanted = [(f"{n:04}", f"{least:04}", (group == least).sum()) for n, least in enumerate(group)]
+    wanted = [(f"{n:05}", f"{least:05}", (group == least).sum()) for n, least in enumerate(group)]
     assert rows_of(neighbours.linked_groups(points(spark, vectors), threshold, 32)) == wanted
 
 
@@ -95,7 +113,7 @@ def test_best_unknown_products(spark):
         frame(spark, enumerate(products.tolist()), "id bigint, vector array<double>"),
         frame(
             spark,
-            [(f"{client:04}", product) for client, product in np.argwhere(is_known)],
+            [(f"{client:05}", product) for client, product in np.argwhere(is_known)],
             "client_id string, product_id bigint",
         ),
         count=5,
@@ -103,7 +121,7 @@ def test_best_unknown_products(spark):
     )
     order = np.argsort(-(clients @ products.T).round(9), axis=1, kind="stable")
     assert rows_of(found) == [
-        (f"{client:04}", rank, product)
+        (f"{client:05}", rank, product)
         for client, best in enumerate(order)
         for rank, product in enumerate(best[~is_known[client, best]][:5], start=1)
     ]
