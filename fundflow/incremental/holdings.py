@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.book import FundBook
+from fundflow.execution import run_together
 from fundflow.functions.parsing import sheet_client
 from fundflow.incremental.tables import AppendTable, MergeTable, Scope
 from fundflow.operators.reports import read_cells, report_catalog
@@ -34,15 +35,20 @@ class HoldingsStore:
     """The holdings table, equal after every load to a full rebuild over all that was loaded.
 
     Clients do not affect each other, so a load rebuilds only the clients that it touches, and
-    writes only the rows that came out different. Loads of either kind share one numbering.
+    writes only the rows that came out different. A split finds its clients in an index of who has
+    reported each ticker. Loads of either kind share one numbering.
 
     Args:
         book: Supplies the products, the splits known from the start and the repair rules.
     """
 
     def __init__(self, spark: SparkSession, path: str, book: FundBook):
+        self._spark = spark
         self._book = book
         self._cells = CellLog(spark, f"{path}/report_cells")
+        self._holders = AppendTable(
+            spark, f"{path}/holders", "ticker string, client_id string", cluster_by="ticker"
+        )
         self._late_splits = AppendTable(
             spark, f"{path}/late_splits", ddl("share_splits"), cluster_by="product_id"
         )
@@ -68,17 +74,26 @@ class HoldingsStore:
         self._merge_stored_reports()
         self._late_splits.append(splits, load_id)
         products = Scope(self._late_splits.batch(load_id), "product_id")
-        book = self._book_of(clients=None)
-        restated = book.with_stored(products=products.restrict(book.products)).holdings
-        self.holdings.merge(restated, load_id, products)
+        listed = products.restrict(self._book.products)
+        holders = self._holders.read(Scope(listed, "ticker"))
+        clients = Scope(holders, "client_id")
+        restated = self._book_of(clients).with_stored(products=listed).holdings
+        self.holdings.merge(restated, load_id, Scope(clients.values, "client_id", within=products))
 
     def _merge_stored_reports(self) -> None:
         """Catch up with the stored cells, including those of a load that stopped half way."""
-        load_id = self._cells.last_batch()
-        if load_id is not None and not self.holdings.has_batch(load_id):
+        if (load_id := self._cells.last_batch()) is not None:
+            run_together(self._spark, lambda: self._rebuild(load_id), lambda: self._index(load_id))
+
+    def _rebuild(self, load_id: int) -> None:
+        if not self.holdings.has_batch(load_id):
             clients = self._cells.touched_after(self.holdings.last_batch())
             self.holdings.merge(self._book_of(clients).holdings, load_id, clients)
 
+    def _index(self, load_id: int) -> None:
+        reported = self._cells.added_after(self._holders.last_batch())
+        self._holders.append(reported.select("ticker", "client_id").distinct(), load_id)
+
     def _book_of(self, clients: Scope | None) -> FundBook:
         splits = self._book.raw["share_splits"]
         if self._late_splits.last_batch() is not None:

@@ -7,7 +7,7 @@ from fundflow.book import FundBook
 from fundflow.execution import run_together
 from fundflow.incremental.holdings import CellLog
 from fundflow.incremental.prices import LatestPriceStore
-from fundflow.incremental.tables import MergeTable, Scope
+from fundflow.incremental.tables import AppendTable, MergeTable, Scope
 from fundflow.operators.products import match_products
 from fundflow.operators.reports import REPORT
 from fundflow.operators.skew import join_lookup
@@ -71,6 +71,10 @@ class LiveAum(StreamJob):
             values="quarter_date date, units double",
             cluster_by="client_id",
         )
+        # Who has ever held each product, so that a new price finds its clients without a scan.
+        self._holders = AppendTable(
+            spark, f"{path}/holders", "product_id bigint, client_id string", cluster_by="product_id"
+        )
         self._values = MergeTable(
             spark,
             f"{path}/live_aum",
@@ -101,8 +105,11 @@ class LiveAum(StreamJob):
         book = self._cells.feed(self._book, clients)
         positions = latest_positions(book.packed_cells, book.catalog, self._book.products)
         self._positions.merge(positions, batch_id, clients)
+        entered = self._positions.changes(batch_id).where("change_type = 'insert'")
+        is_new_index = self._holders.last_batch() is None
+        self._holders.append(self._positions.read() if is_new_index else entered, batch_id)
 
     def _affected_clients(self, batch_id: int) -> Scope:
-        holders = self._positions.read(Scope(self._market.prices.changes(batch_id), "product_id"))
+        holders = self._holders.read(Scope(self._market.prices.changes(batch_id), "product_id"))
         reporting = self._positions.changes(batch_id)
         return Scope(holders.select("client_id").union(reporting.select("client_id")), "client_id")

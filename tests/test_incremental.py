@@ -30,6 +30,22 @@ def with_last_change(states):
     }
 
 
+def rows_scanned(collected):
+    """How many rows the file scans of a collected DataFrame have read."""
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        return sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())
+
+
 def test_report_loads(spark, awkward_dir, tmp_path):
     states = [
         by_key(expected(awkward_dir, "holdings_table", report_cells=f"received_at < '{until}'"), 4)
@@ -112,6 +128,16 @@ def test_a_load_writes_only_its_clients_and_remembers_late_splits(spark, tmp_pat
     assert rows_of(changes) == [("client3", "insert", 14, 12)]
 
 
+def test_a_split_reads_only_the_clients_that_hold_its_product(spark, tmp_path):
+    book = FundBook.read(spark, write_tables(tmp_path, **worked_example.raw_tables()))
+    store = HoldingsStore(spark, f"{tmp_path}/store", book)
+    store.load_reports(book.raw["report_cells"], 0)
+    with patch.object(store.holdings, "merge", wraps=store.holdings.merge) as merge:
+        store.register_splits(frame(spark, [(2, day("2020-01-01"), 2.0)], "share_splits"), 1)
+    assert rows_of(merge.call_args.args[2].values) == [("client2",)]
+    assert rows_of(store.holdings.changes(1).groupBy("change_type").count()) == [("update", 12)]
+
+
 def test_the_next_load_picks_up_one_that_stopped_half_way(spark, tmp_path):
     store = LatestPriceStore(spark, str(tmp_path))
 
@@ -164,3 +190,19 @@ class TestTables:
         table.append(rows(), 5)
         with pytest.raises(ValueError, match="Batch 4"):
             table.append(rows(), 4)
+
+    def test_reading_twenty_owners_skips_most_of_the_table(self, spark, tmp_path, rows):
+        table = AppendTable(spark, str(tmp_path), "owner string, item bigint", "owner")
+        table.append(spark.range(400_000).selectExpr("string(id % 2000) AS owner", "id AS item"), 0)
+        twenty = Scope(rows(*((str(owner), 0, 0.0) for owner in range(20))), "owner")
+        wanted = table.read(twenty)
+        assert len(wanted.collect()) == 4000
+        assert rows_scanned(wanted) < 40_000
+
+    def test_sections_are_compacted_in_turn(self, spark, tmp_path):
+        table = MergeTable(spark, str(tmp_path), "id bigint", "amount int", "id", compact_every=2)
+        for batch in range(5):
+            table.merge(spark.range(batch, 200).selectExpr("id", f"{batch} AS amount"), batch)
+            assert rows_of(table.read()) == [(number, batch, batch) for number in range(batch, 200)]
+        copied = [spark.read.parquet(str(path)).count() for path in tmp_path.glob("snapshot-*")]
+        assert len(copied) == 2 and max(copied) < 130
