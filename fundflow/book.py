@@ -17,6 +17,7 @@ from fundflow.operators.products import product_lookup
 from fundflow.operators.strips import pack_cells, standing_strips, unpack_strips
 from fundflow.operators.timeseries import Fill
 from fundflow.schemas import ANALYTICS_COLUMNS, HOLDINGS_COLUMNS, NAV_COLUMNS
+from fundflow.sources.scratch import materialize
 from fundflow.sources.tables import TableFolder
 
 
@@ -55,25 +56,44 @@ class FundBook:
         """The same book, building on stored copies of some of its tables, such as ``holdings``."""
         return replace(self, stored={**self.stored, **tables})
 
+    def storing(self, *names: str) -> FundBook:
+        """The same book with some tables computed now, in turn, for all later ones to read."""
+        book = self
+        for name in names:
+            if name not in book.stored:
+                book = book.with_stored(**{name: materialize(getattr(book, name), name)})
+        return book
+
     @cached_property
     def products(self) -> DataFrame:
         """The one-to-one lookup between product id and ticker."""
         return product_lookup(self.raw["fund_products"])
 
+    @cached_property
+    def quote_spellings(self) -> DataFrame:
+        """Each readable way in which a quote's date is written."""
+        return timeseries.date_spellings(self.raw["nav_quotes"], NAV)
+
     @cached_property
     def quotes(self) -> DataFrame:
         """Every price quote, with its date parsed."""
-        return timeseries.read_observations(self.raw["nav_quotes"], NAV, by_spelling=True)
+        return timeseries.read_observations(self.raw["nav_quotes"], NAV, self.quote_spellings)
+
+    @cached_property
+    def settled_quotes(self) -> DataFrame:
+        """``standing_quotes``, each marked ``is_contested`` if it overrules another."""
+        return timeseries.settle_observations(self.quotes, NAV)
 
     @cached_property
     def standing_quotes(self) -> DataFrame:
         """The quote that counts for each product and day."""
-        return timeseries.standing_observations(self.quotes, NAV)
+        return self.settled_quotes.drop("is_contested")
 
     @cached_property
     def calendar_bounds(self) -> DataFrame:
         """The first and last day of the years that have quotes."""
-        return timeseries.year_bounds(self.quotes, NAV.date)
+        dated = self.settled_quotes if "settled_quotes" in self.stored else self.quotes
+        return timeseries.year_bounds(dated, NAV.date)
 
     @cached_property
     def linked_quotes(self) -> DataFrame:
@@ -105,14 +125,21 @@ class FundBook:
         """A ratio for every product and month end."""
         return market.expense_ratios(self.fee_records, self.calendar_bounds, self.fill)
 
+    @cached_property
+    def month_labels(self) -> DataFrame:
+        """Each readable month heading with its date."""
+        return reports.month_labels(self.raw["report_cells"])
+
     @cached_property
     def cells(self) -> DataFrame:
         """Every report cell, with its ticker, month and number read."""
-        return reports.read_cells(self.raw["report_cells"])
+        return reports.read_cells(self.raw["report_cells"], self.month_labels)
 
     @cached_property
     def catalog(self) -> DataFrame:
         """Each client's reports and their standing deliveries."""
+        if "packed_cells" in self.stored:
+            return reports.report_catalog(self.packed_cells)
         return reports.report_catalog(reports.named_slots(self.cells))
 
     @cached_property
@@ -177,11 +204,12 @@ class FundBook:
     def on_reported_dates(self, daily: DataFrame) -> DataFrame:
         """Thin out daily rows ahead of a join, to the month ends and the days that a report names.
 
-        Stored tables may stem from other cells than this book's, so with those nothing is dropped.
+        Stored tables may stem from other cells than this book's, so unless their month labels are
+        stored with them, nothing is dropped.
         """
-        if self.stored:
+        if self.stored and "month_labels" not in self.stored:
             return daily
-        named = reports.month_labels(self.raw["report_cells"]).select("month_date").distinct()
+        named = self.month_labels.select("month_date").distinct()
         return (
             daily.join(F.broadcast(named), F.expr("market_date = month_date"), "left")
             .where("month_date IS NOT NULL OR market_date = last_day(market_date)")

@@ -7,25 +7,33 @@ import inspect
 import logging
 import os
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundflow import plans, publishing
 from fundflow.book import FundBook
 from fundflow.operators.timeseries import Fill
+from fundflow.publishing import Arrangement
+from fundflow.quality.gates import PUBLISHED, require_sheets
 from fundflow.schemas import INPUT_SCHEMAS
+from fundflow.separate_runs import publish_each_workbook
 from fundflow.session import build_session
 from fundflow.sources.outputs import WRITERS, Outputs
-from fundflow.sources.tables import TableFolder, read_table
+from fundflow.sources.tables import TableFolder, sift_table
 from fundflow.sources.workbook_folder import WorkbookFolder
-from fundflow.sources.workbooks import Layout
+from fundflow.sources.workbooks import Layout, rejected_parts
 from fundflow.streaming.feeds import WATCHED_TABLES, Inbox
 
 log = logging.getLogger("fundflow")
 
+_UNREADABLE_ROWS = "quarantined_input_rows"
+_SECONDS_BETWEEN_SWEEPS = 60
+
 # How the text of a job's option is read, by the option's type, where calling the type won't do.
 _OPTION_READERS = {
+    bool: {"true": True, "false": False}.__getitem__,
     datetime.date: datetime.date.fromisoformat,
     Sequence[datetime.date]: lambda text: list(map(datetime.date.fromisoformat, text.split(","))),
 }
@@ -71,12 +79,18 @@ def _add_publishing_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--keep-zeros", action="store_true", help="take a reported 0 as an exit, not as missing"
     )
+    parser.add_argument(
+        "--rows",
+        choices=[arrangement.value for arrangement in Arrangement],
+        default=Arrangement.SORTED.value,
+        help="whether the tables are sorted, which costs a shuffle each, and also numbered",
+    )
     parser.add_argument(
         "--fail-on",
         action="append",
         default=[],
         metavar="REASON",
-        help="end with a failure if any row is quarantined for this reason, such as unknown_ticker",
+        help="fail before writing if any row is rejected for this reason, such as unknown_ticker",
     )
 
 
@@ -89,17 +103,30 @@ def _add_pairs(parser: argparse.ArgumentParser, flag: str, shape: str, what: str
     parser.add_argument(flag, type=_pair, action="append", default=[], metavar=shape, help=what)
 
 
+def _add_workbook_options(parser: argparse.ArgumentParser) -> None:
+    _add_path(parser, "splits", None, "the register of share splits, as Parquet or CSV")
+    _add_pairs(parser, "--alias", "USUAL=ACTUAL", "another name for a sheet or a header")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fundflow", description="Fund holdings analytics.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     rebuild = commands.add_parser("rebuild", help="build the four core tables from workbooks")
     _add_common_options(rebuild, "workbooks", "an .xlsx file or a folder of them")
-    _add_path(rebuild, "splits", None, "the register of share splits, as Parquet or CSV")
+    _add_workbook_options(rebuild)
     _add_publishing_options(rebuild)
-    _add_pairs(rebuild, "--alias", "USUAL=ACTUAL", "another name for a sheet or a header")
     rebuild.set_defaults(command=_rebuild)
 
+    each = commands.add_parser("rebuild-each", help="build them from each workbook by itself")
+    _add_path(each, "input", "workbooks", "an .xlsx file or a folder of them")
+    _add_path(each, "output_dir", "outputs/by_workbook", "folder for the tables of all workbooks")
+    _add_workbook_options(each)
+    each.add_argument(
+        "--extra-columns", action="store_true", help="keep further columns of prices and fees"
+    )
+    each.set_defaults(command=_rebuild_each)
+
     publish = commands.add_parser("publish", help="build the four core tables from raw tables")
     _add_common_options(publish, "tables", "the folder of raw tables")
     _add_publishing_options(publish)
@@ -129,36 +156,67 @@ def _published_outputs(spark: SparkSession, options: argparse.Namespace) -> Outp
     return Outputs(spark, options.output_dir, paths, options.format)
 
 
-def _publish_from(raw: dict[str, DataFrame], outputs: Outputs, options: argparse.Namespace) -> None:
-    book = FundBook(raw, Fill(options.fill), zero_is_missing=not options.keep_zeros)
-    published = publishing.publish_book(book, outputs)
+def _publish_from(
+    raw: Mapping[str, DataFrame], unread: Mapping[str, DataFrame], options: argparse.Namespace
+) -> None:
+    """Publish raw tables. ``unread`` holds the quarantines of what never became a raw row."""
+    outputs = _published_outputs(build_session(), options)
+    book = publishing.staged(FundBook(raw, Fill(options.fill), not options.keep_zeros))
+    if options.fail_on:
+        rejected = [publishing.rejected_rows(book, name) for name in publishing.QUARANTINES]
+        reasons = publishing.count_reasons([*unread.values(), *rejected])
+        if forbidden := sorted(reasons.keys() & options.fail_on):
+            raise ValueError(f"Nothing was written: rows would be quarantined as {forbidden}")
+
+    published = publishing.publish_book(book, outputs, Arrangement(options.rows))
+    for table, rows in unread.items():
+        outputs.write(table, rows)
     outputs.write("control_totals", publishing.control_totals(published)).show(truncate=False)
-
     if n_incomplete := outputs.written["missing_months"].count():
         log.warning("%d reports lack months; see %s", n_incomplete, outputs.path("missing_months"))
-    quarantined = publishing.quarantine_counts(outputs)
-    for reason, n_rows in sorted(quarantined.items()):
+    quarantines = (outputs.written[table] for table in (*unread, *publishing.QUARANTINES.values()))
+    for reason, n_rows in sorted(publishing.count_reasons(quarantines).items()):
         log.warning("%d rows are quarantined as %s", n_rows, reason)
-    if forbidden := sorted(quarantined.keys() & options.fail_on):
-        raise ValueError(f"The tables are written, but rows were quarantined as {forbidden}")
 
 
-def _rebuild(options: argparse.Namespace) -> None:
-    spark, schema = build_session(), INPUT_SCHEMAS["share_splits"]
-    if options.splits:
-        splits = read_table(spark, options.splits, schema)
-    else:
+def _splits(spark: SparkSession, path: str | None) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The register of splits, and the quarantine of its unreadable rows."""
+    if not path:
         log.warning("No register of splits was given, so holdings stay in the units reported")
-        splits = spark.createDataFrame([], schema)
-    outputs = _published_outputs(spark, options)
-    workbooks = WorkbookFolder(spark, options.input).read()
-    raw = publishing.extract_workbooks(workbooks, outputs, Layout(dict(options.alias)))
-    _publish_from({**raw, "share_splits": splits}, outputs, options)
+        return spark.createDataFrame([], INPUT_SCHEMAS["share_splits"]), {}
+    splits, unusable = sift_table(spark, path, INPUT_SCHEMAS["share_splits"])
+    return splits, {_UNREADABLE_ROWS: unusable}
+
+
+def _rebuild(options: argparse.Namespace) -> None:
+    spark, layout = build_session(), Layout(dict(options.alias))
+    splits, unread = _splits(spark, options.splits)
+    sheets = publishing.open_workbooks(WorkbookFolder(spark, options.input).read(), layout)
+    require_sheets(sheets, layout)
+    unread["quarantined_workbook_parts"] = rejected_parts(sheets, layout)
+    raw = publishing.extract_tables(sheets, layout)
+    _publish_from({**raw, "share_splits": splits}, unread, options)
+
+
+def _rebuild_each(options: argparse.Namespace) -> None:
+    spark, layout = build_session(), Layout(dict(options.alias))
+    splits, unread = _splits(spark, options.splits)
+    folder, outputs = WorkbookFolder(spark, options.input), Outputs(spark, options.output_dir)
+    runs = publish_each_workbook(folder, splits, outputs, layout, options.extra_columns)
+    for table, rows in unread.items():
+        outputs.write(table, rows)
+    failed = runs.where(runs["status"] != PUBLISHED).select("path", "status", "detail")
+    for failure in failed.toLocalIterator():
+        log.error("%s was not published: %s %s", *failure)
+    if n_failed := failed.count():
+        raise ValueError(f"{n_failed} workbooks failed; see {outputs.path('runs')} and --alias")
 
 
 def _publish(options: argparse.Namespace) -> None:
-    spark = build_session()
-    _publish_from(TableFolder(spark, options.input), _published_outputs(spark, options), options)
+    folder = TableFolder(build_session(), options.input)
+    raw = {name: folder[name] for name in publishing.INPUTS}
+    unusable = reduce(DataFrame.union, folder.unusable.values())
+    _publish_from(raw, {_UNREADABLE_ROWS: unusable}, options)
 
 
 def _job_arguments(job: Callable, texts: dict[str, str], output_dir: str) -> dict[str, object]:
@@ -185,7 +243,9 @@ def _watch(options: argparse.Namespace) -> None:
     inbox = Inbox(spark, options.inbox, options.files_per_batch)
     book = FundBook.read(spark, options.input)
     job, stream = inbox.connect(options.table, f"{options.state_dir}/{options.table}", book)
-    job.start(stream, options.every).awaitTermination()
+    query = job.start(stream, options.every)
+    while not query.awaitTermination(_SECONDS_BETWEEN_SWEEPS):
+        job.sweep()
     job.result().show()
 
 

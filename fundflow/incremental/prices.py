@@ -60,7 +60,8 @@ class NavStore:
         """Merge a load of raw quotes. Those with an unreadable date go to the quarantine."""
         if self.nav.has_batch(load_id):
             return
-        quotes = timeseries.read_observations(raw_quotes, NAV, by_spelling=True)
+        spellings = timeseries.date_spellings(raw_quotes, NAV)
+        quotes = timeseries.read_observations(raw_quotes, NAV, spellings)
         undated = quotes.where("market_date IS NULL").selectExpr("*", "'unreadable_date' AS reason")
         run_together(
             quotes.sparkSession,

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from fundflow.functions.calendars import shift_month_end
 from fundflow.functions.money import BASIS_POINTS, daily_fee
+from fundflow.operators.market import EXPENSE
 from fundflow.operators.skew import join_period
+from fundflow.operators.timeseries import standing_observations
 from fundflow.operators.valuation import PRODUCT_MONTH
 from fundflow.schemas import POSITION_MONTH
 
@@ -45,9 +47,9 @@ def effective_dated_fees(valued_holdings: DataFrame, fee_changes: DataFrame) ->
     )
 
 
-def fee_register_mismatches(expense_ratios: DataFrame, fee_changes: DataFrame) -> DataFrame:
-    """Recorded ratios that are half a basis point or more off the registered fee of their date."""
-    recorded = expense_ratios.where("NOT is_expense_ratios_backfilled")
+def fee_register_mismatches(fee_records: DataFrame, fee_changes: DataFrame) -> DataFrame:
+    """Standing records, of any readable date, that are half a basis point off the register."""
+    recorded = standing_observations(fee_records, EXPENSE).dropna(subset=EXPENSE.date)
     return (
         join_period(recorded, fee_periods(fee_changes), "last_modified_date")
         .selectExpr(

@@ -42,16 +42,19 @@ def month_labels(cells: DataFrame) -> DataFrame:
     return readable_spellings(cells, "month_label", parsing.parse_month_label, "month_date")
 
 
-def with_month(cells: DataFrame) -> DataFrame:
-    """Add the label's ``month_date``, also as ``january`` and ``slot``; null if unreadable."""
-    labels = month_labels(cells).withColumns(reporting.january_and_slot("month_date"))
+def with_month(cells: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add the ``month_labels``' date, also as ``january`` and ``slot``; null if unreadable."""
+    labels = labels.withColumns(reporting.january_and_slot("month_date"))
     return cells.join(F.broadcast(labels), "month_label", "left")
 
 
-def read_cells(cells: DataFrame) -> DataFrame:
-    """Upper-case the ticker, and add the month and the ``units``, null if there is no number."""
+def read_cells(cells: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """Upper-case the ticker, and add the month and the ``units``, null if there is no number.
+
+    ``labels`` are the cells' ``month_labels``, if they are at hand.
+    """
     read = {"ticker": F.upper("ticker"), "units": parsing.parse_number(F.col("holdings"))}
-    return with_month(cells).withColumns(read)
+    return with_month(cells, month_labels(cells) if labels is None else labels).withColumns(read)
 
 
 def named_slots(cells: DataFrame) -> DataFrame:

@@ -32,8 +32,9 @@ def readable_spellings(rows: DataFrame, text: str, parse: Parser, date: str) ->
     )
 
 
-def with_parsed_date(rows: DataFrame, text: str, parse: Parser, date: str) -> DataFrame:
-    """Add the column ``date``, equal to ``parse(text)``. Only long texts are parsed row by row."""
+def with_parsed_date(rows: DataFrame, spellings: DataFrame, parse: Parser) -> DataFrame:
+    """Add the date of the rows' ``readable_spellings``. Only long texts are parsed row by row."""
+    text, date = spellings.columns
     is_long = F.expr(f"octet_length({text}) > {_BARE_DATE_LENGTH}")
-    looked_up = rows.join(F.broadcast(readable_spellings(rows, text, parse, date)), text, "left")
+    looked_up = rows.join(F.broadcast(spellings), text, "left")
     return looked_up.withColumn(date, F.coalesce(date, F.when(is_long, parse(F.col(text)))))

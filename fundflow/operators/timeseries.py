@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from fundflow.functions.calendars import month_ends_between
-from fundflow.operators.spellings import Parser, with_parsed_date
+from fundflow.operators.skew import join_lookup
+from fundflow.operators.spellings import Parser, readable_spellings, with_parsed_date
 
 
 class Fill(Enum):
@@ -38,11 +39,19 @@ class Series:
         return F.struct("received_at", self.value)
 
 
-def read_observations(raw: DataFrame, series: Series, by_spelling: bool = False) -> DataFrame:
+def date_spellings(raw: DataFrame, series: Series) -> DataFrame:
+    """Each readable ``date_text`` of raw observations with its date."""
+    texts = raw.selectExpr(f"CAST({series.date} AS STRING) AS date_text")
+    return readable_spellings(texts, "date_text", series.parse_date, series.date)
+
+
+def read_observations(
+    raw: DataFrame, series: Series, spellings: DataFrame | None = None
+) -> DataFrame:
     """Parse dates, keeping what was written in ``date_text``, and turn NaN into null.
 
-    A column that already holds dates is used as it is. ``by_spelling`` parses each distinct text
-    once, which pays for large tables.
+    A column that already holds dates is used as it is. With ``date_spellings``, each distinct text
+    is parsed once, which pays for large tables.
     """
     rows = raw.selectExpr(
         "product_id",
@@ -52,22 +61,29 @@ def read_observations(raw: DataFrame, series: Series, by_spelling: bool = False)
     )
     if isinstance(raw.schema[series.date].dataType, DateType):
         return rows.withColumn(series.date, F.to_date("date_text"))
-    if by_spelling:
-        return with_parsed_date(rows, "date_text", series.parse_date, series.date)
+    if spellings is not None:
+        return with_parsed_date(rows, spellings, series.parse_date)
     return rows.withColumn(series.date, series.parse_date(F.col("date_text")))
 
 
+def settle_observations(observations: DataFrame, series: Series) -> DataFrame:
+    """``standing_observations``, each marked ``is_contested`` if it overrules another."""
+    best, worst = F.max(series.precedence()), F.min(series.precedence())
+    standing = [f"standing.{series.value}", "standing.received_at"]
+    return (
+        observations.groupBy("product_id", series.date)
+        .agg(best.alias("standing"), (best != worst).alias("is_contested"))
+        .select("product_id", series.date, *standing, "is_contested")
+    )
+
+
 def standing_observations(observations: DataFrame, series: Series) -> DataFrame:
     """One row per product and date: the latest received, then the greatest value, null lowest.
 
     Undated rows leave one row per product, so that a product without usable rows stays known.
     The result can be merged with later observations by applying this again.
     """
-    return (
-        observations.groupBy("product_id", series.date)
-        .agg(F.max(series.precedence()).alias("standing"))
-        .select("product_id", series.date, f"standing.{series.value}", "standing.received_at")
-    )
+    return settle_observations(observations, series).drop("is_contested")
 
 
 def year_bounds(rows: DataFrame, date: str) -> DataFrame:
@@ -79,8 +95,14 @@ def year_bounds(rows: DataFrame, date: str) -> DataFrame:
 
 
 def with_calendar(rows: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Add the struct ``calendar`` of ``first_day`` and ``last_day``, from one scalar subquery."""
-    return rows.withColumn("calendar", bounds.selectExpr("struct(first_day, last_day)").scalar())
+    """Add the struct ``calendar`` of ``first_day`` and ``last_day``.
+
+    ``bounds`` is one row for all products, or has a row for each ``product_id``.
+    """
+    calendar = F.struct("first_day", "last_day").alias("calendar")
+    if "product_id" in bounds.columns:
+        return join_lookup(rows, bounds.select("product_id", calendar), "product_id")
+    return rows.withColumn("calendar", bounds.select(calendar).scalar())
 
 
 def link_observations(standing: DataFrame, series: Series, bounds: DataFrame) -> DataFrame:

@@ -4,9 +4,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundflow import publishing
 from fundflow.book import FundBook
+from fundflow.execution import run_together
 from fundflow.operators import clients, fees
-from fundflow.quality import imputation, market, quarantine, reports, tickers
+from fundflow.quality import curation, imputation, market, quarantine, reports, tickers
 from fundflow.sources.outputs import Outputs
 
 
@@ -77,16 +79,11 @@ def imputation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def input_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every input row: accepted, or quarantined for which reason."""
-    book = FundBook.read(spark, data_dir)
-    rejected = {
-        "fund_products": quarantine.rejected_products(book.raw["fund_products"], book.products),
-        "nav_quotes": quarantine.rejected_quotes(book.quotes),
-        "expense_records": quarantine.rejected_fee_records(book.fee_records, book.calendar_bounds),
-        "report_cells": quarantine.rejected_cells(
-            book.raw["report_cells"], book.packed_cells, book.catalog, book.products
-        ),
-    }
-    counts = (quarantine.reconcile(name, book.raw[name], rows) for name, rows in rejected.items())
+    book = publishing.staged(FundBook.read(spark, data_dir))
+    counts = (
+        quarantine.reconcile(name, book.raw[name], publishing.rejected_rows(book, name))
+        for name in publishing.QUARANTINES
+    )
     return reduce(DataFrame.union, counts)
 
 
@@ -104,4 +101,19 @@ def overdue_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def fee_register_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fee records that disagree with the register of fee changes."""
     book = FundBook.read(spark, data_dir)
-    return fees.fee_register_mismatches(book.expense_ratios, book.raw["fee_changes"])
+    return fees.fee_register_mismatches(book.fee_records, book.raw["fee_changes"])
+
+
+def curated_analytics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the monthly analytics from corrected inputs, and a log of every correction."""
+    book, outputs = publishing.staged(FundBook.read(spark, data_dir)), Outputs(spark, output_dir)
+    curated, corrections = curation.curate(book)
+    analytics = curation.next_to_uncurated(curated.monthly_analytics, book.monthly_analytics)
+    written, _ = run_together(
+        spark,
+        lambda: outputs.write("curated_analytics", analytics),
+        lambda: outputs.write("corrections", corrections),
+    )
+    return written

@@ -1,7 +1,7 @@
 WITH latest AS (
-    SELECT client_id, max(quarter_date) AS last_quarter_date FROM report_catalog GROUP BY ALL
-), due AS (
-    SELECT max(quarter_date) AS due_date FROM report_catalog WHERE quarter_date <= received_at
+    SELECT client_id, max(quarter_date) FILTER (quarter_date <= received_at) AS last_quarter_date
+    FROM report_catalog
+    GROUP BY client_id
 ), valued AS (
     SELECT client_id, max(month_date) AS last_valued_month, arg_max(aum, month_date) AS aum
     FROM client_monthly_aum
@@ -9,7 +9,8 @@ WITH latest AS (
     GROUP BY ALL
 )
 SELECT client_id, last_quarter_date,
-    date_diff('quarter', last_quarter_date, due_date)::INT AS n_quarters_behind,
+    date_diff('quarter', last_quarter_date + 1, max(last_quarter_date) OVER () + 1)::INT
+        AS n_quarters_behind,
     last_valued_month, aum
-FROM latest CROSS JOIN due LEFT JOIN valued USING (client_id)
-WHERE n_quarters_behind > 0
+FROM latest LEFT JOIN valued USING (client_id)
+QUALIFY n_quarters_behind > 0 OR last_quarter_date IS NULL

@@ -5,7 +5,8 @@ WITH received AS (
 )
 SELECT received_date, count(*) AS n_quotes, count(DISTINCT product_id) AS n_products,
     count(*) FILTER (market_date IS NULL) AS n_bad_dates,
-    count(*) FILTER (net_asset_value IS NULL OR isnan(net_asset_value)) AS n_empty_values,
+    count(*) FILTER (net_asset_value IS NULL OR net_asset_value::VARCHAR LIKE '%nan')
+        AS n_empty_values,
     count(*) FILTER (market_date < received_date - 3) AS n_late,
     count(*) FILTER (market_date > received_date) AS n_future
 FROM received

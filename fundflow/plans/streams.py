@@ -1,5 +1,8 @@
 """Jobs that backfill the streaming tables, by replaying the raw tables in several batches.
 
+The replayed rows, the checkpoint and the tables all lie in ``output_dir``. Running a job again into
+the same one resumes it where it stopped.
+
 To follow a live feed instead, pass ``watch_folder`` or any other stream to the job's ``start``.
 """
 
@@ -8,9 +11,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from fundflow.book import FundBook
-from fundflow.sources.scratch import scratch_path
+from fundflow.sources.outputs import Outputs
 from fundflow.sources.tables import TableFolder
-from fundflow.sources.workbook_folder import WorkbookFolder, unpack_workbooks
+from fundflow.sources.workbook_folder import WorkbookFolder
 from fundflow.streaming.live_aum import LiveAum, interleave
 from fundflow.streaming.quotes import LatestNav, NavFeedHealth
 from fundflow.streaming.reports import HoldingsUpsert, MissingMonthAlerts
@@ -18,45 +21,63 @@ from fundflow.streaming.runner import replay
 from fundflow.streaming.workbooks import WorkbookInbox
 
 
-def _stream_of(spark: SparkSession, data_dir: str, table: str, batches: int) -> DataFrame:
-    return replay(TableFolder(spark, data_dir)[table], scratch_path(spark, table), batches)
+def _stream_of(outputs: Outputs, data_dir: str, table: str, batches: int) -> DataFrame:
+    rows = TableFolder(outputs.spark, data_dir)[table]
+    return replay(rows, outputs.path(f"replayed_{table}"), batches)
 
 
-def stream_holdings_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_holdings_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """The versioned holdings table, kept current while report cells arrive."""
-    job = HoldingsUpsert(spark, scratch_path(spark, "holdings"), FundBook.read(spark, data_dir))
-    return job.catch_up(_stream_of(spark, data_dir, "report_cells", batches))
+    outputs = Outputs(spark, output_dir)
+    job = HoldingsUpsert(spark, outputs.path("live_holdings"), FundBook.read(spark, data_dir))
+    return job.catch_up(_stream_of(outputs, data_dir, "report_cells", batches))
 
 
-def stream_missing_months(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_missing_months(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Warnings on arriving reports that lack months, resolved when a complete one follows."""
-    job = MissingMonthAlerts(spark, scratch_path(spark, "missing_months"))
-    return job.catch_up(_stream_of(spark, data_dir, "report_cells", batches))
+    outputs = Outputs(spark, output_dir)
+    job = MissingMonthAlerts(spark, outputs.path("month_alerts"))
+    return job.catch_up(_stream_of(outputs, data_dir, "report_cells", batches))
 
 
-def stream_latest_nav(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_latest_nav(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Each product's latest price, kept current through late quotes and corrections."""
-    job = LatestNav(spark, scratch_path(spark, "latest_nav"))
-    return job.catch_up(_stream_of(spark, data_dir, "nav_quotes", batches))
+    outputs = Outputs(spark, output_dir)
+    job = LatestNav(spark, outputs.path("latest_nav"))
+    return job.catch_up(_stream_of(outputs, data_dir, "nav_quotes", batches))
 
 
-def stream_nav_feed_health(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_nav_feed_health(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Daily counts of the price feed's unreadable, empty, late and future-dated quotes."""
-    job = NavFeedHealth(spark, scratch_path(spark, "feed_health"))
-    return job.catch_up(_stream_of(spark, data_dir, "nav_quotes", batches))
+    outputs = Outputs(spark, output_dir)
+    job = NavFeedHealth(spark, outputs.path("feed_health"))
+    return job.catch_up(_stream_of(outputs, data_dir, "nav_quotes", batches))
 
 
-def stream_live_aum(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_live_aum(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Each client's latest holdings at the latest prices, from the report and quote streams."""
-    job = LiveAum(spark, scratch_path(spark, "live_aum"), FundBook.read(spark, data_dir))
-    cells = _stream_of(spark, data_dir, "report_cells", batches)
-    return job.catch_up(interleave(cells, _stream_of(spark, data_dir, "nav_quotes", batches)))
+    outputs = Outputs(spark, output_dir)
+    job = LiveAum(spark, outputs.path("live_aum"), FundBook.read(spark, data_dir))
+    cells = _stream_of(outputs, data_dir, "report_cells", batches)
+    return job.catch_up(interleave(cells, _stream_of(outputs, data_dir, "nav_quotes", batches)))
 
 
-def stream_workbook_inbox(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_workbook_inbox(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """The ledger of a watched folder, whose distinct workbooks are each loaded exactly once."""
-    inbox = scratch_path(spark, "inbox")
-    n_files = unpack_workbooks(TableFolder(spark, data_dir)["workbook_files"], inbox).count()
-    folder = WorkbookFolder(spark, inbox)
-    job = WorkbookInbox(spark, scratch_path(spark, "workbook_ledger"), folder)
-    return job.catch_up(folder.arrivals(max(1, math.ceil(n_files / batches))))
+    outputs = Outputs(spark, output_dir)
+    table = TableFolder(spark, data_dir)["workbook_files"]
+    folder = WorkbookFolder.of_table(table, outputs.path("replayed_workbooks"))
+    job = WorkbookInbox(spark, outputs.path("workbook_ledger"), folder)
+    return job.catch_up(job.arrivals(max(1, math.ceil(table.count() / batches))))

@@ -1,7 +1,7 @@
 """Where a job's tables go."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +19,8 @@ _TABLE_ENTRY = re.compile(r"\.?part-.*|\.?_SUCCESS.*|_temporary|\.spark-staging-
 class Outputs:
     """Each table goes to a folder of its name below ``folder``, unless ``paths`` names another.
 
-    Without a ``folder``, scratch space is used.
+    Without a ``folder``, scratch space is used. ``has_folders`` says whether a table may be split
+    into folders by a column. CSV files are opened one at a time, so they must keep every column.
     """
 
     def __init__(
@@ -33,6 +34,7 @@ class Outputs:
         self.folder = folder or scratch_path(spark, "output")
         self._paths = paths or {}
         self._write = WRITERS[file_format]
+        self.has_folders = file_format == "parquet"
         self.written: dict[str, DataFrame] = {}
 
     def path(self, table: str) -> str:
@@ -51,7 +53,7 @@ class Outputs:
                 raise FileExistsError(f"{path} is not replaced, because it holds {name}")
         return path
 
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
+    def write(self, table: str, rows: DataFrame, folders_by: Sequence[str] = ()) -> DataFrame:
         """Write a table in place of its earlier output, and return it as stored."""
-        self.written[table] = self._write(rows, self.replaceable_path(table))
+        self.written[table] = self._write(rows, self.replaceable_path(table), folders_by)
         return self.written[table]

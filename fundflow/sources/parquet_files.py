@@ -1,9 +1,20 @@
 """Result tables as Parquet."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Write Parquet files in place of any earlier output and return the rows as stored."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def write_parquet(
+    rows: DataFrame, path: str, folders_by: Sequence[str] = (), keep_other_folders: bool = False
+) -> DataFrame:
+    """Write Parquet files in place of any earlier output and return the rows as stored.
+
+    There is a folder for each value of ``folders_by``. With ``keep_other_folders``, only those that
+    get rows are replaced.
+    """
+    replacing = "dynamic" if keep_other_folders else "static"
+    writer = rows.write.option("partitionOverwriteMode", replacing)
+    writer.parquet(path, "overwrite", list(folders_by) or None)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(rows.columns) if folders_by else stored

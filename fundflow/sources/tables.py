@@ -6,11 +6,14 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
-from pyspark.sql.types import DataType, DateType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, DoubleType, StringType, StructField, StructType
 
+from fundflow.functions.parsing import parse_number
 from fundflow.schemas import INPUT_SCHEMAS
 from fundflow.sources import csv_files, files
 
+_MEASURES = ("net_asset_value", "expense_ratio")
+
 
 class SchemaError(ValueError):
     """An input lacks columns that its declared schema requires."""
@@ -30,12 +33,20 @@ def _stored_schema(spark: SparkSession, path: str, version: Hashable) -> StructT
 
 def _as_declared(field: StructField, stored_type: DataType) -> Column:
     if field.name == "market_date" and stored_type == DateType():
-        return F.date_format(field.name, "MM/dd/yyyy").alias(field.name)
-    return F.col(field.name).cast(field.dataType).alias(field.name)
+        return F.date_format(field.name, "MM/dd/yyyy")
+    if stored_type != StringType():
+        return F.col(field.name).cast(field.dataType)
+    if field.dataType == DoubleType():
+        return parse_number(F.col(field.name))
+    return F.col(field.name).try_cast(field.dataType)
+
 
+def sift_table(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """Read Parquet, or CSV if the path ends in ``.csv``: the usable rows, and the others.
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet, or CSV if the path ends in ``.csv``, with the declared columns and types.
+    The usable rows have the declared columns and types. Text that is no price or ratio becomes
+    null, as in a workbook. A row whose id, time or other number is unreadable text is of no use,
+    and is listed with its ``path``, the ``row`` as JSON and a ``reason``.
 
     Raises:
         SchemaError: If a column is missing, which Spark would silently fill with nulls.
@@ -46,21 +57,35 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if missing:
         raise SchemaError(f"{path} lacks the required columns: {', '.join(missing)}")
     table = _reader(spark, path).schema(stored).load(path)
-    if stored == schema:
-        return table
-    return table.select(*(_as_declared(field, types[field.name]) for field in schema))
+    columns, is_usable = [], F.lit(True)
+    for field in schema:
+        column = _as_declared(field, types[field.name])
+        columns.append(column.alias(field.name))
+        if types[field.name] == StringType() != field.dataType and field.name not in _MEASURES:
+            is_usable &= column.isNotNull()
+    unusable = table.where(~is_usable).select(
+        F.lit(path).alias("path"),
+        F.to_json(F.struct("*")).alias("row"),
+        F.lit("unreadable_row").alias("reason"),
+    )
+    return table if stored == schema else table.where(is_usable).select(columns), unusable
 
 
 class TableFolder(dict):
-    """The raw tables in a folder, as ``<name>.parquet`` or ``<name>.csv``, opened on first use."""
+    """The raw tables in a folder, as ``<name>.parquet`` or ``<name>.csv``, opened on first use.
+
+    ``unusable`` holds, for each table opened so far, the rows that ``sift_table`` left out.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__()
         self._spark = spark
         self._folder = folder
+        self.unusable: dict[str, DataFrame] = {}
 
     def __missing__(self, name: str) -> DataFrame:
         for path in (f"{self._folder}/{name}.parquet", f"{self._folder}/{name}.csv"):
             if files.exists(self._spark, path):
-                return self.setdefault(name, read_table(self._spark, path, INPUT_SCHEMAS[name]))
+                rows, self.unusable[name] = sift_table(self._spark, path, INPUT_SCHEMAS[name])
+                return self.setdefault(name, rows)
         raise FileNotFoundError(f"{self._folder} holds neither {name}.parquet nor {name}.csv")

@@ -48,5 +48,6 @@ class Inbox:
                 return LiveAum(self.spark, path, book), both
             case "ledger":
                 files = WorkbookFolder(self.spark, f"{self.folder}/workbooks")
-                return WorkbookInbox(self.spark, path, files), files.arrivals(self.files_per_batch)
+                job = WorkbookInbox(self.spark, path, files)
+                return job, job.arrivals(self.files_per_batch)
         raise ValueError(f"{table} is none of {WATCHED_TABLES}")

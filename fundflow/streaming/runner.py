@@ -6,6 +6,7 @@ second effect.
 """
 
 import math
+import posixpath
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fundflow.sources import files
+from fundflow.sources.outputs import Outputs
 from fundflow.sources.scratch import passing_scratch
 
 
@@ -32,6 +34,9 @@ class StreamJob(ABC):
         """The streaming operators that run ahead of ``apply``; none by default."""
         return stream
 
+    def sweep(self) -> None:
+        """Feed the stream what its source cannot see; nothing by default. Call it now and then."""
+
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch into the stored tables."""
@@ -42,6 +47,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume. Without an ``interval`` the query ends once it has caught up."""
+        self.sweep()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(stream)
@@ -74,13 +80,16 @@ def watch_folder(
 
 
 def replay(rows: DataFrame, folder: str, batches: int) -> DataFrame:
-    """Backfill a job from a stored table: copy it to a new inbox and stream it in a few batches.
+    """Backfill a job from a stored table: copy it to an inbox and stream it in a few batches.
 
-    Rows are dealt out by a hash of ``received_at``, so they come in no particular order.
+    Rows are dealt out by a hash of ``received_at``, so they come in no particular order. An inbox
+    that an earlier run has filled is used as it is, so that the job can resume.
     """
     spark = rows.sparkSession
     wave = F.pmod(F.xxhash64("received_at"), F.lit(batches))
-    rows.withColumn("wave", wave).write.partitionBy("wave").parquet(folder)
+    if not files.exists(spark, f"{folder}/_SUCCESS"):
+        parent, name = posixpath.split(folder)
+        Outputs(spark, parent).write(name, rows.withColumn("wave", wave), ["wave"])
     n_files = sum(
         name.endswith(".parquet")
         for number in range(batches)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fundflow.execution import run_together
 from fundflow.incremental.tables import AppendTable, MergeTable, Scope
+from fundflow.sources import files
 from fundflow.sources.scratch import materialize
 from fundflow.sources.workbook_folder import WorkbookFolder
 from fundflow.sources.workbooks import read_sheets, sheet_cells, unreadable_files
@@ -16,14 +17,17 @@ _DIGEST = "content_sha256"
 class WorkbookInbox(StreamJob):
     """Stores the cells of each new workbook and keeps a ledger of all files by content.
 
-    Reads the stream of ``folder.arrivals``. The ledger is committed last, so a batch that is
-    repeated after a stop finds the same workbooks new as it did the first time.
+    Reads the stream of ``arrivals``. Copies are settled on digests and names, and only new
+    workbooks are then opened, so no content is shuffled. The ledger is committed last, so a batch
+    that is repeated after a stop finds the same workbooks new as it did the first time.
     """
 
     def __init__(self, spark: SparkSession, path: str, folder: WorkbookFolder):
         super().__init__(path)
         self._spark = spark
         self._folder = folder
+        self._swept = f"{path}/swept_files"
+        files.make_folder(spark, self._swept)
         self.cells = AppendTable(
             spark,
             f"{path}/cells",
@@ -46,16 +50,24 @@ class WorkbookInbox(StreamJob):
             cluster_by=_DIGEST,
         )
 
+    def arrivals(self, files_per_batch: int) -> DataFrame:
+        """The stream of the folder's files, empty ones and those with hidden names included."""
+        return self._folder.arrivals(files_per_batch, self._swept)
+
+    def sweep(self) -> None:
+        self._folder.sweep(self._swept)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._ledger.has_batch(batch_id):
             return
+        digests = batch.withColumn(_DIGEST, F.sha2("content", 256)).drop("content")
         arrived = materialize(
-            self._folder.identify(batch)
-            .groupBy(F.sha2("content", 256).alias(_DIGEST))
+            self._folder.identify(digests)
+            .groupBy(_DIGEST)
             .agg(
                 F.expr("min(struct(received_at, path)) AS first_file"),
                 F.expr("count(*) AS n_files"),
-                F.expr("any_value(content) AS content"),
+                F.expr("min(file_name) AS file_name"),
             ),
             "arrived_workbooks",
         )
@@ -63,7 +75,7 @@ class WorkbookInbox(StreamJob):
         known = self._ledger.read(contents).drop("batch_id")
         new = arrived.join(known, _DIGEST, "left_anti")
         entries = (
-            known.unionByName(arrived.drop("content"), allowMissingColumns=True)
+            known.unionByName(arrived.drop("file_name"), allowMissingColumns=True)
             .unionByName(self._load(new, batch_id), allowMissingColumns=True)
             .groupBy(_DIGEST)
             .agg(
@@ -82,8 +94,9 @@ class WorkbookInbox(StreamJob):
 
     def _load(self, workbooks: DataFrame, batch_id: int) -> DataFrame:
         """Store cells or quarantine each workbook; return what was read, per sheet chunk."""
-        files = workbooks.select(_DIGEST, "first_file.path", "content")
-        sheets = materialize(read_sheets(files), "sheets")
+        named = workbooks.select(_DIGEST, "first_file.path", "file_name")
+        opened = self._folder.with_content(named).drop("file_name")
+        sheets = materialize(read_sheets(opened), "sheets")
         run_together(
             self._spark,
             lambda: self.cells.append(sheet_cells(sheets, _DIGEST), batch_id),

@@ -1,5 +1,7 @@
 """Comparing Spark results with DuckDB results."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -27,6 +29,13 @@ def expected(folder: Path | str, name: str, **filters: str) -> pa.Table:
     return run_sql(folder, sql.statement(name), **filters)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))

@@ -2,16 +2,17 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
-from fundflow import cli
+from fundflow import FundBook, cli
 from fundflow.plans import core
-from fundflow.publishing import PUBLISHED_TABLES
+from fundflow.publishing import PUBLISHED_TABLES, ROW_ORDERS, control_totals, publish_book
 from fundflow.sources.csv_files import read_csv
 from fundflow.sources.outputs import Outputs
 from fundflow.sources.tables import SchemaError
 from tests import worked_example
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, expected, plan_of
 from tests.spreadsheets import workbook
 from tests.tables import RECEIVED, frame, report, rows_of, write_file, write_tables
 
@@ -76,7 +77,7 @@ def test_a_missing_column_is_named_before_anything_is_written(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-def test_a_failed_run_says_so_and_a_rerun_completes_it(spark, tmp_path, by_hand):
+def test_a_failed_run_says_so_and_a_rerun_completes_it(spark, tmp_path, by_hand, caplog):
     folder, out = write_tables(tmp_path, **worked_example.raw_tables()), tmp_path / "out"
     command = ["publish", "--input", folder, "--output-dir", str(out)]
     below_a_file = str(tmp_path / "fee_changes.parquet" / "holdings")
@@ -88,6 +89,57 @@ def test_a_failed_run_says_so_and_a_rerun_completes_it(spark, tmp_path, by_hand)
     assert_same_rows(spark.read.parquet(str(out / "monthly_analytics")), by_hand)
     totals = rows_of(spark.read.parquet(str(out / "control_totals")), "table_name", "n_rows")
     assert dict(totals) == dict(zip(PUBLISHED_TABLES, [1462, 48, 36, 27]))
+    assert "1 reports lack months" in caplog.text
+    for table in PUBLISHED_TABLES.keys() - {"holdings"}:
+        parts = sorted((out / table).glob("*.parquet"))
+        keys = pq.read_table(parts, columns=list(ROW_ORDERS[table])).to_pylist()
+        assert keys == sorted(keys, key=lambda row: tuple(row.values()))
+
+
+def test_numbered_files_are_in_order_and_holdings_can_be_read_by_report(
+    spark, small_dir, tmp_path, settings
+):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    listed = core.sort_rows(spark, small_dir, str(tmp_path))
+    assert_same_rows(listed, expected(small_dir, "sort_rows"))
+    for table in PUBLISHED_TABLES:
+        parts = list((tmp_path / table).rglob("*.parquet"))
+        numbers = [pq.ParquetFile(part).read(["row_no"])[0].to_pylist() for part in parts]
+        assert len(parts) > 1 and numbers == list(map(sorted, numbers))
+    one_report = spark.read.parquet(f"{tmp_path}/holdings").where("quarter_date = '2024-06-30'")
+    assert "PartitionFilters: [isnotnull(quarter_date" in plan_of(one_report)
+
+
+def test_publishing_reads_each_large_input_three_times_at_most(spark, tmp_path):
+    book = FundBook.read(spark, write_tables(tmp_path, **worked_example.raw_tables()))
+    counters = {name: spark.sparkContext.accumulator(0) for name in ("report_cells", "nav_quotes")}
+
+    def counted(rows, counter):
+        def count(batches):
+            for batch in batches:
+                counter.add(len(batch))
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema)
+
+    watched = {name: counted(book.raw[name], counter) for name, counter in counters.items()}
+    control_totals(publish_book(book.with_inputs(**watched), Outputs(spark, None))).collect()
+    for name, counter in counters.items():
+        assert 0 < counter.value <= 3 * book.raw[name].count()
+
+
+def test_bad_text_in_a_csv_input_does_not_stop_the_job(spark, tmp_path, by_hand):
+    folder = write_tables(tmp_path, **worked_example.raw_tables())
+    (tmp_path / "nav_quotes.parquet").unlink()
+    # The unreadable values are made up for the test.
+    quotes = [(*quote, RECEIVED) for quote in worked_example.QUOTES]
+    quotes += [(1, "1/5/2024", "n/a", RECEIVED), ("x", "1/5/2024", 1, RECEIVED), (1, "", 1, "late")]
+    lines = ["product_id,market_date,net_asset_value,received_at"]
+    lines += [",".join(map(str, quote)) for quote in quotes]
+    (tmp_path / "nav_quotes.csv").write_text("\n".join(lines))
+    assert cli.main(["publish", "--input", folder, "--output-dir", f"{folder}/out"]) == 0
+    assert_same_rows(spark.read.parquet(f"{folder}/out/monthly_analytics"), by_hand)
+    assert spark.read.parquet(f"{folder}/out/quarantined_input_rows").count() == 2
 
 
 def test_rebuild_from_one_workbook_with_paths_from_the_environment(
@@ -122,8 +174,8 @@ def test_a_reason_for_quarantine_can_be_made_a_failure(spark, tmp_path, caplog):
     folder = write_tables(tmp_path, **worked_example.raw_tables())
     command = ["publish", "--input", folder, "--output-dir", f"{folder}/out"]
     assert cli.main([*command, "--fail-on", "unknown_ticker", "--fail-on", "off_calendar"]) == 1
-    assert "1 reports lack months" in caplog.text
     assert "quarantined as ['off_calendar']" in caplog.text
+    assert not (tmp_path / "out").exists()
 
 
 def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):

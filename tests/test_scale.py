@@ -1,8 +1,6 @@
 """Plans keep the shape that large, skewed inputs need."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import Window
@@ -11,7 +9,7 @@ from pyspark.sql import functions as F
 from fundflow import FundBook
 from fundflow.operators import holders
 from fundflow.operators.skew import join_lookup, with_running_totals
-from tests.compare import assert_same_rows, expected
+from tests.compare import assert_same_rows, expected, plan_of
 
 # Make small tables behave like large ones: nothing is small enough to broadcast or to merge.
 AS_IF_LARGE = {
@@ -24,12 +22,6 @@ AS_IF_LARGE = {
 }
 
 
-def plan_of(rows) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
-
-
 @pytest.mark.parametrize("table", ["monthly_analytics", "flows", "adjusted_nav"])
 def test_core_plans_use_neither_python_nor_cross_joins(spark, small_dir, table):
     plan = plan_of(getattr(FundBook.read(spark, small_dir), table))

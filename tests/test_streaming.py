@@ -102,6 +102,23 @@ def test_live_aum(spark, tmp_path, tables_dir, shuffled):
     assert_same_rows(job.catch_up(feeds), expected(tmp_path / "repriced", "stream_live_aum"))
 
 
+def test_a_backfill_resumes_from_its_output_folder(spark, tmp_path, tables_dir):
+    out, apply = str(tmp_path / "out"), LatestNav.apply
+
+    def stop_in_second_batch(job, batch, batch_id):
+        if batch_id == 1:
+            raise OSError("stopped for the test")
+        apply(job, batch, batch_id)
+
+    with patch.object(LatestNav, "apply", stop_in_second_batch):
+        with pytest.raises(StreamingQueryException, match="stopped for the test"):
+            streams.stream_latest_nav(spark, tables_dir, out)
+    with patch.object(LatestNav, "apply", autospec=True, side_effect=apply) as resumed:
+        latest = streams.stream_latest_nav(spark, tables_dir, out)
+    assert [call.args[2] for call in resumed.call_args_list] == [1, 2]
+    assert_same_rows(latest, expected(tables_dir, "stream_latest_nav"))
+
+
 def test_corrections_to_null_withdraw_days_and_then_the_product(spark, tmp_path):
     job = LatestNav(spark, str(tmp_path))
 
@@ -152,12 +169,16 @@ def test_the_ledger_counts_the_cells_that_a_scan_finds(spark, medium_dir):
 
 def test_watching_a_plain_folder_takes_in_only_what_is_new(spark, tmp_path):
     (tmp_path / "workbooks").mkdir()
-    for name in ("a.xlsx", "copy of a.xlsx"):
+    (tmp_path / "workbooks" / "empty.xlsx").touch()
+    for name in ("a.xlsx", "copy of a.xlsx", "_hidden.xlsx"):
         (tmp_path / "workbooks" / name).write_bytes(workbook({"S": [["h"], [1]]}))
         command = ["watch", "ledger", "--inbox", str(tmp_path), "--state-dir", str(tmp_path)]
         assert cli.main(command) == 0
     job, _ = Inbox(spark, str(tmp_path), 1).connect("ledger", f"{tmp_path}/ledger", FundBook({}))
-    assert rows_of(job.result().drop("content_sha256")) == [("a.xlsx", 2, True, 1)]
+    assert rows_of(job.result().drop("content_sha256")) == [
+        ("a.xlsx", 3, True, 1),
+        ("empty.xlsx", 1, False, 0),
+    ]
     assert job.cells.read().count() == 1
 
 
