@@ -5,7 +5,7 @@ its features, and a parent-child potential, one per kind of child, rewards both
 Sum-product messages go from the leaves to the root and back, which gives exact marginals. The
 same marginals are the gradient by which the potentials are trained from labelled pages.
 
-Extraction is one scan without a shuffle. Only the bounded training sample reaches the Spark driver.
+Extraction is one scan without a shuffle. Only the bounded training sample is collected.
 """
 
 from collections.abc import Iterator, Sequence

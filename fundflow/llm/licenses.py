@@ -6,7 +6,7 @@ two of them. The second pass looks these words up in every document and intersec
 two hits support a template only if they lie as far apart as they do in it. Only such places are
 read closely, for the mandatory key phrases and the share of the template's IDF that they hold.
 
-No text is shuffled. What reaches the Spark driver is one count per word of the templates.
+No text is shuffled. All that is collected is one count per word of the templates.
 """
 
 from collections.abc import Iterator, Sequence

@@ -5,7 +5,7 @@ the patterns' tokens to the sources' quotas. Its cost is the square of the numbe
 pattern, so fresh text is used before any is repeated and repeats are spread evenly. Documents are
 then drawn in a seeded order until each pattern supplies its flow.
 
-Only the patterns, whose number is checked, reach the Spark driver. A pattern is drawn from in small
+Only the patterns, whose number is checked, are collected. A pattern is drawn from in small
 random buckets that each supply their share, so even the largest needs no sort of its own.
 """
 
