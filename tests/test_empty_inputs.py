@@ -10,9 +10,10 @@ from tests.tables import write_tables
 JOBS = find_jobs()
 MODULES = ("loads", "models", "streams")
 NAMES = [name for name, job in JOBS.items() if job.__module__.endswith(MODULES) or "peer" in name]
+NAMES += ["client_statement_export", "sort_rows", "workbook_full_rebuild", "workbook_gated_runs"]
 
 
-@pytest.mark.parametrize("name", [*NAMES, "client_statement_export", "workbook_full_rebuild"])
+@pytest.mark.parametrize("name", NAMES)
 def test_no_rows_in_no_rows_out(spark, tmp_path, name):
     assert JOBS[name](spark, write_tables(tmp_path)).collect() == []
 
