@@ -139,7 +139,7 @@ class FundBook:
     def catalog(self) -> DataFrame:
         """Each client's reports and their standing deliveries."""
         if "packed_cells" in self.stored:
-            return reports.report_catalog(self.packed_cells)
+            return reports.report_catalog(reports.packed_slots(self.packed_cells))
         return reports.report_catalog(reports.named_slots(self.cells))
 
     @cached_property

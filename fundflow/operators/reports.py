@@ -64,6 +64,13 @@ def named_slots(cells: DataFrame) -> DataFrame:
     )
 
 
+def packed_slots(packed: DataFrame) -> DataFrame:
+    """``named_slots`` from cells that are already packed."""
+    return packed.groupBy(*delivery_key(packed), "january").agg(
+        F.expr("bit_or(filled_slots) AS filled_slots")
+    )
+
+
 def deliveries(slots: DataFrame) -> DataFrame:
     """From ``named_slots``: each delivery of a report, with the ``month_mask`` of its months."""
     mask = reporting.month_mask("january", "filled_slots", "quarter_date")
