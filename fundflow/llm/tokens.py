@@ -7,6 +7,7 @@ of the rest are copied. A tokenizer that encodes a probe text differently that w
 
 import os
 import re
+import string
 from array import array
 from functools import cached_property
 from itertools import islice
@@ -25,19 +26,21 @@ ID_TYPE = np.dtype("<u4")
 _REMEMBERED_PIECES = 1_000_000
 _LETTERS = "".join(filter(str.isalpha, map(chr, (*range(0x80), *range(0xC0, 0x100)))))
 _PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
-_PROBE = f" It's  3.14,\n\n{_LETTERS} Straße.. a,b\u00a0 \tΟΔΟΣ. e\u0301 \u2003 x\r\n語 'll (y). "
+_PROBE = f" It's  3.14,\n\n{_LETTERS}. Maß..\na#b\u00a0 \tΟΔΟΣ. e\u0301 \u2003 x\r\n語 'll (y). "
 
 
-def _piece_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Cut before a space, line break, full stop or comma that follows a letter or ends a clause."""
-    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    is_stop = (data == ord(".")) | (data == ord(","))
-    is_space = (data == ord(" ")) | (data == ord("\n"))
-    is_visible = data - np.uint8(ord("!")) <= ord("~") - ord("!")
-    # The two-byte characters from U+00C0 on, none of which is white space.
-    is_visible[1:] |= data[:-1] - np.uint8(0xC3) <= 0xDF - 0xC3
+def _piece_bounds(data: np.ndarray, bounds: np.ndarray, is_mark: np.ndarray) -> np.ndarray:
+    """Cut between a letter and a mark, before white space, and after a single line break."""
+    is_ascii_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_break = data == ord("\n")
+    ends_letter, ends_visible = is_ascii_letter.copy(), data - np.uint8(0x21) <= 0x7E - 0x21
+    # U+00C0 to U+00FF are letters but for two signs, and nothing from there to U+07FF is a space.
+    ends_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    ends_visible[1:] |= data[:-1] - np.uint8(0xC3) <= 0xDF - 0xC3
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (is_space[1:] & is_visible[:-1]) | (is_stop[1:] & is_letter[:-1])
+    is_cut[1:-1] = ends_letter[:-1] & is_mark[1:]
+    is_cut[1:-1] |= ends_visible[:-1] & (is_break | (data == ord(" ")))[1:]
+    is_cut[2:-1] |= ends_visible[:-2] & is_break[1:-1] & (is_ascii_letter | (data == 0xC3))[2:]
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
 
@@ -53,6 +56,9 @@ class TextEncoder:
         self._known: dict[bytes, bytes] = {}
         self._spelling = {ord(letter): self._as_model_reads(letter) for letter in _LETTERS}
         self._spelling[ord(" ")] = self._as_model_reads(" a").removesuffix("a")
+        added = "".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        marks = set(string.punctuation) - set(added)
+        self._is_mark = bytes(chr(byte) in marks for byte in range(256))
         self._by_word = True
         by_word = self.encode(pa.array([_PROBE]), end_id=0)[0][:-1].tolist()
         self._by_word = by_word == self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
@@ -82,7 +88,8 @@ class TextEncoder:
         if len(self._known) > _REMEMBERED_PIECES:
             self._known = dict(islice(self._known.items(), _REMEMBERED_PIECES // 2))
         data, bounds = flatten(texts)
-        cuts = _piece_bounds(data, bounds) if self._by_word else np.unique(bounds)
+        is_mark = np.frombuffer(data.tobytes().translate(self._is_mark), bool)
+        cuts = _piece_bounds(data, bounds, is_mark) if self._by_word else np.unique(bounds)
         pieces = binary_column(data, cuts).dictionary_encode()
         known, encode_new = self._known.get, self._encode_new
         distinct = [known(piece) or encode_new(piece) for piece in as_bytes(pieces.dictionary)]

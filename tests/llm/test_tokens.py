@@ -22,7 +22,7 @@ from tests.llm.corpora import ODD_TEXTS, as_folder, documents, prose, token_ids
 from tests.tables import rows_of
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
-FRAGMENTS = [*" \n\t.,'sA1é×ÿΣ語😀 \u0085́ \x1c", "the", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,'#|-sA1é×ÿΣ語😀 \u0085́ \x1c", "the", "'ll", "<|endoftext|>"]
 TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
 
 
