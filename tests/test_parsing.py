@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundflow.functions import parsing, reporting
 from fundflow.functions.calendars import month_ends_between
-from fundflow.operators.spellings import with_parsed_date
+from fundflow.operators.spellings import readable_spellings, with_parsed_date
 from tests.tables import day, frame, month_ends, rows_of
 
 QUOTE_DATES = {
@@ -53,7 +53,8 @@ def test_month_labels(spark):
 
 def test_looking_up_spellings_equals_parsing_each_row(spark):
     rows = frame(spark, [(text,) for text in QUOTE_DATES] * 2, "text string")
-    parsed = rows_of(with_parsed_date(rows, "text", parsing.parse_quote_date, "date"))
+    spellings = readable_spellings(rows, "text", parsing.parse_quote_date, "date")
+    parsed = rows_of(with_parsed_date(rows, spellings, parsing.parse_quote_date))
     assert len(parsed) == 2 * len(QUOTE_DATES)
     assert dict(parsed) == QUOTE_DATES
 
