@@ -4,19 +4,30 @@ Joining a row per shingle to its corpus-wide count would shuffle several times t
 block sends each of its distinct keys once, as a few packed bytes, to the bucket that the key
 belongs to. The bucket replies in the same order, so the keys need not travel back. A key that is in
 every document costs one record per block, and blocks and buckets both have a bounded size.
+
+With millions of buckets, a block has less than one key for each, and nothing would be left to pack.
+Blocks and buckets are then put into *districts* of the square root of their number, and what goes
+from one district to another is repacked at a relay. A relay holds as much as a block, and even at
+100 TB a parcel carries dozens of keys.
 """
 
+import math
 from collections.abc import Callable
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundflow.llm.arrays import binary_column, flatten, run_bounds
 
-_PARCELS = "block long, bucket long, records binary"
+# With relays, one end of a parcel is a district, and ``seats`` has each record's place in it.
+_PARCELS = "block long, bucket long, records binary, seats binary"
+_SEAT = np.dtype("<u2")
+# From about here on, a second shuffle of full parcels is cheaper than one of nearly empty ones.
+_MOST_DIRECT_BUCKETS = 1 << 16
 
 
 class Block(Protocol):
@@ -32,6 +43,42 @@ class Block(Protocol):
         """The block's result, given the bytes of the reply to each key."""
 
 
+def _seats(numbers: np.ndarray, bounds: np.ndarray, district_size: int) -> pa.Array:
+    if district_size == 1:
+        return pa.nulls(len(bounds) - 1, pa.binary())
+    return binary_column((numbers % district_size).astype(_SEAT), bounds)
+
+
+def _deliver(parcels: DataFrame, sender: str, receiver: str, district_size: int) -> DataFrame:
+    """Turn parcels from one sender to a district into parcels from a district to one receiver.
+
+    A receiver's records stay in the order of their senders, and each sender's in their own.
+    """
+    if district_size == 1:
+        return parcels
+
+    def repack(arrived: pa.Table) -> pa.Table:
+        arrived = arrived.sort_by(sender)
+        seats, bounds = flatten(arrived["seats"], _SEAT)
+        content = flatten(arrived["records"])[0]
+        records = content.view(f"V{len(content) // len(seats)}")
+        order = np.argsort(seats, kind="stable")
+        senders = np.repeat(arrived[sender].to_numpy(), np.diff(bounds))[order]
+        receivers = arrived[receiver][0].as_py() * district_size + seats[order].astype(np.int64)
+        runs = run_bounds(receivers)
+        return pa.table(
+            {
+                sender: senders[runs[:-1]] // district_size,
+                receiver: receivers[runs[:-1]],
+                "records": binary_column(records[order], runs),
+                "seats": _seats(senders, runs, district_size),
+            }
+        )
+
+    relays = parcels.withColumn("origin", F.expr(f"{sender} DIV {district_size}"))
+    return relays.groupBy("origin", receiver).applyInArrow(repack, _PARCELS)
+
+
 def exchange(
     rows: DataFrame,
     n_buckets: int,
@@ -40,27 +87,33 @@ def exchange(
     answer: Callable[[np.ndarray, np.ndarray], np.ndarray],
     schema: StructType | str,
 ) -> DataFrame:
-    """The results of the blocks that the column ``block`` cuts the rows into.
+    """The results of the blocks that the column ``block``, from 0, cuts the rows into.
 
-    ``answer`` gets a bucket's records and the block of each, and returns a reply to each.
+    ``answer`` gets a bucket's records and the block of each, and returns a reply to each. Whether
+    they travel directly or by relays does not change any reply.
     """
+    district_size = 1 if n_buckets <= _MOST_DIRECT_BUCKETS else math.ceil(math.sqrt(n_buckets))
 
     def send(table: pa.Table) -> pa.Table:
         block = open_block(table)
         buckets = ((block.keys >> np.uint64(33)).astype(np.int64) * n_buckets) >> 31
-        bounds = run_bounds(buckets)
+        districts = buckets // district_size
+        bounds = run_bounds(districts)
         return pa.table(
             {
                 "block": pa.repeat(table["block"][0], len(bounds) - 1),
-                "bucket": buckets[bounds[:-1]],
+                "bucket": districts[bounds[:-1]],
                 "records": binary_column(block.records(), bounds),
+                "seats": _seats(buckets, bounds, district_size),
             }
         )
 
     def reply(parcels: pa.Table) -> pa.Table:
         records, bounds = flatten(parcels["records"], record_type)
-        replies = answer(records, np.repeat(parcels["block"].to_numpy(), np.diff(bounds)))
-        return parcels.set_column(2, "records", binary_column(replies, bounds))
+        blocks = np.repeat(parcels["block"].to_numpy() * district_size, np.diff(bounds))
+        if district_size > 1:
+            blocks += flatten(parcels["seats"], _SEAT)[0]
+        return parcels.set_column(2, "records", binary_column(answer(records, blocks), bounds))
 
     def receive(table: pa.Table, parcels: pa.Table) -> pa.Table:
         return open_block(table).finish(flatten(parcels.sort_by("bucket")["records"])[0])
@@ -68,5 +121,7 @@ def exchange(
     # Both sides of the cogroup read this one shuffle.
     blocks = rows.repartition("block")
     sent = blocks.groupBy("block").applyInArrow(send, _PARCELS)
-    replied = sent.groupBy("bucket").applyInArrow(reply, _PARCELS)
-    return blocks.groupBy("block").cogroup(replied.groupBy("block")).applyInArrow(receive, schema)
+    asked = _deliver(sent, "block", "bucket", district_size)
+    replied = asked.groupBy("bucket").applyInArrow(reply, _PARCELS)
+    returned = _deliver(replied, "bucket", "block", district_size)
+    return blocks.groupBy("block").cogroup(returned.groupBy("block")).applyInArrow(receive, schema)
