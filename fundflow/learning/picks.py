@@ -55,7 +55,7 @@ def _candidates(visitors: DataFrame, bands: DataFrame, known: DataFrame) -> Data
 
 
 def best_unknown_products(
-    clients: DataFrame, products: DataFrame, known: DataFrame, count: int, first_band: int = 256
+    clients: DataFrame, products: DataFrame, known: DataFrame, count: int, first_band: int = 64
 ) -> DataFrame:
     """Each client's ``count`` best products among those that it is not ``known`` to hold.
 

@@ -28,6 +28,8 @@ _RANK = 32
 _ITERATIONS = 3
 # Added to every product's holders, so that products with very few do not claim the dimensions.
 _EXTRA_HOLDERS = 5
+# Keeps the change of basis reversible along directions that no client has.
+_LEAST_SPREAD = 1e-6
 _FACTORS = [f"f{index}" for index in range(_RANK)]
 
 
@@ -65,6 +67,33 @@ def _gram_matrix(points: DataFrame) -> np.ndarray:
     return np.reshape([value for _, value in sorted(sums.collect())], (_RANK, _RANK))
 
 
+def _transformed(points: DataFrame, matrix: np.ndarray, to_unit_length: bool) -> DataFrame:
+    @F.arrow_udf("array<double>")
+    def transform(vectors: pa.Array) -> pa.Array:
+        moved = as_matrix(vectors) @ matrix
+        if to_unit_length:
+            lengths = np.linalg.norm(moved, axis=1, keepdims=True)
+            moved /= np.where(lengths > 0, lengths, 1)
+        return pa.array(list(moved))
+
+    return points.withColumn("vector", transform("vector"))
+
+
+def whitened(clients: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides in a basis in which the clients spread evenly over all directions.
+
+    Every client ranks the products as before. But a product's length now tells how high it scores
+    for a typical client, so the search by length can leave most products out.
+    """
+    clients = materialize(clients, "tastes")
+    spread, axes = np.linalg.eigh(_gram_matrix(clients))
+    scales = np.sqrt(spread / max(spread.sum(), 1) + _LEAST_SPREAD)
+    return (
+        _transformed(clients, axes / scales, to_unit_length=True),
+        _transformed(products, axes * scales, to_unit_length=False),
+    )
+
+
 def taste_vectors(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Client and product vectors whose dot product grows with the walk's chance.
 
@@ -78,15 +107,8 @@ def taste_vectors(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     products = _step(links.withColumn("weight", F.expr("weight * appeal")), clients, "product_id")
     # The basis is not orthonormal; its inverse Gram matrix makes up for that.
     correction = np.linalg.pinv(_gram_matrix(_as_points(basis, "product_id")), rcond=1e-8)
-
-    @F.arrow_udf("array<double>")
-    def corrected(vectors: pa.Array) -> pa.Array:
-        tastes = as_matrix(vectors) @ correction
-        lengths = np.linalg.norm(tastes, axis=1, keepdims=True)
-        return pa.array(list(tastes / np.where(lengths > 0, lengths, 1)))
-
-    client_points = _as_points(clients, "client_id").withColumn("vector", corrected("vector"))
-    return client_points, _as_points(products, "product_id")
+    tastes = _transformed(_as_points(clients, "client_id"), correction, to_unit_length=True)
+    return tastes, _as_points(products, "product_id")
 
 
 def product_recommendations(
@@ -96,4 +118,4 @@ def product_recommendations(
     links = _links(holdings, known_until)
     if links.isEmpty():
         return links.selectExpr("client_id", "1 AS pick_rank", "product_id")
-    return best_unknown_products(*taste_vectors(links), links, count)
+    return best_unknown_products(*whitened(*taste_vectors(links)), links, count)

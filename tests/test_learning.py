@@ -1,6 +1,7 @@
 """Models beat their baselines on held-out data, do not look ahead, and repeat exactly."""
 
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -11,12 +12,13 @@ from fundflow.cli import find_jobs
 from fundflow.learning.anomalies import flow_anomaly_scores
 from fundflow.learning.forecast import net_flow_forecast
 from fundflow.learning.linear import fit_amount, fit_probability
-from fundflow.learning.recommendations import product_recommendations
+from fundflow.learning.recommendations import product_recommendations, whitened
 from fundflow.learning.redemption import redemption_risk
 from fundflow.learning.repair import learned_holdings_repair
 from fundflow.learning.restatement import restatement_risk
 from fundflow.learning.segments import client_segments
 from fundflow.operators.bridge import aum_bridge
+from fundflow.operators.regions import compare_in_blocks
 from fundflow.operators.similarity import trading_vectors
 from fundflow.schemas import POSITION_MONTH
 from fundflow.sources.scratch import materialize
@@ -189,7 +191,17 @@ def test_recommendations_follow_tastes_rather_than_popularity(spark):
     assert rows_of(product_recommendations(past, END_2024)) == picks
 
 
-def test_recommendations_beat_popularity_on_the_sample_tables(spark, large_dir):
+def test_whitening_keeps_every_clients_order_of_the_products(spark):
+    dice = np.random.default_rng(1)
+    clients, products = dice.normal(size=(2, 20, 32)) * dice.lognormal(0, 2, (2, 1, 32))
+    schema = "id bigint, vector array<double>"
+    sides = whitened(*(frame(spark, enumerate(v.tolist()), schema) for v in (clients, products)))
+    left, right = (np.array([vector for _, vector in rows_of(side)]) for side in sides)
+    assert np.allclose(np.linalg.norm(left, axis=1), 1)
+    assert np.array_equal(np.argsort(left @ right.T), np.argsort(clients @ products.T))
+
+
+def test_recommendations_beat_popularity_and_skip_most_products(spark, large_dir):
     holdings = materialize(FundBook.read(spark, large_dir).holdings, "holdings")
     held = holdings.where("NOT is_holdings_backfilled AND holdings > 0")
     since = held.groupBy("client_id", "product_id").agg(F.min("quarter_date")).collect()
@@ -202,8 +214,14 @@ def test_recommendations_beat_popularity_on_the_sample_tables(spark, large_dir):
         for client in {client for client, _ in known}
         for product in [each for each in popular if (client, each) not in known][:5]
     }
-    picks = set(rows_of(product_recommendations(holdings, END_2024), "client_id", "product_id"))
+    with patch("fundflow.learning.picks.compare_in_blocks", wraps=compare_in_blocks) as compare:
+        picks = set(rows_of(product_recommendations(holdings, END_2024), "client_id", "product_id"))
     assert len(picks & new) > len(by_popularity & new)
+    n_scored = sum(
+        visitors.select(F.explode("visits").alias("region")).join(bands, "region").count()
+        for visitors, bands, *_ in (call.args for call in compare.call_args_list)
+    )
+    assert n_scored < 0.35 * len({client for client, _ in known}) * len(holders)
 
 
 def test_a_lone_move_ranks_above_larger_moves_that_have_an_explanation(spark):
