@@ -7,6 +7,9 @@ threshold. Two groups are brought together only if their prefixes (see ``shingle
 
 Copies, and texts that differ only in shingles of their own, count as one weighted member. Pairs are
 never emitted: two groups yield a count of links per member and a spanning forest of them.
+
+Where links need not be counted, *crowds* of near copies that fill many groups are connected first,
+with a few comparisons per group. The groups of one crowd then never meet each other.
 """
 
 from fractions import Fraction
@@ -27,6 +30,8 @@ _MEMBERS_PER_GROUP = 256
 _GROUPS = pa.schema(
     {
         "group_id": pa.int64(),
+        "hub": pa.int64(),
+        "crowd": pa.int64(),
         "min_size": pa.int64(),
         "max_size": pa.int64(),
         "prefixes": pa.list_(pa.int64()),
@@ -41,7 +46,7 @@ def _union(sets: list[np.ndarray]) -> np.ndarray:
     return in_order[run_bounds(in_order)[:-1]]
 
 
-def _pack_group(members: list[dict]) -> list[tuple]:
+def _pack_group(hub: int, crowd: int | None, members: list[dict]) -> list[tuple]:
     """A group's row: its union, and a bit for each shingle of that and each member."""
     sets = [np.frombuffer(member["shared"], np.int64) for member in members]
     union = _union(sets)
@@ -51,7 +56,7 @@ def _pack_group(members: list[dict]) -> list[tuple]:
     facts = np.array([[member[name] for member in members] for name in ("id", "size", "weight")])
     prefixes = _union([np.frombuffer(member["prefix"], np.int64) for member in members])
     content = (facts.tobytes(), union.tobytes(), bits.tobytes())
-    return [(facts[0].min(), facts[1].min(), facts[1].max(), prefixes, content)]
+    return [(facts[0].min(), hub, crowd, facts[1].min(), facts[1].max(), prefixes, content)]
 
 
 class _Group:
@@ -92,36 +97,40 @@ def _least_reachable(is_linked: np.ndarray, left: np.ndarray, right: np.ndarray)
 
 
 def _token_groups(classes: DataFrame, sets: DataFrame, group_shingles: int) -> DataFrame:
-    """Group classes by their hub, in as many parts as it takes to bound members and shingles."""
-    share = F.greatest(F.col("size") / group_shingles, F.lit(1 / _MEMBERS_PER_GROUP))
-    hubs = classes.groupBy("hub").agg(F.ceil(F.sum(share)).alias("parts"))
-    members = join_lookup(classes, hubs, "hub").join(
+    """Group classes by hub and crowd, in as many parts as it takes to bound their load."""
+    keys = ["hub", "crowd"]
+    hubs = classes.groupBy(keys).agg(F.ceil(F.sum("load") / group_shingles).alias("parts"))
+    members = join_lookup(classes, hubs, keys).join(
         sets.where("shared IS NOT NULL").selectExpr("doc_id AS id", "shared", "prefix"), "id"
     )
-    grouped = members.groupBy("hub", F.pmod(F.xxhash64("id"), "parts")).agg(
+    grouped = members.groupBy(*keys, F.pmod(F.xxhash64("id"), "parts")).agg(
         F.collect_list(F.struct("id", "size", "weight", "shared", "prefix")).alias("members")
     )
-    return map_rows(grouped.select("members"), _pack_group, _GROUPS)
+    return store(map_rows(grouped.select(*keys, "members"), _pack_group, _GROUPS), "token_groups")
 
 
 def _group_pairs(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each group with itself, and with those that have a prefix shingle and a size in reach."""
+    """The groups that share a prefix shingle and have a size in reach, unless they share a crowd.
+
+    Postings meet the *sides* of their shingle first, a side being a crowd or a group outside any.
+    That way the pairs within a crowd are never formed, not even to be filtered out.
+    """
     part, whole = threshold.as_integer_ratio()
-    postings = groups.selectExpr("group_id", "min_size", "max_size", "explode(prefixes) AS token")
-    in_reach = F.expr(
-        f"""a.token = b.token AND a.group_id < b.group_id
-        AND {whole} * least(a.max_size, b.max_size) >= {part} * greatest(a.min_size, b.min_size)"""
+    postings = groups.withColumn("side", F.coalesce("crowd", "group_id")).selectExpr(
+        "group_id", "side", "min_size", "max_size", "explode(prefixes) AS token"
     )
-    met = postings.alias("a").join(postings.alias("b"), in_reach)
-    pairs = met.selectExpr("a.group_id", "b.group_id AS other_id").distinct()
-    pairs = join_lookup(pairs, groups.select("group_id", "content"), "group_id")
-    others = groups.selectExpr("group_id AS other_id", "content AS other")
-    pairs = join_lookup(pairs, others, "other_id").select("content", "other")
-    return pairs.unionByName(groups.select("content"), allowMissingColumns=True)
+    others = postings.toDF("other_id", "other_side", "other_min", "other_max", "token")
+    sides = others.select("token", "other_side").distinct()
+    facing = join_lookup(postings, sides, "token", "inner", "side < other_side")
+    in_reach = f"{whole} * least(max_size, other_max) >= {part} * greatest(min_size, other_min)"
+    return join_lookup(facing, others, ["token", "other_side"], "inner", in_reach)
 
 
-def _links(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """Rows of a class, a class connected with it, and some of its documents' number of links."""
+def _links(groups: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    """Compare each group with itself, and each ``group_id`` of the pairs with its ``other_id``.
+
+    Gives rows of a class, a class connected with it, and some of its documents' number of links.
+    """
 
     def compare(content: dict, other: dict | None) -> list[tuple]:
         queries, group = _Group(**content), _Group(**(other or content))
@@ -134,7 +143,51 @@ def _links(groups: DataFrame, threshold: Fraction) -> DataFrame:
             rows = zip(queries.ids, np.minimum(left, right), forth - is_linked.diagonal())
         return [row for row in rows if row[2]]
 
-    return map_rows(_group_pairs(groups, threshold), compare, _LINKS)
+    contents = groups.select("group_id", "content")
+    met = join_lookup(pairs.select("group_id", "other_id").distinct(), contents, "group_id")
+    met = join_lookup(met, contents.toDF("other_id", "other"), "other_id")
+    work = met.unionByName(contents, allowMissingColumns=True).select("content", "other")
+    return store(map_rows(work, compare, _LINKS), "class_links")
+
+
+def _crowds(
+    classes: DataFrame, sets: DataFrame, threshold: Fraction, group_shingles: int
+) -> DataFrame:
+    """The ``id`` and ``crowd`` of classes known to be connected with more than a group can hold.
+
+    A group meets only the first group of each overfull hub in its prefix. A link that this misses
+    is found later, at the cost of more comparisons.
+    """
+
+    def overfull(rows: DataFrame, key: str) -> DataFrame:
+        totals = rows.groupBy(key).agg(F.sum("load").alias("total"))
+        return join_lookup(rows, totals.where(F.col("total") > group_shingles), key, "left_semi")
+
+    groups = _token_groups(overfull(classes, "hub"), sets, group_shingles)
+    leaders = groups.groupBy("hub").agg(F.min("group_id").alias("other_id"))
+    postings = groups.selectExpr("group_id", "explode(prefixes) AS hub")
+    pairs = join_lookup(postings, leaders, "hub", "inner", "group_id != other_id")
+    connected = classes.join(connected_components(_links(groups, pairs, threshold)), "id", "left")
+    crowds = overfull(connected.withColumn("crowd", F.coalesce("component", "id")), "crowd")
+    return store(crowds.select("id", "crowd"), "crowds")
+
+
+def _class_links(
+    classes: DataFrame, sets: DataFrame, threshold: Fraction, group_shingles: int
+) -> DataFrame:
+    groups = _token_groups(classes, sets, group_shingles)
+    return _links(groups, _group_pairs(groups, threshold), threshold)
+
+
+def _connecting_links(
+    classes: DataFrame, sets: DataFrame, threshold: Fraction, group_shingles: int
+) -> DataFrame:
+    """Links that connect what ``_class_links`` connects, but whose counts are incomplete."""
+    crowds = _crowds(classes, sets, threshold, group_shingles)
+    labelled = classes.drop("crowd").join(crowds, "id", "left")
+    return _class_links(labelled, sets, threshold, group_shingles).unionByName(
+        crowds.withColumnRenamed("crowd", "other_id"), allowMissingColumns=True
+    )
 
 
 def jaccard_components(
@@ -142,6 +195,7 @@ def jaccard_components(
     *,
     shingle_words: int = 5,
     threshold: float = 0.8,
+    count_links: bool = True,
     block_bytes: int = 1 << 22,
     group_shingles: int = 1 << 17,
     id_column: str = "doc_id",
@@ -155,6 +209,9 @@ def jaccard_components(
     component is the smallest id reachable by links. ``block_bytes`` and ``group_shingles`` bound
     what a task holds at once and do not change the result.
 
+    Without ``count_links`` there is no ``n_links``. The components are the same, and the work on a
+    crowd of near copies grows with its size instead of the square of its number of groups.
+
     Texts of any length are read whole. A null, empty or blank one has an empty set and no links.
     Rows without an id are left out, and rows that share an id are one document, with the greatest
     of their texts. No documents give no rows.
@@ -168,9 +225,11 @@ def jaccard_components(
     classes = linkable.groupBy("signature", "hub", F.col("n_shingles").alias("size")).agg(
         F.min("doc_id").alias("id"), F.count("*").alias("weight")
     )
+    load = F.greatest("size", F.lit(-(-group_shingles // _MEMBERS_PER_GROUP)))
+    classes = classes.withColumns({"load": load, "crowd": F.lit(None).cast("long")})
     classes = store(classes, "set_classes")
-    groups = store(_token_groups(classes, sets, group_shingles), "token_groups")
-    links = store(_links(groups, least), "class_links")
+    find_links = _class_links if count_links else _connecting_links
+    links = find_links(classes, sets, least, group_shingles)
 
     linked = (
         links.groupBy("id")
@@ -179,7 +238,7 @@ def jaccard_components(
         .join(classes.select("id", "signature"), "id")
     )
     unlinkable = sets.where("signature IS NULL").select("doc_id", "n_shingles")
-    return (
+    components = (
         join_lookup(linkable, linked, "signature")
         .unionByName(unlinkable, allowMissingColumns=True)
         .selectExpr(
@@ -189,3 +248,4 @@ def jaccard_components(
             "coalesce(n_links, 0) AS n_links",
         )
     )
+    return components if count_links else components.drop("n_links")

@@ -2,10 +2,11 @@
 
 import random
 from fractions import Fraction
+from unittest.mock import patch
 
 import pytest
 
-from fundflow.llm import queries, sql
+from fundflow.llm import exchange, jaccard_join, queries, sql
 from fundflow.llm.jaccard_join import jaccard_components
 from tests.compare import assert_same_rows
 from tests.llm import corpora
@@ -32,7 +33,8 @@ def by_brute_force(texts, width, threshold):
     return [(n, len(sets[n]), component[n], len({*links[n]} - {n})) for n in range(len(sets))]
 
 
-def test_crowds_chains_exact_thresholds_and_odd_rows(spark):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_crowds_chains_exact_thresholds_and_odd_rows(spark, count_links):
     template, chain = prose(1, 110), [prose(2, 200)]
     for step in range(12):
         chain.append(edited(chain[-1], step, 3))
@@ -46,8 +48,30 @@ def test_crowds_chains_exact_thresholds_and_odd_rows(spark):
         *(" ".join(words[:count]) for count in (104, 84, 67)),
     ]
     docs = documents(spark, corpora.with_bad_ids(texts))
-    found = jaccard_components(docs, block_bytes=100_000, group_shingles=5000)
-    assert rows_of(found) == by_brute_force(texts, 5, Fraction(4, 5))
+    found = jaccard_components(
+        docs, count_links=count_links, block_bytes=100_000, group_shingles=5000
+    )
+    wanted = by_brute_force(texts, 5, Fraction(4, 5))
+    assert rows_of(found) == [row if count_links else row[:3] for row in wanted]
+
+
+def test_crowds_cost_a_few_comparisons_per_group_and_keep_their_bridges(spark, monkeypatch):
+    # Each edit is in two texts, so none is a text's own. One chain leads from crowd to crowd.
+    words = prose(5, 260).split()
+    windows = [" ".join(words[start : start + 200]) for start in range(0, 61, 15)]
+    templates = (windows[0], windows[-1], prose(6, 200))
+    crowds = [edited(template, seed, 1) for template in templates for seed in range(300)]
+    texts = [*crowds, *windows[1:-1], prose(7, 200), *crowds]
+
+    monkeypatch.setattr(exchange, "_MOST_DIRECT_BUCKETS", 1)
+    with patch.object(jaccard_join, "_links", wraps=jaccard_join._links) as compare:
+        found = jaccard_components(
+            documents(spark, texts), count_links=False, block_bytes=200_000, group_shingles=1000
+        )
+    components = [0] * 600 + [600] * 300
+    assert [row[2] for row in rows_of(found)] == [*components, 0, 0, 0, 903, *components]
+    for groups, pairs, _ in (call.args for call in compare.call_args_list):
+        assert pairs.select("group_id", "other_id").distinct().count() < 6 * groups.count()
 
 
 def test_small_sets_of_common_words(spark):

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fundflow.llm import exchange
 from fundflow.llm.arrays import bounds_of
 from fundflow.llm.run_index import RunIndex
 from fundflow.llm.substring_dedup import remove_repeated_strings
@@ -88,6 +89,13 @@ def test_texts_over_a_tiny_alphabet(spark, window):
     assert rows_of(found) == by_brute_force(texts, window)
 
 
+def test_anchors_that_travel_by_relays(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "_MOST_DIRECT_BUCKETS", 1)
+    texts = [edited(prose(seed % 7, 150), seed, 3) for seed in range(60)]
+    found = remove_repeated_strings(documents(spark, texts), block_bytes=5000)
+    assert rows_of(found) == by_brute_force(texts, 50)
+
+
 @pytest.mark.parametrize("texts", [[], [None, "short"], [prose(1, 50), prose(2, 50)]])
 def test_nothing_to_remove(spark, texts):
     assert rows_of(remove_repeated_strings(documents(spark, texts))) == by_brute_force(texts, 50)
