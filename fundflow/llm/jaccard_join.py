@@ -120,10 +120,13 @@ def _group_pairs(groups: DataFrame, threshold: Fraction) -> DataFrame:
         "group_id", "side", "min_size", "max_size", "explode(prefixes) AS token"
     )
     others = postings.toDF("other_id", "other_side", "other_min", "other_max", "token")
-    sides = others.select("token", "other_side").distinct()
-    facing = join_lookup(postings, sides, "token", "inner", "side < other_side")
+    keys = ["token", "other_side"]
+    sides = others.groupBy(keys).agg(
+        F.min("other_min").alias("other_min"), F.max("other_max").alias("other_max")
+    )
     in_reach = f"{whole} * least(max_size, other_max) >= {part} * greatest(min_size, other_min)"
-    return join_lookup(facing, others, ["token", "other_side"], "inner", in_reach)
+    facing = join_lookup(postings, sides, "token", "inner", f"side < other_side AND {in_reach}")
+    return join_lookup(facing.drop("other_min", "other_max"), others, keys, "inner", in_reach)
 
 
 def _links(groups: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
