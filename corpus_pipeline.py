@@ -36,7 +36,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts chained by 80% similarity in five-word shingles, keep the one with the least id."""
     docs = one_row_per_id(docs)
-    components = jaccard_components(docs, shingle_words=5, threshold=0.8)
+    components = jaccard_components(docs, shingle_words=5, threshold=0.8, count_links=False)
     return _without(docs, components.where("component_id != doc_id"))
 
 
