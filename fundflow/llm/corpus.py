@@ -41,17 +41,24 @@ def texts_of(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     )
 
 
+def has_repeats(rows: DataFrame, *keys: str) -> bool:
+    """Whether any two rows agree in these columns. No other column is read."""
+    repeats = rows.groupBy(*keys).agg((F.count("*") > 1).alias("is_repeated"))
+    return bool(repeats.agg(F.bool_or("is_repeated")).first()[0])
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Make ``doc_id`` a key. Rows without one go; of those that share one, the greatest text stays.
 
+    The other columns, as text, decide between equal texts, so a repeated task keeps the same row.
     The ids are looked at first, so that texts are not shuffled where it is a key already.
     """
     docs = docs.where("doc_id IS NOT NULL")
-    repeats = docs.groupBy("doc_id").agg((F.count("*") > 1).alias("is_repeated"))
-    if not repeats.agg(F.bool_or("is_repeated")).first()[0]:
+    if not has_repeats(docs, "doc_id"):
         return docs
-    standing = F.max_by(F.struct("*"), F.coalesce("text", F.lit("")))
-    return docs.groupBy("doc_id").agg(standing.alias("row")).select("row.*")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    standing = F.max_by("row", F.struct(F.coalesce("row.text", F.lit("")), F.to_json("row")))
+    return rows.groupBy("doc_id").agg(standing.alias("row")).select("row.*")
 
 
 def lower_ascii(text: Column) -> Column:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from fundflow.llm.arrays import bounds_of
 from fundflow.llm.corpus import store
+from fundflow.llm.dealing import deal, with_repeats
 
 Source = str | None
 Pattern = tuple[Source, ...]
@@ -128,7 +129,8 @@ def _draw(sizes: np.ndarray, passes: Fraction) -> np.ndarray:
 
 
 def _select(bucket: pa.Table) -> pa.Table:
-    bucket = bucket.sort_by([(name, "ascending") for name in ("lot", "doc_id", "size")])
+    by_lot = [(name, "ascending") for name in ("lot", "doc_id", "size")]
+    bucket = with_repeats(bucket.sort_by(by_lot))
     (plan,) = bucket.select(["pattern", "pattern_size", "flows"]).slice(0, 1).to_pylist()
     sources, flows = json.loads(plan["pattern"]), np.cumsum(plan["flows"])
     sizes = bucket["size"].to_numpy()
@@ -171,7 +173,7 @@ def mix_sources(
     A null name is a source like any other, and a null or empty array stands for it. A source
     without a weight gets nothing. A null or negative size is 0. A document too long for what is
     left of its bucket's share is passed over. Every row is a document, also with a null or repeated
-    id. No documents give no rows.
+    id, and such rows are spread over the buckets like any others. No documents give no rows.
 
     Raises:
         ValueError: If there are more than ``max_patterns`` different sets of sources.
@@ -214,13 +216,13 @@ def mix_sources(
             (total.pattern, total.size, math.ceil(total.rows / _BUCKET_DOCUMENTS), flows[pattern])
             for pattern, total in patterns.items()
         ],
-        "pattern string, pattern_size long, n_buckets long, flows array<long>",
+        "pattern string, pattern_size long, n_groups long, flows array<long>",
     )
+    counted = members.groupBy("pattern", "doc_id", "size").count()
+    counted = counted.withColumn("lot", F.xxhash64("doc_id", "size", F.lit(seed)))
     selection = (
-        members.join(F.broadcast(plan), "pattern")
-        .withColumn("lot", F.xxhash64("doc_id", F.lit(seed)))
-        .withColumn("bucket", F.pmod("lot", "n_buckets"))
-        .groupBy("pattern", "bucket")
+        deal(counted.join(F.broadcast(plan), "pattern"))
+        .groupBy("pattern", "group")
         .applyInArrow(_select, _SELECTION)
         .selectExpr("*", "size(credited) AS copies", "size * size(credited) AS taken")
     )

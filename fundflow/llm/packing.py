@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.llm.arrays import binary_column, expand, small_slices
-from fundflow.llm.corpus import store, texts_of
+from fundflow.llm.corpus import has_repeats, store, texts_of
+from fundflow.llm.dealing import deal, with_repeats
 from fundflow.llm.tokens import SharedTokenizer
 
 Fit = Literal["norm", "dot"]
@@ -97,6 +98,17 @@ def best_fit(
     return sequences, offsets
 
 
+def _deal_pieces(pieces: DataFrame, n_groups: int) -> DataFrame:
+    """Deal each piece as a ``row``. Where none can be repeated, counting them takes no shuffle."""
+    rows = pieces.select(F.struct("*").alias("row"))
+    if has_repeats(pieces, "doc_id", "piece"):
+        counted = rows.groupBy("row").count()
+    else:
+        counted = rows.withColumn("count", F.lit(1))
+    lot = F.xxhash64(F.col("row").cast("string"))
+    return deal(counted.withColumns({"lot": lot, "n_groups": F.lit(n_groups)}))
+
+
 def pack_pieces(
     pieces: DataFrame,
     capacity: Capacity = Capacity(),
@@ -114,8 +126,9 @@ def pack_pieces(
 
     Ties go to the smaller id and the earlier sequence, so the result does not depend on the input's
     order or partitioning. A piece that alone exceeds a capacity gets a sequence to itself, and a
-    repeated piece is placed as often as it comes. Other columns pass through, but for any named
-    like the two new ones. No pieces give no rows.
+    repeated piece is placed as often as it comes. Pieces that share an id, or have none, are spread
+    over the tasks like any others. Other columns pass through, but for any named like the two new
+    ones. No pieces give no rows.
     """
     if fit not in ("norm", "dot"):
         raise ValueError(f"fit must be 'norm' or 'dot', not {fit!r}")
@@ -126,16 +139,15 @@ def pack_pieces(
     longest_first = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
 
     def pack(group: pa.Table) -> pa.Table:
+        group = with_repeats(group.sort_by("lot"))
         rows = pa.Table.from_struct_array(group["row"]).sort_by(longest_first)
         lengths = rows["length"].to_numpy().astype(np.int64)
         sequences, offsets = best_fit(lengths, capacity, weights, fit)
         sequence_ids = sequences * n_groups + group["group"][0].as_py()
         return rows.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
 
-    group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_groups))
     placed = pieces.selectExpr("*", "bigint(null) AS sequence_id", "bigint(null) AS offset")
-    grouped = pieces.select(group.alias("group"), F.struct("*").alias("row")).groupBy("group")
-    return grouped.applyInArrow(pack, placed.schema)
+    return _deal_pieces(pieces, n_groups).groupBy("group").applyInArrow(pack, placed.schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
