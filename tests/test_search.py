@@ -1,6 +1,7 @@
 """Searches that avoid comparing all pairs find what comparing all pairs finds."""
 
 import random
+import tracemalloc
 from unittest.mock import patch
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from fundflow.learning.picks import best_unknown_products
 from fundflow.operators import descent, neighbours
 from fundflow.operators.components import connected_components
+from fundflow.operators.regions import Regions
 from fundflow.quality.tickers import unknown_ticker_suggestions
 from fundflow.sources.scratch import materialize
 from tests.tables import frame, rows_of
@@ -161,3 +163,17 @@ def test_ticker_suggestions_for_short_and_long_tickers(spark):
         frame(spark, enumerate(listed), "product_id bigint, ticker string"),
     )
     assert rows_of(found.drop("n_rows")) == wanted
+
+
+def test_choosing_centres_keeps_no_copy_of_the_sample_for_each(spark):
+    sample = unit(np.random.default_rng(3).normal(size=(3000, 24)))
+    rows = [(str(number), vector) for number, vector in enumerate(sample.tolist())]
+    scattered = frame(spark, rows, "id string, vector array<double>")
+    tracemalloc.start()
+    try:
+        regions = Regions.around_points(scattered, 200, apart=0.95)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert regions.count == 200
+    assert peak < 20 * sample.nbytes
