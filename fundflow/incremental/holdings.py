@@ -59,6 +59,7 @@ class HoldingsStore:
             values="""holdings double, start_date date, end_date date,
                 is_holdings_backfilled boolean""",
             cluster_by="client_id",
+            series=["client_id", "product_id"],
         )
 
     def load_reports(self, cells: DataFrame, load_id: int) -> None:

@@ -12,7 +12,7 @@ from fundflow.incremental.prices import LatestPriceStore, NavStore
 from fundflow.incremental.tables import AppendTable, MergeTable, Scope
 from fundflow.plans import loads
 from tests import worked_example
-from tests.compare import assert_same_rows, expected
+from tests.compare import assert_same_rows, expected, plan_of
 from tests.tables import day, frame, report, rows_of, write_tables
 
 
@@ -206,3 +206,20 @@ class TestTables:
             assert rows_of(table.read()) == [(number, batch, batch) for number in range(batch, 200)]
         copied = [spark.read.parquet(str(path)).count() for path in tmp_path.glob("snapshot-*")]
         assert len(copied) == 2 and max(copied) < 130
+
+    def test_a_merge_compares_and_writes_in_one_shuffle(self, spark, tmp_path, rows):
+        table = MergeTable(spark, str(tmp_path), "owner string, item int", "amount double", "owner")
+        table.merge(rows(("a", 1, 1.0), ("a", 2, 2.0), ("a", 2, 2.0), (None, 3, 3.0)), 0)
+        arrived = rows(("a", 1, 5.0), ("a", 1, 5.0), (None, 3, 3.0), ("b", 4, 4.0), ("b", 4, 4.0))
+        kind, method = type(arrived), "sortWithinPartitions"
+        with patch.object(kind, method, autospec=True, side_effect=getattr(kind, method)) as sort:
+            table.merge(arrived, 1)
+        assert rows_of(table.changes(1), "item", "change_type", "previous.amount", "amount") == [
+            (1, "update", 1.0, 5.0),
+            (2, "delete", 2.0, None),
+            (4, "insert", None, 4.0),
+        ]
+        assert plan_of(sort.call_args.args[0]).count("Exchange") == 1
+
+    def test_a_scope_of_very_many_owners_is_one_range(self, spark):
+        assert " OR " not in Scope(spark.range(20_000), "id").bucket_filter
