@@ -30,13 +30,13 @@ _KEY = ["client_id", "quarter_date", "product_id", "month_date"]
 
 
 def _evidence(holdings: DataFrame, splits: DataFrame) -> DataFrame:
-    """Each row with the reported figures around it, in original units."""
-    position = ", ".join(POSITION)
-
-    def nearest(value: str, same: str, order: str) -> str:
-        return f"""last({value}) IGNORE NULLS OVER (PARTITION BY {position}, {same}
-            ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    """Each row with the reported figures around it, in original units.
 
+    A task holds its rows once for every sort, so each order serves to look both back and ahead.
+    """
+    position = ", ".join(POSITION)
+    line = f"IGNORE NULLS OVER (PARTITION BY {position}, quarter_date ORDER BY month_date)"
+    versions = f"IGNORE NULLS OVER (PARTITION BY {position}, month_date ORDER BY quarter_date)"
     reported = "if(is_holdings_backfilled, NULL, holdings)"
     reported_on = "if(units IS NULL, NULL, month_date)"
     return (
@@ -45,12 +45,12 @@ def _evidence(holdings: DataFrame, splits: DataFrame) -> DataFrame:
         .selectExpr("*", f"if(holdings > 0, {reported} / split_factor, NULL) AS units")
         .selectExpr(
             "*",
-            f"{nearest(reported, 'month_date', 'quarter_date DESC')} AS later_holdings",
-            f"{nearest('units', 'month_date', 'quarter_date')} AS last_version",
-            f"{nearest('units', 'quarter_date', 'month_date')} AS units_before",
-            f"{nearest(reported_on, 'quarter_date', 'month_date')} AS date_before",
-            f"{nearest('units', 'quarter_date', 'month_date DESC')} AS units_after",
-            f"{nearest(reported_on, 'quarter_date', 'month_date DESC')} AS date_after",
+            f"lead({reported}) {versions} AS later_holdings",
+            f"lag(units) {versions} AS last_version",
+            f"lag(units) {line} AS units_before",
+            f"lag({reported_on}) {line} AS date_before",
+            f"lead(units) {line} AS units_after",
+            f"lead({reported_on}) {line} AS date_after",
         )
     )
 

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,19 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+FIT_TASKS_SETTING = "spark.fundflow.fitTasks"
+
+# Spark sizes tasks by compressed bytes. Packed reports take some 30 times as much once they are
+# unpacked and sorted, so its defaults of 128 and 64 MB would fill gigabytes in one task.
+_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 16 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 << 20,
+}
+# About a million cells or quotes.
+_TABLE_BYTES_PER_PARTITION = 4 << 20
+# Beyond this, shuffle blocks get so small that the number is better chosen for the cluster at hand.
+_MOST_PARTITIONS = 20_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,3 +43,27 @@ def build_session(
     """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("fundflow").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def _as_bytes(size: str) -> int:
+    """The bytes in a size setting such as ``64MB``, ``1g`` or ``4096``."""
+    text = size.strip().lower().removesuffix("b")
+    power = "kmgtp".find(text[-1]) + 1
+    return int(text[:-1] if power else text) * 1024**power
+
+
+def fit_tasks(spark: SparkSession, table_bytes: int) -> None:
+    """Have the session meet a larger table with more tasks, not with larger ones.
+
+    Tasks only ever get smaller, and a table that fits one task changes nothing. The settings stay,
+    since Spark reads them when a DataFrame runs. Set ``FIT_TASKS_SETTING`` to false to keep yours.
+    """
+    is_wanted = spark.conf.get(FIT_TASKS_SETTING, "true").lower() != "false"
+    if not is_wanted or table_bytes <= max(_TASK_BYTES.values()):
+        return
+    for name, size in _TASK_BYTES.items():
+        if _as_bytes(spark.conf.get(name)) > size:
+            spark.conf.set(name, size)
+    partitions = min(math.ceil(table_bytes / _TABLE_BYTES_PER_PARTITION), _MOST_PARTITIONS)
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) < partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)

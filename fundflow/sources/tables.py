@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, DateType, DoubleType, StringType, Struct
 
 from fundflow.functions.parsing import parse_number
 from fundflow.schemas import INPUT_SCHEMAS
+from fundflow.session import fit_tasks
 from fundflow.sources import csv_files, files
 
 _MEASURES = ("net_asset_value", "expense_ratio")
@@ -75,6 +76,7 @@ class TableFolder(dict):
     """The raw tables in a folder, as ``<name>.parquet`` or ``<name>.csv``, opened on first use.
 
     ``unusable`` holds, for each table opened so far, the rows that ``sift_table`` left out.
+    Opening a large table sizes the session's tasks for it; see ``session.fit_tasks``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -86,6 +88,7 @@ class TableFolder(dict):
     def __missing__(self, name: str) -> DataFrame:
         for path in (f"{self._folder}/{name}.parquet", f"{self._folder}/{name}.csv"):
             if files.exists(self._spark, path):
+                fit_tasks(self._spark, files.size(self._spark, path))
                 rows, self.unusable[name] = sift_table(self._spark, path, INPUT_SCHEMAS[name])
                 return self.setdefault(name, rows)
         raise FileNotFoundError(f"{self._folder} holds neither {name}.parquet nor {name}.csv")
