@@ -24,8 +24,11 @@ class QuoteLog(AppendTable):
         self.append(timeseries.standing_observations(quotes, NAV), batch_id)
 
     def standing(self, products: Scope | None) -> DataFrame:
-        """The quote that counts for each day, of some products or of all."""
-        return timeseries.standing_observations(self.read(products), NAV)
+        """The quote that counts for each day, of some products or of all.
+
+        They are dealt out by product, so that ordering each product's days needs no second shuffle.
+        """
+        return timeseries.standing_observations(self.read(products).repartition("product_id"), NAV)
 
 
 class NavStore:
@@ -54,6 +57,7 @@ class NavStore:
             key="product_id bigint, market_date date",
             values="net_asset_value double, is_nav_backfilled boolean",
             cluster_by="product_id",
+            series=["product_id"],
         )
 
     def load_quotes(self, raw_quotes: DataFrame, load_id: int) -> None:

@@ -8,8 +8,9 @@ import pytest
 from fundflow import FundBook
 from fundflow.incremental.analytics import AnalyticsStore
 from fundflow.incremental.holdings import HoldingsStore
-from fundflow.incremental.prices import LatestPriceStore, NavStore
+from fundflow.incremental.prices import LatestPriceStore, NavStore, QuoteLog
 from fundflow.incremental.tables import AppendTable, MergeTable, Scope
+from fundflow.operators.market import latest_prices
 from fundflow.plans import loads
 from tests import worked_example
 from tests.compare import assert_same_rows, expected, plan_of
@@ -79,6 +80,12 @@ def test_a_new_year_extends_products_that_the_load_does_not_quote(spark, tmp_pat
     assert rows_of(counted) == [(1, None, 2, 365), (2, 2.0, 2, 365)]
 
 
+def test_stored_quotes_are_settled_and_ordered_in_one_shuffle(spark, awkward_dir, tmp_path):
+    log = QuoteLog(spark, str(tmp_path))
+    log.add(FundBook.read(spark, awkward_dir).quotes, 0)
+    assert plan_of(latest_prices(log.standing(None))).count("Exchange") == 1
+
+
 def test_change_feed(spark, awkward_dir, tmp_path):
     feeds = ["report_cells", "nav_quotes", "expense_records"]
     then = dict.fromkeys(feeds, "received_at < '2025-07-01'")
