@@ -30,6 +30,8 @@ FIT_TASKS_SETTING = "spark.fundflow.fitTasks"
 _TASK_BYTES = {
     "spark.sql.files.maxPartitionBytes": 16 << 20,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 << 20,
+    # By default, a join leaves up to 256 MB of a popular ticker or a large client to one task.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 16 << 20,
 }
 # About a million cells or quotes.
 _TABLE_BYTES_PER_PARTITION = 4 << 20
