@@ -25,8 +25,13 @@ def accrual_prices(daily_prices: DataFrame, splits: DataFrame) -> DataFrame:
 
 
 def _known_ratios(expense_ratios: DataFrame) -> DataFrame:
+    """Each product's monthly ratios, marked to be joined by shuffling.
+
+    Spark sizes them by the few fee records that they are spread from. It would broadcast them, and
+    every task would hold every month of every product.
+    """
     ratios = ratios_by_month(expense_ratios).where("expense_ratio IS NOT NULL")
-    return ratios.select(*PRODUCT_MONTH, "expense_ratio")
+    return ratios.select(*PRODUCT_MONTH, "expense_ratio").hint("merge")
 
 
 def client_accruals(current: DataFrame, prices: DataFrame, expense_ratios: DataFrame) -> DataFrame:
