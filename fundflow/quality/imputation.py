@@ -6,26 +6,39 @@ from pyspark.sql import functions as F
 from fundflow.functions.money import total
 
 
-def _series_status(table: DataFrame, value: str, name: str) -> DataFrame:
-    status = F.expr(f"if(bool_or({value} IS NULL), 'empty', 'ok')")
-    return table.groupBy("product_id").agg(status.alias(name))
+def _series_gaps(table: DataFrame, value: str, flag: str) -> DataFrame:
+    known = table.where("product_id IS NOT NULL")
+    return known.select("product_id", F.col(value).isNull().alias(flag))
+
+
+def _series_status(flag: str) -> Column:
+    has_gap = F.bool_or(flag)
+    return F.when(has_gap, "empty").when(~has_gap, "ok").otherwise("absent")
 
 
 def remaining_gaps(holdings: DataFrame, nav: DataFrame, expense_ratios: DataFrame) -> DataFrame:
-    """Per held product: the holdings still null or 0, and whether it has prices and ratios."""
-    nav_status = _series_status(nav, "net_asset_value", "nav_status")
-    expense_status = _series_status(expense_ratios, "expense_ratio", "expense_status")
+    """Per held product: the holdings still null or 0, and whether it has prices and ratios.
+
+    The tables are stacked and grouped once, so that each is built in tasks of its own. In a join by
+    product, one task would fill both series, then group and sort all three, with memory for each.
+    """
+    held = holdings.select("product_id", "holdings", "is_holdings_backfilled")
+    prices = _series_gaps(nav, "net_asset_value", "lacks_price")
+    ratios = _series_gaps(expense_ratios, "expense_ratio", "lacks_ratio")
     return (
-        holdings.groupBy("product_id")
+        held.withColumn("is_held", F.lit(True))
+        .unionByName(prices, allowMissingColumns=True)
+        .unionByName(ratios, allowMissingColumns=True)
+        .groupBy("product_id")
         .agg(
-            F.expr("count(*) AS n_rows"),
+            F.expr("count_if(is_held) AS n_rows"),
             F.expr("count_if(is_holdings_backfilled) AS n_backfilled"),
             F.expr("count_if(is_holdings_backfilled AND holdings IS NULL) AS n_still_null"),
             F.expr("count_if(is_holdings_backfilled AND holdings = 0) AS n_still_zero"),
+            _series_status("lacks_price").alias("nav_status"),
+            _series_status("lacks_ratio").alias("expense_status"),
         )
-        .join(nav_status, "product_id", "left")
-        .join(expense_status, "product_id", "left")
-        .fillna("absent", ["nav_status", "expense_status"])
+        .where("n_rows > 0")
     )
 
 
