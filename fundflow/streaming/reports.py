@@ -14,7 +14,7 @@ from fundflow.operators.reports import REPORT
 from fundflow.operators.skew import join_lookup
 from fundflow.quality.quarantine import unusable_cells
 from fundflow.schemas import ddl
-from fundflow.streaming.runner import StreamJob
+from fundflow.streaming.runner import StreamJob, read_once
 
 
 class HoldingsUpsert(StreamJob):
@@ -22,6 +22,7 @@ class HoldingsUpsert(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, book: FundBook):
         super().__init__(path)
+        book = book.storing("products")
         self._products = book.products
         self._store = HoldingsStore(spark, path, book)
         self.quarantine = AppendTable(
@@ -29,11 +30,12 @@ class HoldingsUpsert(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        run_together(
-            batch.sparkSession,
-            lambda: self._store.load_reports(batch, batch_id),
-            lambda: self.quarantine.append(unusable_cells(batch, self._products), batch_id),
-        )
+        with read_once(batch):
+            run_together(
+                batch.sparkSession,
+                lambda: self._store.load_reports(batch, batch_id),
+                lambda: self.quarantine.append(unusable_cells(batch, self._products), batch_id),
+            )
 
     def result(self) -> DataFrame:
         return self._store.holdings.read().drop("batch_id")

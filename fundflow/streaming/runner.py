@@ -8,7 +8,10 @@ second effect.
 import math
 import posixpath
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -68,6 +71,21 @@ class StreamJob(ABC):
             self.apply(batch, batch_id)
 
 
+@contextmanager
+def read_once(batch: DataFrame) -> Iterator[None]:
+    """Keep a micro-batch on the executors' disks while the block uses it several times.
+
+    Spark pushes no filter or choice of columns into a micro-batch, so each use would read all of
+    it from the source. The copy is filled first, or jobs that run side by side would each fill it.
+    """
+    batch.persist(StorageLevel.DISK_ONLY)
+    try:
+        batch.count()
+        yield
+    finally:
+        batch.unpersist()
+
+
 def watch_folder(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:

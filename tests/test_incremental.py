@@ -13,7 +13,7 @@ from fundflow.incremental.tables import AppendTable, MergeTable, Scope
 from fundflow.operators.market import latest_prices
 from fundflow.plans import loads
 from tests import worked_example
-from tests.compare import assert_same_rows, expected, plan_of
+from tests.compare import assert_same_rows, counting, expected, plan_of
 from tests.tables import day, frame, report, rows_of, write_tables
 
 
@@ -228,5 +228,30 @@ class TestTables:
         ]
         assert plan_of(sort.call_args.args[0]).count("Exchange") == 1
 
+    def test_rows_are_computed_once_for_a_first_write_and_for_a_merge(self, spark, tmp_path, rows):
+        table = MergeTable(spark, str(tmp_path), "owner string, item int", "amount double", "owner")
+        for batch_id in range(2):
+            arrived, computed = counting(rows(("a", 1, float(batch_id)), (None, None, None)))
+            table.merge(arrived, batch_id)
+            assert computed.value == 2
+        assert rows_of(table.read()) == [(None, None, None, 0), ("a", 1, 1.0, 1)]
+
+    @pytest.mark.parametrize("is_adaptive", ["true", "false"])
+    def test_a_hot_owner_is_written_by_several_tasks(self, spark, tmp_path, settings, is_adaptive):
+        settings(
+            {
+                "spark.sql.adaptive.enabled": is_adaptive,
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            }
+        )
+        table = MergeTable(spark, str(tmp_path), "owner bigint, id bigint", "amount int", "owner")
+        items = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, -1, id % 999) owner", "id")
+        for batch_id in range(2):
+            table.merge(items.selectExpr("*", f"{batch_id} AS amount"), batch_id)
+            stored = spark.read.parquet(f"{tmp_path}/batch-{batch_id}")
+            per_file = rows_of(stored.groupBy("_metadata.file_path").count(), "count")
+            assert max(per_file)[0] < 15_000
+
     def test_a_scope_of_very_many_owners_is_one_range(self, spark):
         assert " OR " not in Scope(spark.range(20_000), "id").bucket_filter

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 from datetime import datetime
 from unittest.mock import patch
 
@@ -21,9 +22,9 @@ from fundflow.streaming.reports import HoldingsUpsert, MissingMonthAlerts
 from fundflow.streaming.runner import watch_folder
 from fundflow.streaming.workbooks import WorkbookInbox
 from tests.awkward import awkward_tables
-from tests.compare import assert_same_rows, expected
+from tests.compare import assert_same_rows, counting, expected
 from tests.spreadsheets import workbook
-from tests.tables import RECEIVED, day, frame, rows_of, write_file, write_tables
+from tests.tables import RECEIVED, day, frame, report, rows_of, write_file, write_tables
 
 TABLES = awkward_tables(seed=11)
 LATER = datetime(2025, 6, 1)
@@ -76,6 +77,30 @@ def test_holdings(spark, tmp_path, tables_dir, shuffled):
     assert set(rejected.toArrow()["reason"].to_pylist()) == reasons
 
 
+def test_holdings_read_a_batch_once(spark, tmp_path, tables_dir):
+    book = FundBook.read(spark, tables_dir)
+    job = HoldingsUpsert(spark, f"{tmp_path}/job", book)
+    cells, read = counting(book.raw["report_cells"])
+    job.apply(cells, 0)
+    assert read.value == len(TABLES["report_cells"])
+    assert not cells.is_cached
+
+
+def test_every_copy_of_an_unusable_cell_is_quarantined_as_written(spark):
+    # The faulty names are made up for the test.
+    lines = {"aaa": [1], "zzz": [None], None: [3]}
+    cells = [
+        cell
+        for sheet in ("Client1_2024-03-31", "Client1_soon")
+        for cell in report(sheet, lines, labels=[None])
+    ]
+    products = frame(spark, [(1, "AAA")], "product_id bigint, ticker string")
+    rejected = unusable_cells(frame(spark, cells * 2, "report_cells"), products)
+    reasons = [None, "unknown_ticker", "null_ticker", *["bad_sheet_name"] * 3]
+    wanted = [(*cell, reason) for cell, reason in zip(cells, reasons) if reason]
+    assert Counter(rows_of(rejected)) == Counter(wanted * 2)
+
+
 @pytest.mark.parametrize(
     ("job_type", "source", "table", "name"),
     [
