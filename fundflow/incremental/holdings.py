Shuffle less of the unchanged history in incremental_reports

Symptom: incremental_reports shuffled 1,899 MB for 45 MB of input at 10 times sf0.1, most of it history that a load leaves as it is.
Evidence: Every load sent all stored strips of its clients through a combining shuffle (304 MB), and all their stored and rebuilt holdings through the comparison (418 MB).
Fix: Only deliveries that span batches are combined, found by a broadcast of at most 65,536 buckets, and holdings are compared from the report before each client's oldest new one on; products and initial splits must stay the same between loads.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 5836 -> 3420 s, shuffle 18.35 -> 11.81 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 4.79 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 25410 -> 16388 s, shuffle 120.71 -> 82.48 GB, spill 0.00 -> 0.00 GB, read 32.04 -> 30.23 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 508 -> 508 MB; with hot keys, at 1 GB of input CPU 5359 -> 3680 s, shuffle 19.92 -> 12.91 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 5.32 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from fundflow.book import FundBook
 from fundflow.execution import run_together
 from fundflow.functions.parsing import sheet_client
-from fundflow.incremental.tables import AppendTable, MergeTable, Scope
-from fundflow.operators.reports import read_cells, report_catalog
+from fundflow.incremental.tables import AppendTable, MergeTable, Scope, ScopeSince, hash_bucket
+from fundflow.operators.reports import REPORT, read_cells, report_catalog, stamp_reports
+from fundflow.operators.skew import join_lookup
 from fundflow.operators.strips import combine_strips, pack_cells
 from fundflow.schemas import ddl
+from fundflow.sources.scratch import materialize
 
 
 class CellLog(AppendTable):
@@ -25,21 +27,82 @@ class CellLog(AppendTable):
         packed = pack_cells(read_cells(cells))
         self.append(packed.withColumn("client_id", sheet_client(F.col("sheet"))), batch_id)
 
-    def feed(self, book: FundBook, clients: Scope | None) -> FundBook:
-        """The book with the stored reports of some clients, or of all, in place of its own."""
-        packed = self.read(clients).drop("client_id")
-        return book.with_stored(packed_cells=combine_strips(packed), catalog=report_catalog(packed))
+    def slots(self, clients: Scope | None) -> DataFrame:
+        """The stored ``named_slots``, with the first and last batch that brought cells to them."""
+        by_year = self.read(clients).groupBy("received_at", "sheet", "january")
+        slots = by_year.agg(
+            F.expr("bit_or(filled_slots) AS filled_slots"),
+            F.expr("min(batch_id) AS first_batch"),
+            F.expr("max(batch_id) AS last_batch"),
+        )
+        return materialize(slots, "slots")
+
+    def feed(
+        self, book: FundBook, clients: Scope | None, slots: DataFrame | None = None
+    ) -> FundBook:
+        """The book with the stored reports of some clients, or of all, in place of its own.
+
+        ``slots`` are those clients' ``slots``, if they are at hand.
+        """
+        slots = self.slots(clients) if slots is None else slots
+        strips = _combine_split_deliveries(self.read(clients).drop("client_id"), slots)
+        return book.with_stored(packed_cells=strips, catalog=report_catalog(slots))
+
+
+def _combine_split_deliveries(packed: DataFrame, slots: DataFrame) -> DataFrame:
+    """``combine_strips``, without a shuffle for deliveries that came whole in one batch.
+
+    The others are known by their sheet's bucket, which bounds the broadcast. Combining a whole
+    delivery that shares such a bucket changes nothing.
+    """
+    split = slots.where("first_batch < last_batch").select(hash_bucket("sheet")).distinct()
+    bucketed = packed.select("*", hash_bucket("sheet"))
+    combined = combine_strips(bucketed.join(F.broadcast(split), "bucket", "left_semi"))
+    whole = bucketed.join(F.broadcast(split), "bucket", "left_anti")
+    return combined.union(whole.select(combined.columns))
+
+
+def _oldest_changeable_report(slots: DataFrame, merged_until: int) -> DataFrame:
+    """Per client, the report date ``since`` which the cells of later batches can change holdings.
+
+    Repairs look only backward, and a report closes only the one before it. So all that precedes
+    the report before the oldest one with new cells stays as it is.
+    """
+    closed_by_new = "lead(is_new) OVER (PARTITION BY client_id ORDER BY quarter_date)"
+    return (
+        stamp_reports(slots)
+        .groupBy(REPORT)
+        .agg((F.max("last_batch") > merged_until).alias("is_new"))
+        .withColumn("can_change", F.expr(f"is_new OR {closed_by_new}"))
+        .where("can_change")
+        .groupBy("client_id")
+        .agg(F.min("quarter_date").alias("since"))
+    )
+
+
+def _holdings_since(book: FundBook, oldest: DataFrame) -> DataFrame:
+    """The book's holdings from each client's report of the date ``since`` on.
+
+    Earlier reports take part in the repairs and are dropped after them. They are marked as closed
+    on their own date, because one more column would widen every row in the repairs' sorts.
+    """
+    closed_on = F.expr("if(quarter_date >= since, next_quarter_date, quarter_date)")
+    dated = join_lookup(book.catalog, oldest, "client_id")
+    marked = book.with_stored(catalog=dated.withColumn("next_quarter_date", closed_on))
+    return book.holdings_from(marked.strips).where("NOT (next_quarter_date <=> quarter_date)")
 
 
 class HoldingsStore:
     """The holdings table, equal after every load to a full rebuild over all that was loaded.
 
-    Clients do not affect each other, so a load rebuilds only the clients that it touches, and
-    writes only the rows that came out different. A split finds its clients in an index of who has
-    reported each ticker. Loads of either kind share one numbering.
+    Clients do not affect each other, so a load rebuilds only the clients that it touches. It
+    compares only the reports that it can change, and writes only the rows that came out different.
+    A split finds its clients in an index of who has reported each ticker. Loads of either kind
+    share one numbering.
 
     Args:
-        book: Supplies the products, the splits known from the start and the repair rules.
+        book: Supplies the products, the splits known from the start and the repair rules. These
+            must stay the same from load to load.
     """
 
     def __init__(self, spark: SparkSession, path: str, book: FundBook):
@@ -87,16 +150,23 @@ class HoldingsStore:
             run_together(self._spark, lambda: self._rebuild(load_id), lambda: self._index(load_id))
 
     def _rebuild(self, load_id: int) -> None:
-        if not self.holdings.has_batch(load_id):
-            clients = self._cells.touched_after(self.holdings.last_batch())
-            self.holdings.merge(self._book_of(clients).holdings, load_id, clients)
+        merged_until = self.holdings.last_batch()
+        if merged_until is None:
+            self.holdings.merge(self._book_of(None).holdings, load_id)
+        elif not self.holdings.has_batch(load_id):
+            clients = self._cells.touched_after(merged_until)
+            slots = self._cells.slots(clients)
+            oldest = _oldest_changeable_report(slots, merged_until)
+            scope = ScopeSince(clients, oldest, "quarter_date")
+            rebuilt = _holdings_since(self._book_of(clients, slots), scope.values)
+            self.holdings.merge(rebuilt, load_id, scope)
 
     def _index(self, load_id: int) -> None:
         reported = self._cells.added_after(self._holders.last_batch())
         self._holders.append(reported.select("ticker", "client_id").distinct(), load_id)
 
-    def _book_of(self, clients: Scope | None) -> FundBook:
+    def _book_of(self, clients: Scope | None, slots: DataFrame | None = None) -> FundBook:
         splits = self._book.raw["share_splits"]
         if self._late_splits.last_batch() is not None:
             splits = splits.unionByName(self._late_splits.read(), allowMissingColumns=True)
-        return self._cells.feed(self._book.with_inputs(share_splits=splits), clients)
+        return self._cells.feed(self._book.with_inputs(share_splits=splits), clients, slots)

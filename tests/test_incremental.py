@@ -7,14 +7,14 @@ import pytest
 
 from fundflow import FundBook
 from fundflow.incremental.analytics import AnalyticsStore
-from fundflow.incremental.holdings import HoldingsStore
+from fundflow.incremental.holdings import CellLog, HoldingsStore
 from fundflow.incremental.prices import LatestPriceStore, NavStore, QuoteLog
 from fundflow.incremental.tables import AppendTable, MergeTable, Scope
 from fundflow.operators.market import latest_prices
 from fundflow.plans import loads
 from tests import worked_example
 from tests.compare import assert_same_rows, counting, expected, plan_of
-from tests.tables import day, frame, report, rows_of, write_tables
+from tests.tables import RECEIVED, day, frame, report, rows_of, write_tables
 
 
 def by_key(table, key_length):
@@ -135,6 +135,46 @@ def test_a_load_writes_only_its_clients_and_remembers_late_splits(spark, tmp_pat
     assert rows_of(changes) == [("client3", "insert", 14, 12)]
 
 
+def test_a_load_compares_only_the_reports_that_it_can_change(spark, tmp_path):
+    def cells(date, lines, received_at=RECEIVED):
+        return report(f"Client1_{date}", lines, received_at=received_at)
+
+    blank, resent_at = [None] * 12, datetime(2025, 2, 1)
+    first = [
+        *cells("2022-03-31", {"AAA": [1] * 12, "BBB": [5] * 12}),
+        *cells("2023-03-31", {"AAA": [2] * 12, None: blank}),
+        *cells("2023-09-30", {"AAA": blank}),
+        *cells("2023-12-31", {"AAA": blank, "BBB": blank}),
+    ]
+    # A late report between stored ones; then a replacement in two copies and a misnamed sheet.
+    late = cells("2023-06-30", {"AAA": [3] * 12})
+    resent = cells("2023-12-31", {"BBB": blank}, resent_at) * 2
+    resent += report("Client1_soon", {"AAA": [9]}, labels=[None])
+    tables = {**worked_example.raw_tables(), "report_cells": first + late + resent}
+    folder = write_tables(tmp_path, **tables)
+    store = HoldingsStore(spark, f"{tmp_path}/store", FundBook.read(spark, folder))
+    with patch.object(store.holdings, "merge", wraps=store.holdings.merge) as merge:
+        for load_id, load in enumerate([first, late, resent, []]):
+            store.load_reports(frame(spark, load, "report_cells"), load_id)
+    oldest = [call.args[0].agg({"quarter_date": "min"}).first()[0] for call in merge.call_args_list]
+    assert oldest == [day("2022-03-31"), day("2023-03-31"), day("2023-09-30"), None]
+    assert_same_rows(store.holdings.read().drop("batch_id"), expected(folder, "holdings_table"))
+
+
+def test_only_deliveries_that_span_batches_are_combined(spark, tmp_path):
+    log = CellLog(spark, str(tmp_path))
+    whole = report("Client1_2023-12-31", {"AAA": [1] * 12})
+    split = report("Client2_2023-12-31", {None: range(12)})
+    log.add(frame(spark, whole + split[:7], "report_cells"), 0)
+    strips = log.feed(FundBook({}), None).packed_cells
+    assert len(strips.collect()) == 2
+    assert "max_by" not in plan_of(strips).partition("Initial Plan")[0]
+
+    log.add(frame(spark, split[5:], "report_cells"), 1)
+    strips = log.feed(FundBook({}), None).packed_cells
+    assert rows_of(strips, "ticker", "slot_units") == [(None, [*range(12)]), ("AAA", [1] * 12)]
+
+
 def test_a_split_reads_only_the_clients_that_hold_its_product(spark, tmp_path):
     book = FundBook.read(spark, write_tables(tmp_path, **worked_example.raw_tables()))
     store = HoldingsStore(spark, f"{tmp_path}/store", book)
