Read each batch of stream_live_aum from its sources once

Symptom: stream_live_aum read both feeds three times in every micro-batch, and built the report catalog twice and the product lookup once for each batch.
Evidence: At 10 times sf0.1, nine scans of the batches read 41.7M rows for 13.9M that arrived, since Spark pushes no filter into a micro-batch.
Fix: The batch is kept on disk while cells and quotes are loaded, each client's latest report is worked out once a batch, and the product lookup once a job.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3702 -> 3728 s, shuffle 12.42 -> 8.76 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 17.99 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 16186 -> 8812 s, shuffle 77.51 -> 72.30 GB, spill 0.00 -> 0.00 GB, read 38.57 -> 109.35 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 3879 -> 1887 s, shuffle 12.60 -> 8.69 GB, spill 0.00 -> 0.00 GB, read 6.63 -> 18.46 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 148 -> 148 MB.

@@ -13,7 +13,8 @@ from fundflow.operators.reports import REPORT
 from fundflow.operators.skew import join_lookup
 from fundflow.operators.splits import with_adjusted_nav
 from fundflow.operators.strips import standing_strips, unpack_strips
-from fundflow.streaming.runner import StreamJob
+from fundflow.sources.scratch import materialize
+from fundflow.streaming.runner import StreamJob, read_once
 
 
 def latest_positions(packed: DataFrame, catalog: DataFrame, products: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def latest_positions(packed: DataFrame, catalog: DataFrame, products: DataFrame)
 
     Every client also has a row without a product, so that one with no position stays visible.
     """
-    latest = catalog.where("next_quarter_date IS NULL")
+    latest = materialize(catalog.where("next_quarter_date IS NULL"), "latest_reports")
     positions = (
         unpack_strips(standing_strips(packed, latest))
         .where("month_date IS NOT NULL AND units != 0")
@@ -61,7 +62,7 @@ class LiveAum(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, book: FundBook):
         super().__init__(path)
-        self._book = book
+        self._book = book.storing("products")
         self._cells = CellLog(spark, f"{path}/report_cells")
         self._market = LatestPriceStore(spark, path)
         self._positions = MergeTable(
@@ -86,11 +87,12 @@ class LiveAum(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._values.has_batch(batch_id):
             return
-        run_together(
-            batch.sparkSession,
-            lambda: self._load_reports(batch.where("NOT is_quote"), batch_id),
-            lambda: self._market.load_quotes(batch.where("is_quote"), batch_id),
-        )
+        with read_once(batch):
+            run_together(
+                batch.sparkSession,
+                lambda: self._load_reports(batch.where("NOT is_quote"), batch_id),
+                lambda: self._market.load_quotes(batch.where("is_quote"), batch_id),
+            )
         clients = None if self._values.last_batch() is None else self._affected_clients(batch_id)
         positions, prices = self._positions.read(clients), self._market.prices.read()
         values = value_positions(positions, prices, self._book.raw["share_splits"])

@@ -127,6 +127,23 @@ def test_live_aum(spark, tmp_path, tables_dir, shuffled):
     assert_same_rows(job.catch_up(feeds), expected(tmp_path / "repriced", "stream_live_aum"))
 
 
+def test_live_aum_reads_a_batch_and_the_product_list_once(spark, tmp_path):
+    cells = report("Client1_2024-03-31", {"AAA": [2] * 12, None: [1] * 12})
+    cells += report("Client2_2024-03-31", {"AAA": [None] * 12})
+    quotes = [(1, "04/02/2024", 10.0, RECEIVED), (1, None, None, RECEIVED)]
+    both = interleave(frame(spark, cells * 2, "report_cells"), frame(spark, quotes, "nav_quotes"))
+    products, products_read = counting(frame(spark, [(1, "AAA", "A")], "fund_products"))
+    book = FundBook({"fund_products": products, "share_splits": frame(spark, [], "share_splits")})
+    job = LiveAum(spark, str(tmp_path), book)
+    for batch_id in range(2):
+        batch, read = counting(both)
+        job.apply(batch, batch_id)
+        assert read.value == 2 * len(cells) + len(quotes)
+    assert products_read.value == 1
+    values = rows_of(job.result(), "client_id", "n_products", "aum")
+    assert values == [("client1", 1, 20.0), ("client2", 0, None)]
+
+
 def test_a_backfill_resumes_from_its_output_folder(spark, tmp_path, tables_dir):
     out, apply = str(tmp_path / "out"), LatestNav.apply
 
